@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 _WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 _STRIP = rf"^{_WS}+|{_WS}+$"
 
-# A split point before every letter that follows a non-letter.
-_WORD_START = r"(?<=\P{L})(?=\p{L})"
-
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space, tabs and no-break spaces included."""
@@ -29,14 +26,13 @@ def title_case(c: Column | str) -> Column:
     non-letter and lower-case every other letter; null stays null.
 
     ``kurnool-HYDERABAD`` gives ``Kurnool-Hyderabad`` and ``IndiGo`` gives
-    ``Indigo``. Spark's ``initcap`` only capitalises after spaces, so the text is
-    cut before each word-starting letter and every piece is capitalised.
+    ``Indigo``. Spark's ``initcap`` capitalises only after a space, so a space
+    is first put after every non-letter, ``initcap`` runs, and each such
+    (non-letter, space) pair is taken back to the non-letter. All three steps
+    are code-generated string expressions.
     """
-    s = strip_ws(c)
-    pieces = F.split(s, _WORD_START)
-    capped = F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)),
-                                                    F.lower(F.substring(p, 2, 1 << 30))))
-    return F.when(s.isNotNull(), F.array_join(capped, ""))
+    spaced = F.regexp_replace(strip_ws(c), r"(\P{L})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
 
 
 def to_number(c: Column | str) -> Column:

@@ -11,8 +11,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridegrid.operators import clean, unify
+from ridegrid.session import materialize
 from ridegrid.sources.feeds import feed_exists, read_named
 
 _CACHE: dict[tuple[int, str], "Tables"] = {}
@@ -95,14 +97,54 @@ class Tables:
     @cached_property
     def trips(self) -> DataFrame:
         """The unified, dated trip table."""
-        return unify.unify_trips(self.bus, self.rail, self.air)
+        return materialize(unify.unify_trips(self.bus, self.rail, self.air))
 
     @cached_property
     def mining(self) -> DataFrame:
         """The undated trip table for clustering and anomaly detection."""
-        return unify.mining_trips(self.bus, self.rail, self.air)
+        return materialize(unify.mining_trips(self.bus, self.rail, self.air))
 
     @cached_property
     def warehouse(self):
         from ridegrid.operators.warehouse import build_warehouse
         return build_warehouse(self.spark, self.bus, self.rail, self.air)
+
+    # ------------------------------------------------------------- modelling
+    @cached_property
+    def features(self) -> DataFrame:
+        """The feature table, written below the shared folder and read back."""
+        from ridegrid.operators.features import trip_features
+        from ridegrid.session import work_dir
+        from ridegrid.sources.stage import write_and_reload
+        path = work_dir(self.spark, "features", key=self.base)
+        return write_and_reload(self.spark, trip_features(self.trips), path)
+
+    @cached_property
+    def split(self) -> DataFrame:
+        """trip_id, position and split of every unified trip (dates and ids
+        decide the order, so the feature rows get the same assignment)."""
+        from ridegrid.operators.features import chronological_split
+        return materialize(chronological_split(self.trips.select("trip_id", "date")))
+
+    @cached_property
+    def standin_predictions(self) -> DataFrame:
+        """Unified trips with the rule-based estimate as ``predicted``, split and
+        ``prediction_id`` (the split position)."""
+        from ridegrid.operators.demand import rule_based_demand
+        rule = rule_based_demand(self.trips).select("trip_id", F.col("demand").alias("predicted"))
+        return materialize(
+            self.trips.join(self.split.select("trip_id", "position", "split"), "trip_id")
+            .join(rule, "trip_id")
+            .select("trip_id", F.col("position").alias("prediction_id"), "split", "date", "route", "mode_type",
+                    "transport_mode", F.col("passengers").alias("actual"), "predicted", "capacity",
+                    "fare_per_passenger"))
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        from ridegrid.operators.mining import route_profile
+        return materialize(route_profile(self.mining))
+
+    @cached_property
+    def standin_flags(self) -> DataFrame:
+        from ridegrid.operators.mining import flag_anomalies, zscore_scores
+        return materialize(flag_anomalies(zscore_scores(self.mining)))

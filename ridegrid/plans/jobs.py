@@ -11,8 +11,18 @@ wrote there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridegrid.functions.text import title_case
 from ridegrid.operators import clean, olap, profile, warehouse
+from ridegrid.operators import demand as DM
+from ridegrid.operators import evaluation as EV
+from ridegrid.operators import explain as EX
+from ridegrid.operators import features as FE
+from ridegrid.operators import history as HI
+from ridegrid.operators import mining as MI
+from ridegrid.operators import price as PF
+from ridegrid.operators import reports as RP
 from ridegrid.operators.clean import BUS_COLUMNS, FLIGHT_COLUMNS, RAIL_COLUMNS
 from ridegrid.plans.context import Tables
 from ridegrid.session import work_dir
@@ -195,3 +205,224 @@ def route_demand_slice(spark, base):
 def trip_kpis(spark, base):
     return profile.trip_kpis(_bus_view(spark, base))
 
+
+
+# ------------------------------------------------------------- features
+
+def build_trip_features(spark, base):
+    """Write the feature table for training and scoring; return it."""
+    return _t(spark, base).features
+
+
+def chronological_split(spark, base):
+    return _t(spark, base).split.select("trip_id", "position", "split")
+
+
+def impute_from_train(spark, base):
+    t = _t(spark, base)
+    df = t.features.join(t.split.select("trip_id", "split"), "trip_id")
+    out = imputation(df)
+    return out.select("trip_id", "split", "lag_1", "lag_7", "rolling_mean_7", "rolling_std_7", "route_hist_mean",
+                      "capacity", "fare_per_passenger")
+
+
+def imputation(df: DataFrame) -> DataFrame:
+    """Fill every feature of every split with values learned on the train split."""
+    train = df.where(F.col("split") == "train")
+    fills = FE.fit_fill_values(train)
+    return FE.impute(df, fills, FE.route_medians(train))
+
+
+def time_series_folds(spark, base):
+    return FE.time_series_folds(_t(spark, base).split).select("fold", "trip_id", "role")
+
+
+def route_history_snapshot(spark, base):
+    return HI.route_history_snapshot(_t(spark, base).features)
+
+
+# --------------------------------------------------- stand-in predictions
+
+def rule_based_demand(spark, base):
+    return DM.rule_based_demand(_t(spark, base).trips)
+
+
+def _train_passengers(t: Tables) -> DataFrame:
+    return t.standin_predictions.where(F.col("split") == "train").select(F.col("actual").alias("passengers"))
+
+
+def demand_bands(spark, base):
+    t = _t(spark, base)
+    low, high = DM.band_thresholds(_train_passengers(t))
+    return DM.demand_bands(t.standin_predictions.select("trip_id", "predicted"), low, high)
+
+
+def approx_demand_bands(spark, base):
+    t = _t(spark, base)
+    low, high = DM.band_thresholds(_train_passengers(t), approx=True)
+    return DM.demand_bands(t.standin_predictions.select("trip_id", "predicted"), low, high)
+
+
+def regression_metrics(spark, base):
+    p = _t(spark, base).standin_predictions.withColumn("model_name", F.lit("rule_based"))
+    return EV.regression_metrics(p).select("model_name", "split", *EV.METRIC_COLUMNS)
+
+
+def _candidate_metrics(t: Tables, rounded: bool) -> DataFrame:
+    trips = t.trips.join(t.split.select("trip_id", "split"), "trip_id")
+    cands = EV.baseline_candidates(trips, DM.rule_based_demand(t.trips))
+    return EV.regression_metrics(cands, rounded=rounded)
+
+
+def select_best_model(spark, base):
+    return EV.best_model(_candidate_metrics(_t(spark, base), rounded=False))
+
+
+def model_leaderboard(spark, base):
+    return EV.leaderboard(_candidate_metrics(_t(spark, base), rounded=True), "test")
+
+
+def residuals(spark, base):
+    p = _t(spark, base).standin_predictions
+    return EV.residuals(p).select("trip_id", "split", "actual", "predicted", "residual")
+
+
+def surge_multiplier(spark, base):
+    return DM.surge_multiplier(_t(spark, base).standin_predictions).select("trip_id", "predicted", "multiplier")
+
+
+def monthly_trends(spark, base):
+    return RP.monthly_trends(_t(spark, base).standin_predictions)
+
+
+def _banded(t: Tables) -> DataFrame:
+    low, high = DM.band_thresholds(_train_passengers(t))
+    return DM.demand_bands(t.standin_predictions, low, high)
+
+
+def search_predictions(spark, base):
+    return RP.search_predictions(_banded(_t(spark, base)))
+
+
+def corridor_leaderboard(spark, base):
+    t = _t(spark, base)
+    return RP.corridor_leaderboard(t.profiles, t.standin_predictions)
+
+
+# ------------------------------------------------------------- requests
+
+def normalize_mode(spark, base):
+    return DM.normalize_mode(_t(spark, base).requests).select("request_id", "transport_mode", "mode", "mode_code")
+
+
+def fleet_plan(spark, base):
+    return DM.fleet_plan(_t(spark, base).requests)
+
+
+def _requests_with_route_stats(t: Tables) -> DataFrame:
+    req = DM.normalize_mode(t.requests).where(F.col("mode").isNotNull()) \
+        .withColumn("route_key", title_case("route"))
+    return HI.attach_route_statistics(req, HI.route_statistics(t.features), HI.global_statistics(t.features))
+
+
+def rule_based_drivers(spark, base):
+    return DM.rule_based_drivers(_requests_with_route_stats(_t(spark, base)))
+
+
+# --------------------------------------------------------------- mining
+
+def route_profile(spark, base):
+    return _t(spark, base).profiles
+
+
+def _standin_clusters(t: Tables) -> DataFrame:
+    return MI.distance_band_clusters(t.profiles)
+
+
+def name_clusters(spark, base):
+    return MI.name_clusters(_standin_clusters(_t(spark, base)))
+
+
+def cluster_summary(spark, base):
+    return MI.cluster_summary(_standin_clusters(_t(spark, base)))
+
+
+def cluster_mode_pivot(spark, base):
+    return MI.cluster_mode_pivot(_standin_clusters(_t(spark, base)))
+
+
+def anomaly_rates(spark, base):
+    return MI.anomaly_rates(_t(spark, base).standin_flags)
+
+
+def top_anomalous_routes(spark, base):
+    return MI.top_anomalous_routes(_t(spark, base).standin_flags)
+
+
+def _watchlist(t: Tables) -> DataFrame:
+    return MI.anomaly_watchlist(t.standin_flags)
+
+
+def anomaly_watchlist(spark, base):
+    return _watchlist(_t(spark, base)).select("trip_id", "transport_mode", "route", "passengers", "anomaly_score",
+                                              "is_anomaly")
+
+
+def anomaly_feed(spark, base):
+    return RP.anomaly_feed(_watchlist(_t(spark, base)))
+
+
+def overview_kpis(spark, base):
+    t = _t(spark, base)
+    best = EV.best_model(_candidate_metrics(t, rounded=False))
+    return RP.overview_kpis(t.trips, t.standin_flags, _standin_clusters(t), best)
+
+
+def route_catalog(spark, base):
+    t = _t(spark, base)
+    return RP.route_catalog(MI.with_cluster_names(_standin_clusters(t)))
+
+
+# -------------------------------------------------------- attributions
+
+# A fixed linear demand rule used as a transparent model to explain:
+# 0.7 x capacity + 12 x peak - fare / 150.
+STANDIN_COEFFICIENTS = {"capacity": 0.7, "peak": 12.0, "fare_per_passenger": -1.0 / 150.0}
+
+
+def _linear_rows(t: Tables) -> DataFrame:
+    return (t.trips.join(t.split.select("trip_id", "split"), "trip_id")
+            .withColumn("peak", DM.is_peak_day(F.col("date")).cast("double")))
+
+
+def linear_attributions(spark, base):
+    rows = _linear_rows(_t(spark, base))
+    return EX.linear_attributions(rows.where(F.col("split") == "test"), STANDIN_COEFFICIENTS, 0.0,
+                                  rows.where(F.col("split") == "train"))
+
+
+def scaled_importance_attributions(spark, base):
+    rows = _linear_rows(_t(spark, base))
+    bg = rows.where(F.col("split") == "train")
+    sd = bg.agg(*[F.stddev_pop(f).alias(f) for f in STANDIN_COEFFICIENTS]).first().asDict()
+    imp = EX.normalised_importances({f: abs(c) * (sd[f] or 0.0) for f, c in STANDIN_COEFFICIENTS.items()})
+    return EX.scaled_importance_attributions(rows.where(F.col("split") == "test"), imp)
+
+
+def global_importance(spark, base):
+    return EX.global_importance(linear_attributions(spark, base), k=20)
+
+
+def top_contributions(spark, base):
+    return EX.top_contributions(linear_attributions(spark, base), k=10)
+
+
+def importance_shares(spark, base):
+    return EX.importance_shares(EX.global_importance(linear_attributions(spark, base), k=None))
+
+
+# -------------------------------------------------------- price fences
+
+def approx_price_fences(spark, base):
+    t = _t(spark, base)
+    return PF.approx_price_fences(clean.parse_flights(t.raw("flight_journeys")))

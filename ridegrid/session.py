@@ -35,7 +35,9 @@ def build_session(master: str = "local[*]", app_name: str = "ridegrid",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    for key, value in (extra or {}).items():
+    extra = dict(extra or {})
+    extra.setdefault("spark.driver.memory", "8g")
+    for key, value in extra.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -69,3 +71,13 @@ def work_dir(spark: SparkSession, *parts: str, key: str | None = None) -> str:
     if path.startswith("/") and not path.startswith("//"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+
+    Used where a plan would otherwise grow with every step (a table reused by
+    several later joins); the checkpoint files survive the loss of executors.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
