@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -81,3 +82,24 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python worker processes.
+
+    Jobs with pandas UDFs send functions that refer to package modules; the
+    package is zipped once per application and added with ``addPyFile``, which
+    distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import ridegrid
+    pkg_dir = os.path.dirname(os.path.abspath(ridegrid.__file__))
+    out = tempfile.mkdtemp(prefix="ridegrid-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out, "ridegrid"), "zip", os.path.dirname(pkg_dir), "ridegrid")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
