@@ -151,8 +151,10 @@ def trip_features(trips: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Dat
     """Calendar, history and encoding features of every unified trip.
 
     The positioned rows are checkpointed once; every chunk-total and encoder
-    table is derived from that materialised base.
+    table is derived from that materialised base. A chunk holds at least
+    ``MAX_FRAME`` trips so that one chunk of halo rows covers every frame.
     """
+    chunk_rows = max(chunk_rows, MAX_FRAME)
     d = F.col("date")
     df = trips.withColumns({**cal.calendar_columns(d),
                             "transport_mode_encoded": F.coalesce(
