@@ -52,6 +52,9 @@ def name_clusters(clustered: DataFrame) -> DataFrame:
 
 
 def with_cluster_names(clustered: DataFrame) -> DataFrame:
+    """Add ``cluster_name`` from the demand ranking (kept if already present)."""
+    if "cluster_name" in clustered.columns:
+        return clustered
     names = name_clusters(clustered).select("cluster", "cluster_name")
     return clustered.join(F.broadcast(names), "cluster", "left")
 
