@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.operators.mining import PROFILE_FEATURES, with_cluster_names
+from ridegrid.session import ship_package
 
 FINAL_STARTS = 20
 CHOOSE_STARTS = 10
@@ -74,6 +75,7 @@ def silhouette(labelled: DataFrame, keys: list[str], cols: list[str], label: str
     if local[label].nunique() < 2:
         return 0.0
     spark = labelled.sparkSession
+    ship_package(spark)
     bx = spark.sparkContext.broadcast(local[zc].to_numpy(dtype=float))
     bl = spark.sparkContext.broadcast(local[label].to_numpy())
 

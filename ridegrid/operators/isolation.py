@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.operators.mining import flag_anomalies
+from ridegrid.session import ship_package
 
 TREES = 200
 SAMPLE_SIZE = 256
@@ -80,6 +81,7 @@ def fit_forest(data: DataFrame, key: str = "trip_id", cols: list[str] = FEATURES
     """Grow the forest on standardised ``z_<col>`` columns; returns the node table
     (trees x at most 2 x sample_size rows)."""
     zc = [f"z_{c}" for c in cols]
+    ship_package(data.sparkSession)
     n = data.count()
     keep = min(1.0, 2.0 * trees * sample_size / max(n, 1))
     u = (F.xxhash64(F.col(key), F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)).cast("double") / float(1 << 52))

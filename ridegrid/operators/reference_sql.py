@@ -196,3 +196,131 @@ SELECT date, route, sum(CASE WHEN passengers < 0 THEN 0.0 ELSE passengers END) A
        count(*)::BIGINT AS trips
 FROM p WHERE date IS NOT NULL AND passengers IS NOT NULL AND received_at < (date + INTERVAL 31 DAY)
 GROUP BY ALL"""
+
+
+def _int_ok(t: str) -> str:
+    return f"regexp_full_match({t}, '[+-]?\\d+')"
+
+
+def _duration(x: str) -> str:
+    s = f"lower({_strip(f'coalesce({x}, {chr(39)}none{chr(39)})')})"
+    hours = _strip(f"split_part({s}, 'h', 1)")
+    mins = _strip(f"replace(split_part({s}, 'h', 2), 'min', '')")
+    only = _strip(f"replace({s}, 'min', '')")
+    return (f"CASE WHEN contains({s}, 'h') THEN CASE WHEN {_int_ok(hours)} AND ({mins} = '' OR {_int_ok(mins)}) "
+            f"THEN TRY_CAST({hours} AS BIGINT) * 60 + coalesce(TRY_CAST(NULLIF({mins}, '') AS BIGINT), 0) END "
+            f"WHEN contains({s}, 'min') THEN CASE WHEN {_int_ok(only)} THEN TRY_CAST({only} AS BIGINT) END "
+            f"ELSE 0 END::DOUBLE")
+
+
+def _stops(x: str) -> str:
+    s = f"lower({_strip(f'coalesce({x}, {chr(39)}none{chr(39)})')})"
+    first = f"regexp_split_to_array({s}, '\\s+')[1]"
+    return (f"CASE WHEN contains({s}, 'non') THEN 0 "
+            f"ELSE coalesce(CASE WHEN {_int_ok(first)} THEN TRY_CAST({first} AS INT) END, 0) END")
+
+
+def _strict_clock(x: str) -> str:
+    h = f"TRY_CAST(split_part({x}, ':', 1) AS INT)"
+    m = f"TRY_CAST(split_part({x}, ':', 2) AS INT)"
+    return f"CASE WHEN regexp_full_match({x}, '\\d{{1,2}}:\\d{{2}}') AND {h} < 24 AND {m} < 60 THEN {h} * 60 + {m} END"
+
+
+def _loose_clock(x: str) -> str:
+    h, m = _strip(f"split_part({_strip(x)}, ':', 1)"), _strip(f"split_part({_strip(x)}, ':', 2)")
+    return (f"CASE WHEN {_int_ok(h)} AND {_int_ok(m)} THEN (TRY_CAST({h} AS BIGINT) * 60 "
+            f"+ TRY_CAST({m} AS BIGINT))::INT END")
+
+
+# The cleaned flight table: repeats (ignoring the export row number) dropped,
+# text parsed, duration gaps median-filled, price fenced at 3 IQR, riders
+# median-filled, floored and truncated, carrier tier looked up (default 2).
+CLEAN_FLIGHTS_CTE = f"""
+raw_f AS (SELECT DISTINCT airline, date_of_journey, "Source" AS source, destination, route, dep_time,
+                 "Arrival_time" AS arrival_time, "Duration" AS duration, "Total_stops" AS total_stops,
+                 "Additional_info" AS additional_info, "Price" AS price, passengers FROM flight_journeys),
+parsed_f AS (
+  SELECT {_title('airline')} AS airline, {_date('date_of_journey')} AS date_of_journey,
+         {_title('source')} AS source, {_title('destination')} AS destination, route,
+         {_strict_clock('dep_time')} AS dep_minutes, {_strict_clock('arrival_time')} AS arrival_minutes,
+         {_duration('duration')} AS duration_minutes, {_stops('total_stops')} AS num_stops,
+         {_title('additional_info')} AS additional_info, {_num('price')} AS price, {_num('passengers')} AS passengers
+  FROM raw_f),
+f_stats AS (SELECT median(duration_minutes) AS dur, quantile_cont(price, 0.25) AS q1,
+                   quantile_cont(price, 0.75) AS q3, median(passengers) AS pax FROM parsed_f),
+tiers AS (SELECT {_title('airline')} AS carrier, min(tier) AS tier FROM carriers GROUP BY 1),
+clean_flights AS (
+  SELECT p.airline, p.date_of_journey, p.source, p.destination, p.route, p.dep_minutes, p.arrival_minutes,
+         coalesce(p.duration_minutes, s.dur) AS duration_minutes, p.num_stops, p.additional_info,
+         CASE WHEN p.price < s.q1 - 3 * (s.q3 - s.q1) THEN s.q1 - 3 * (s.q3 - s.q1)
+              WHEN p.price > s.q3 + 3 * (s.q3 - s.q1) THEN s.q3 + 3 * (s.q3 - s.q1) ELSE p.price END AS price,
+         trunc(greatest(coalesce(p.passengers, s.pax), 0))::INT AS passengers,
+         coalesce(t.tier, 2)::INT AS airline_tier, p.source || '-' || p.destination AS route_pair,
+         year(p.date_of_journey) AS year, month(p.date_of_journey) AS month, day(p.date_of_journey) AS day,
+         (isodow(p.date_of_journey) - 1)::INT AS day_of_week, quarter(p.date_of_journey) AS quarter,
+         CASE WHEN p.date_of_journey IS NULL THEN NULL WHEN isodow(p.date_of_journey) >= 6 THEN 1 ELSE 0 END
+           AS is_weekend
+  FROM parsed_f p CROSS JOIN f_stats s LEFT JOIN tiers t ON t.carrier = p.airline)
+"""
+
+_WITH_F = "WITH " + CLEAN_FLIGHTS_CTE.strip() + "\n"
+
+CLEANED_FLIGHTS_SQL = _WITH_F + "SELECT * FROM clean_flights"
+
+AIRLINE_PRICE_SLICE_SQL = _WITH_F + """
+SELECT airline, count(*)::BIGINT AS flight_count, avg(price) AS avg_price_inr, min(price) AS min_price_inr,
+       max(price) AS max_price_inr, avg(duration_minutes) AS avg_duration_min, avg(num_stops) AS avg_stops
+FROM clean_flights GROUP BY ALL"""
+
+DEAREST_FLIGHT_ROUTES_TOP20_SQL = _WITH_F + """
+SELECT route_pair AS route_name, count(*)::BIGINT AS flight_count, avg(price) AS avg_price,
+       min(price) AS cheapest_price, max(price) AS most_expensive, avg(num_stops) AS avg_stops,
+       avg(duration_minutes) AS avg_duration_min
+FROM clean_flights GROUP BY ALL ORDER BY avg_price DESC NULLS LAST, route_name ASC NULLS LAST LIMIT 20"""
+
+_CLASSES = "list_transform(string_split(coalesce(classes, 'GN'), ','), lambda t: " + _strip("t") + ")"
+_DAYS = "lower(coalesce(days_of_week, ''))"
+_TRAIN_NAME = "upper(coalesce(train_name_t, ''))"
+
+# The cleaned rail timetable with its derived timetable features.
+CLEANED_RAIL_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM rail_services),
+p AS (SELECT *, {_num('passengers')} AS pax, {_num('distance')} AS km FROM d),
+s AS (SELECT median(pax) AS pax_med, median(km) AS km_med FROM p),
+c AS (
+  SELECT train_no, {_title('train_name')} AS train_name_t, {_title('source_station')} AS source_station,
+         {_title('destination_station')} AS destination_station, coalesce(km, s.km_med) AS distance,
+         coalesce(classes, 'GN') AS classes_t,
+         trunc(greatest(coalesce(pax, s.pax_med), 0))::INT AS passengers,
+         {_loose_clock('departure_time')} AS dep, {_loose_clock('arrival_time')} AS arr,
+         CASE WHEN intermediate_stops IS NULL OR {_strip('intermediate_stops')} = '' THEN 0
+              ELSE length(intermediate_stops) - length(replace(intermediate_stops, '|', '')) END::INT
+           AS num_intermediate_stops,
+         {_CLASSES} AS toks, {_DAYS} AS days
+  FROM p CROSS JOIN s)
+SELECT train_no, train_name_t AS train_name, source_station, destination_station, distance, classes_t AS classes,
+       passengers, CASE WHEN arr - dep < 0 THEN arr - dep + 1440 ELSE arr - dep END::INT AS duration_minutes,
+       num_intermediate_stops,
+       list_contains(toks, '1A')::INT AS has_1A, list_contains(toks, '2A')::INT AS has_2A,
+       list_contains(toks, '3A')::INT AS has_3A, list_contains(toks, 'SL')::INT AS has_SL,
+       list_contains(toks, 'GN')::INT AS has_GN, len(toks)::INT AS num_classes,
+       contains(days, 'mon')::INT AS runs_mon, contains(days, 'tue')::INT AS runs_tue,
+       contains(days, 'wed')::INT AS runs_wed, contains(days, 'thu')::INT AS runs_thu,
+       contains(days, 'fri')::INT AS runs_fri, contains(days, 'sat')::INT AS runs_sat,
+       contains(days, 'sun')::INT AS runs_sun,
+       (contains(days, 'mon') OR contains(days, 'tue') OR contains(days, 'wed') OR contains(days, 'thu')
+        OR contains(days, 'fri'))::INT AS runs_weekday,
+       (contains(days, 'sat') OR contains(days, 'sun'))::INT AS runs_weekend,
+       (contains(days, 'mon') AND contains(days, 'tue') AND contains(days, 'wed') AND contains(days, 'thu')
+        AND contains(days, 'fri') AND contains(days, 'sat') AND contains(days, 'sun'))::INT AS runs_daily,
+       CASE WHEN contains({_TRAIN_NAME}, 'RAJDHANI') THEN 'Rajdhani'
+            WHEN contains({_TRAIN_NAME}, 'SHATABDI') THEN 'Shatabdi'
+            WHEN contains({_TRAIN_NAME}, 'DURONTO') THEN 'Duronto'
+            WHEN contains({_TRAIN_NAME}, 'GARIB RATH') THEN 'Garib_Rath'
+            WHEN contains({_TRAIN_NAME}, 'SUPERFAST') OR contains({_TRAIN_NAME}, 'SF ') THEN 'Superfast'
+            WHEN contains({_TRAIN_NAME}, 'INTERCITY') THEN 'Intercity'
+            WHEN contains({_TRAIN_NAME}, 'PASSENGER') OR contains({_TRAIN_NAME}, 'MEMU')
+              OR contains({_TRAIN_NAME}, 'DMU') OR contains({_TRAIN_NAME}, 'EMU')
+              OR contains({_TRAIN_NAME}, 'PASS') THEN 'Local'
+            ELSE 'Express' END AS train_type
+FROM c"""

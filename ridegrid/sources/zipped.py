@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridegrid.session import ship_package
 from ridegrid.sources.feeds import SCHEMAS
 
 
 def read_zipped_csv(spark: SparkSession, path: str, name: str, member_suffix: str = ".csv") -> DataFrame:
     """Rows of every ``*.csv`` member of the zip archives at ``path``, as feed ``name``."""
+    ship_package(spark)
     schema = SCHEMAS[name]
     cols = [f.name for f in schema.fields]
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])

@@ -13,6 +13,10 @@ from ridegrid.plans import jobs, streams
 
 CASES = [
     (jobs.ingest_bus_trips, R.CLEANED_BUS_TRIPS_SQL),
+    (jobs.ingest_flight_journeys, R.CLEANED_FLIGHTS_SQL),
+    (jobs.ingest_rail_services, R.CLEANED_RAIL_SQL),
+    (jobs.slice_airline_prices, R.AIRLINE_PRICE_SLICE_SQL),
+    (jobs.top_flight_routes, R.DEAREST_FLIGHT_ROUTES_TOP20_SQL),
     (jobs.rollup_daily, R.DAILY_BUS_ROLLUP_SQL),
     (jobs.rollup_monthly, R.MONTHLY_BUS_ROLLUP_SQL),
     (jobs.rollup_quarterly, R.QUARTERLY_BUS_ROLLUP_SQL),
@@ -49,7 +53,7 @@ def _rows(records):
 def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("bus_trips", "fleet_requests"):
+    for t in ("bus_trips", "fleet_requests", "flight_journeys", "rail_services", "carriers"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return con
 
