@@ -1,10 +1,11 @@
 """Statistics helpers shared by the cleaners and reports.
 
-Exact quantiles use Spark's ``percentile`` aggregate (linear interpolation,
-the same definition as the usual dataframe libraries). It partially
-aggregates on the map side and keeps one counter per distinct value, which is
-small for counts of riders and seats. For measures with very many distinct
-values the ``approx_*`` jobs use ``percentile_approx`` instead.
+Quantiles are exact with linear interpolation, the definition of the usual
+dataframe libraries. Whole-column quantiles use ``global_quantiles``, whose
+memory is bounded by a sketch bracket; per-group ones use Spark's
+``percentile`` aggregate, which keeps one counter per distinct value of a
+group (small for counts of riders and seats). The ``approx_*`` jobs use
+``percentile_approx`` alone.
 
 Scalars that parameterise a later expression (a median, a fence) are fetched
 with one aggregate row; they are a handful of numbers whatever the data size.
@@ -12,6 +13,8 @@ with one aggregate row; they are a handful of numbers whatever the data size.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +24,6 @@ def exact_quantile(c: Column | str, q: float) -> Column:
     return F.percentile(c, F.lit(q))
 
 
-def medians(df: DataFrame, cols: list[str], extra: dict[str, Column] | None = None) -> dict:
-    """Exact medians of several columns, plus any extra aggregates, in one pass."""
-    aggs = [F.median(c).alias(f"median__{c}") for c in cols]
-    aggs += [e.alias(k) for k, e in (extra or {}).items()]
-    row = df.agg(*aggs).first().asDict()
-    out = {c: row[f"median__{c}"] for c in cols}
-    out.update({k: row[k] for k in (extra or {})})
-    return out
-
-
 def fill_with(c: str, value) -> Column:
     """Fill nulls of ``c`` with a constant fetched earlier (null stays null if it is null)."""
     if value is None:
@@ -59,3 +52,75 @@ def pearson(a: str, b: str) -> Column:
     syy = F.regr_syy(y, x)
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
     return F.when((F.regr_count(y, x) >= 2) & (sxx > 0) & (syy > 0), r)
+
+
+SKETCH_ACCURACY = 10_000
+MAX_BRACKET_ROWS = 200_000
+
+
+def global_quantiles(df: DataFrame, wanted: dict[str, list[float]], accuracy: int = SKETCH_ACCURACY,
+                     max_bracket_rows: int = MAX_BRACKET_ROWS) -> dict[tuple[str, float], float | None]:
+    """Exact quantiles (linear interpolation between order statistics, as
+    ``percentile``) of whole columns, with memory bounded however many distinct
+    values a column holds.
+
+    ``percentile`` keeps every distinct value in one task. Here a quantile
+    sketch (``percentile_approx``, rank error at most n / accuracy) brackets the
+    two order statistics a quantile needs; the rows below the bracket are
+    counted and only the rows inside it (about 2 n / accuracy) are sorted and
+    collected. A bracket still larger than ``max_bracket_rows`` is narrowed
+    again with a sketch of its own rows.
+    """
+    cols = list(wanted)
+    counts = df.agg(*[F.count(c).alias(c) for c in cols]).first().asDict()
+    out: dict[tuple[str, float], float | None] = {}
+    for c in cols:
+        n = counts[c]
+        for q in wanted[c]:
+            out[(c, q)] = None if not n else _exact_rank_quantile(df.select(F.col(c).cast("double").alias("v"))
+                                                                  .where(F.col("v").isNotNull()),
+                                                                  n, q, accuracy, max_bracket_rows)
+    return out
+
+
+def _value_at(pairs: list[tuple[float, int]], rank: int) -> float:
+    seen = 0
+    for v, c in pairs:
+        seen += c
+        if rank < seen:
+            return v
+    return pairs[-1][0]
+
+
+def _exact_rank_quantile(vals: DataFrame, n: int, q: float, accuracy: int, max_rows: int,
+                         max_rounds: int = 8) -> float:
+    """Order statistics k and k + 1 (k = floor(q (n - 1))) interpolated, found by
+    narrowing a value bracket until its distinct values fit in ``max_rows``."""
+    pos = q * (n - 1)
+    k = int(math.floor(pos))
+    frac = pos - k
+    ranks = (k, min(k + 1, n - 1))
+    below, inside, size = 0, vals, n
+    for _ in range(max_rounds):
+        counts = inside.groupBy("v").count()
+        if counts.limit(max_rows + 1).count() <= max_rows:
+            pairs = sorted((r[0], r[1]) for r in counts.collect())
+            a = _value_at(pairs, ranks[0] - below)
+            b = _value_at(pairs, ranks[1] - below)
+            return a + frac * (b - a)
+        err = size // accuracy + 2
+        p_lo = max(0.0, (ranks[0] - below - err) / size)
+        p_hi = min(1.0, (ranks[1] - below + err + 1) / size)
+        row = inside.agg(F.percentile_approx("v", [p_lo, p_hi], accuracy).alias("b"),
+                         F.min("v").alias("mn"), F.max("v").alias("mx")).first()
+        lo = row["mn"] if p_lo <= 0 else row["b"][0]
+        hi = row["mx"] if p_hi >= 1 else row["b"][1]
+        st = inside.agg(F.count_if(F.col("v") < lo).alias("under"),
+                        F.count_if(F.col("v") <= hi).alias("upto")).first()
+        if not (below + st["under"] <= ranks[0] and ranks[1] < below + st["upto"]):
+            lo, hi = row["mn"], row["mx"]
+            st = {"under": 0, "upto": size}
+        below += st["under"]
+        size = st["upto"] - st["under"]
+        inside = inside.where((F.col("v") >= lo) & (F.col("v") <= hi))
+    raise RuntimeError("quantile bracket did not narrow")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions import calendar as cal
 from ridegrid.functions import parsing as P
-from ridegrid.functions.stats import clip_keep_null, exact_quantile, fill_with
+from ridegrid.functions.stats import clip_keep_null, fill_with, global_quantiles
 from ridegrid.functions.text import normalize_header, strip_ws, title_case, to_number
 
 
@@ -72,18 +72,19 @@ def clean_bus(raw: DataFrame, with_report: bool = False, keep_row_key: bool = Fa
     stats = parsed.agg(
         F.count(F.lit(1)).alias("deduped_rows"),
         F.count_if(ok).alias("kept_rows"),
-        *[F.median(F.when(ok, F.col(c))).alias(f"med_{c}") for c in BUS_NUMERIC],
         *[F.count_if(ok & F.col(c).isNull()).alias(f"null_{c}") for c in BUS_NUMERIC],
     ).first().asDict()
+    med = global_quantiles(parsed.where(ok), {c: [0.5] for c in BUS_NUMERIC})
+    stats.update({f"med_{c}": med[(c, 0.5)] for c in BUS_NUMERIC})
 
     kept = parsed.where(ok).withColumns(
         {c: fill_with(c, stats[f"med_{c}"]) for c in BUS_NUMERIC})
     floored = kept.withColumn(
         "passengers", F.when(F.col("passengers") < 0, F.lit(0.0)).otherwise(F.col("passengers")))
 
-    q = floored.agg(exact_quantile("passengers", 0.25).alias("q1"),
-                    exact_quantile("passengers", 0.75).alias("q3")).first()
-    fence = None if q["q1"] is None else q["q3"] + OUTLIER_IQR_FACTOR * (q["q3"] - q["q1"])
+    q = global_quantiles(floored, {"passengers": [0.25, 0.75]})
+    q1, q3 = q[("passengers", 0.25)], q[("passengers", 0.75)]
+    fence = None if q1 is None else q3 + OUTLIER_IQR_FACTOR * (q3 - q1)
     capped = floored.withColumn("passengers", clip_keep_null(F.col("passengers"), hi=fence))
     out = capped.withColumns({c: title_case(c) for c in BUS_TITLE}).select(
         *BUS_COLUMNS, *(["_row_key"] if keep_row_key else []))
@@ -135,10 +136,11 @@ def clean_rail(raw: DataFrame, with_report: bool = False) -> Cleaned:
         "passengers": to_number("passengers"),
         "distance": to_number("distance"),
     })
-    st = df.agg(F.median("passengers").alias("p"), F.median("distance").alias("d"),
-                F.count_if(F.col("passengers").isNull()).alias("np"),
+    st = df.agg(F.count_if(F.col("passengers").isNull()).alias("np"),
                 F.count_if(F.col("distance").isNull()).alias("nd"),
-                F.count(F.lit(1)).alias("rows")).first()
+                F.count(F.lit(1)).alias("rows")).first().asDict()
+    med = global_quantiles(df, {"passengers": [0.5], "distance": [0.5]})
+    st.update({"p": med[("passengers", 0.5)], "d": med[("distance", 0.5)]})
     p = fill_with("passengers", st["p"])
     df = df.withColumns({
         "passengers": F.when(p < 0, F.lit(0.0)).otherwise(p).cast("int"),
@@ -207,15 +209,15 @@ def clean_flights(raw: DataFrame, carriers: DataFrame, with_report: bool = False
     (a fixed ten-row table, broadcast), default 2.
     """
     df = parse_flights(raw, keep_row_key)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     st = df.agg(
-        F.median("duration_minutes").alias("dur"),
-        exact_quantile("price", 0.25).alias("q1"),
-        exact_quantile("price", 0.75).alias("q3"),
-        F.median("passengers").alias("pax"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("duration_minutes").isNull()).alias("n_dur"),
         F.count_if(F.col("passengers").isNull()).alias("n_pax"),
-    ).first()
+    ).first().asDict()
+    qs = global_quantiles(df, {"duration_minutes": [0.5], "price": [0.25, 0.75], "passengers": [0.5]})
+    st.update({"dur": qs[("duration_minutes", 0.5)], "q1": qs[("price", 0.25)], "q3": qs[("price", 0.75)],
+               "pax": qs[("passengers", 0.5)]})
     lo = hi = None
     if st["q1"] is not None:
         iqr = st["q3"] - st["q1"]

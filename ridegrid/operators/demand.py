@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.functions import calendar as cal
-from ridegrid.functions.stats import exact_quantile
+from ridegrid.functions.stats import global_quantiles
 from ridegrid.functions.text import nan_to_null, strip_ws
 
 # Share of seats a model-free estimate expects to fill, by mode.
@@ -90,11 +90,10 @@ def band_thresholds(train: DataFrame, col: str = "passengers", approx: bool = Fa
         if not q:
             return DEFAULT_THRESHOLDS
         return float(q[0]), float(q[1])
-    row = train.agg(exact_quantile(col, LOW_PERCENTILE).alias("lo"),
-                    exact_quantile(col, HIGH_PERCENTILE).alias("hi")).first()
-    if row["lo"] is None:
+    q = global_quantiles(train, {col: [LOW_PERCENTILE, HIGH_PERCENTILE]})
+    if q[(col, LOW_PERCENTILE)] is None:
         return DEFAULT_THRESHOLDS
-    return float(row["lo"]), float(row["hi"])
+    return float(q[(col, LOW_PERCENTILE)]), float(q[(col, HIGH_PERCENTILE)])
 
 
 def band(value: Column, low: float, high: float) -> Column:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions import calendar as cal
+from ridegrid.functions.stats import global_quantiles
 from ridegrid.session import materialize
 
 FEATURES = [
@@ -220,10 +221,9 @@ def time_series_folds(split_df: DataFrame, n_splits: int = 3) -> DataFrame:
 def fit_fill_values(train: DataFrame, features: list[str] = FEATURES) -> dict:
     """Fill values learned from train rows: global medians and the std of rolling_std_7."""
     present = [f for f in features if f != STD_FEATURE]
-    row = train.agg(*[F.median(f).alias(f) for f in present],
-                    F.stddev_samp(STD_FEATURE).alias("__std")).first().asDict()
-    fills = {f: row[f] for f in present}
-    fills[STD_FEATURE] = row["__std"]
+    med = global_quantiles(train, {f: [0.5] for f in present})
+    fills = {f: med[(f, 0.5)] for f in present}
+    fills[STD_FEATURE] = train.agg(F.stddev_samp(STD_FEATURE)).first()[0]
     return fills
 
 

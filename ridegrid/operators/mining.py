@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegrid.functions.stats import exact_quantile
+from ridegrid.functions.stats import global_quantiles
 
 PROFILE_FEATURES = ["avg_passengers", "max_passengers", "min_passengers", "std_passengers", "trip_count",
                     "avg_occupancy", "avg_distance_km", "avg_fare"]
@@ -87,9 +87,10 @@ def zscore_scores(mining: DataFrame) -> DataFrame:
 
 def flag_anomalies(scored: DataFrame, contamination: float = CONTAMINATION, approx: bool = False) -> DataFrame:
     """Flag scores strictly below the ``contamination`` quantile of all scores."""
-    q = (F.percentile_approx("anomaly_score", contamination, 10_000) if approx
-         else exact_quantile("anomaly_score", contamination))
-    thr = scored.agg(q.alias("t")).first()["t"]
+    if approx:
+        thr = scored.agg(F.percentile_approx("anomaly_score", contamination, 10_000).alias("t")).first()["t"]
+    else:
+        thr = global_quantiles(scored, {"anomaly_score": [contamination]})[("anomaly_score", contamination)]
     flag = F.col("anomaly_score") < F.lit(thr) if thr is not None else F.lit(False)
     return scored.withColumn("is_anomaly", F.coalesce(flag, F.lit(False)))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridegrid.functions import calendar as cal
-from ridegrid.functions.stats import exact_quantile, pearson
+from ridegrid.functions.stats import exact_quantile, global_quantiles, pearson
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                  T.DecimalType)
@@ -20,45 +20,40 @@ BUS_MEASURES = ["capacity", "passengers", "occupancy_rate", "distance_km", "fare
                 "revenue", "fuel_consumed_liters"]
 
 
-def _stack(pairs: list[tuple[str, list]], names: list[str]) -> F.Column:
-    """``stack`` expression over literal-keyed rows of already aggregated columns."""
-    rows = []
-    for key, cols in pairs:
-        rows.append(", ".join([f"'{key}'"] + cols))
-    return F.expr(f"stack({len(pairs)}, {', '.join(rows)}) as ({', '.join(names)})")
-
-
 def profile_table(df: DataFrame) -> DataFrame:
     """One row per column: SQL type, rows, nulls and, for numeric columns, count,
-    mean, sample std, min, exact quartiles and max."""
+    mean, sample std, min, exact quartiles and max.
+
+    Counts, means, deviations and extremes of every column come from one
+    aggregate pass; quartiles from ``global_quantiles`` (bounded memory).
+    """
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    spec = []
+    numeric = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        numeric = isinstance(f.dataType, NUMERIC_TYPES)
-        if numeric:
+        if isinstance(f.dataType, NUMERIC_TYPES):
             x = c.cast("double")
+            numeric.append(f.name)
             aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                     F.min(x).alias(f"lo{i}"), exact_quantile(x, 0.25).alias(f"a{i}"),
-                     exact_quantile(x, 0.5).alias(f"b{i}"), exact_quantile(x, 0.75).alias(f"d{i}"),
-                     F.max(x).alias(f"hi{i}")]
-            vals = [f"c{i}", f"m{i}", f"s{i}", f"lo{i}", f"a{i}", f"b{i}", f"d{i}", f"hi{i}"]
-        else:
-            vals = ["cast(null as bigint)"] + ["cast(null as double)"] * 7
-        spec.append((f.name, f.dataType.simpleString(), i, vals))
-    wide = df.agg(*aggs)
+                     F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+    wide = df.agg(*aggs).first().asDict()
+    quart = global_quantiles(df, {c: [0.25, 0.5, 0.75] for c in numeric}) if numeric else {}
     rows = []
-    for name, typ, i, vals in spec:
-        safe = name.replace("'", "\\'")
-        rows.append(f"'{safe}', '{typ}', __rows, n{i}, " + ", ".join(vals))
-    long = wide.select(F.expr(
-        f"stack({len(rows)}, {', '.join(rows)}) as (column_name, data_type, row_count, null_count, "
-        "count, mean, std, min, p25, p50, p75, max)"))
-    return long.select(
-        "column_name", "data_type", F.col("row_count").cast("long"), F.col("null_count").cast("long"),
-        F.col("count").cast("long"), *[F.col(c).cast("double") for c in
-                                       ("mean", "std", "min", "p25", "p50", "p75", "max")])
+    for i, f in enumerate(df.schema.fields):
+        base = (f.name, f.dataType.simpleString(), wide["__rows"], wide[f"n{i}"])
+        if f.name in numeric:
+            rows.append(base + (wide[f"c{i}"], wide[f"m{i}"], wide[f"s{i}"], _f(wide[f"lo{i}"]),
+                                *[_f(quart[(f.name, q)]) for q in (0.25, 0.5, 0.75)], _f(wide[f"hi{i}"])))
+        else:
+            rows.append(base + (None,) * 8)
+    schema = ("column_name string, data_type string, row_count bigint, null_count bigint, count bigint, "
+              "mean double, std double, min double, p25 double, p50 double, p75 double, max double")
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def _f(v):
+    return None if v is None else float(v)
 
 
 def demand_histogram(df: DataFrame, spark: SparkSession, col: str = "passengers", bins: int = 30) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.functions.stats import fill_with
+from ridegrid.functions.stats import fill_with, global_quantiles
 
 # Rail has no service date: each train gets a fixed pseudo-random day in
 # 2019-01-01 .. 2024-12-31 from the md5 of its number.
@@ -123,8 +123,8 @@ def unify_trips(bus: DataFrame | None, rail: DataFrame | None, air: DataFrame |
     """
     df = conform_modes(bus, rail, air).where(F.col("date").isNotNull() & F.col("passengers").isNotNull())
     fill = ["distance_km", "fare_per_passenger", "capacity"]
-    med = df.agg(*[F.median(c).alias(c) for c in fill]).first()
-    return df.withColumns({c: fill_with(c, med[c]) for c in fill}).select(*UNIFIED_COLUMNS)
+    med = global_quantiles(df, {c: [0.5] for c in fill})
+    return df.withColumns({c: fill_with(c, med[(c, 0.5)]) for c in fill}).select(*UNIFIED_COLUMNS)
 
 
 def mining_trips(bus: DataFrame | None, rail: DataFrame | None, air: DataFrame | None) -> DataFrame:
