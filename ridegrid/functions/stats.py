@@ -66,20 +66,65 @@ def global_quantiles(df: DataFrame, wanted: dict[str, list[float]], accuracy: in
 
     ``percentile`` keeps every distinct value in one task. Here a quantile
     sketch (``percentile_approx``, rank error at most n / accuracy) brackets the
-    two order statistics a quantile needs; the rows below the bracket are
-    counted and only the rows inside it (about 2 n / accuracy) are sorted and
-    collected. A bracket still larger than ``max_bracket_rows`` is narrowed
-    again with a sketch of its own rows.
+    two order statistics each quantile needs; the rows below each bracket are
+    counted and only the distinct values inside the brackets (about
+    2 n / accuracy rows) are counted and collected. All requested quantiles
+    share four passes over ``df`` (callers persist an expensive ``df``); a
+    bracket with more than ``max_bracket_rows`` distinct values is narrowed
+    again on its own.
     """
     cols = list(wanted)
-    counts = df.agg(*[F.count(c).alias(c) for c in cols]).first().asDict()
+    base = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    st = base.agg(*[F.count(f"c{i}").alias(f"n{i}") for i in range(len(cols))],
+                  *[F.min(f"c{i}").alias(f"mn{i}") for i in range(len(cols))],
+                  *[F.max(f"c{i}").alias(f"mx{i}") for i in range(len(cols))]).first()
     out: dict[tuple[str, float], float | None] = {}
-    for c in cols:
-        n = counts[c]
+    specs = []
+    for i, c in enumerate(cols):
+        n = st[f"n{i}"]
         for q in wanted[c]:
-            out[(c, q)] = None if not n else _exact_rank_quantile(df.select(F.col(c).cast("double").alias("v"))
-                                                                  .where(F.col("v").isNotNull()),
-                                                                  n, q, accuracy, max_bracket_rows)
+            if not n:
+                out[(c, q)] = None
+                continue
+            pos = q * (n - 1)
+            k = int(math.floor(pos))
+            err = n // accuracy + 2
+            specs.append({"col": c, "i": i, "q": q, "n": n, "frac": pos - k, "ranks": (k, min(k + 1, n - 1)),
+                          "p": (max(0.0, (k - err) / n), min(1.0, (k + 1 + err + 1) / n))})
+    if not specs:
+        return out
+    approx = base.agg(*[F.percentile_approx(f"c{s['i']}", list(s["p"]), accuracy).alias(f"a{j}")
+                        for j, s in enumerate(specs)]).first()
+    for j, s in enumerate(specs):
+        s["lo"] = st[f"mn{s['i']}"] if s["p"][0] <= 0 else approx[f"a{j}"][0]
+        s["hi"] = st[f"mx{s['i']}"] if s["p"][1] >= 1 else approx[f"a{j}"][1]
+    def inside(s):
+        v = F.col(f"c{s['i']}")
+        return (v >= F.lit(s["lo"])) & (v <= F.lit(s["hi"]))
+    counts = base.agg(*[e for j, s in enumerate(specs) for e in (
+        F.count_if(F.col(f"c{s['i']}") < F.lit(s["lo"])).alias(f"u{j}"),
+        F.count_if(F.col(f"c{s['i']}") <= F.lit(s["hi"])).alias(f"t{j}"),
+        F.approx_count_distinct(F.when(inside(s), F.col(f"c{s['i']}"))).alias(f"d{j}"))]).first()
+    small, large = [], []
+    for j, s in enumerate(specs):
+        s["below"] = counts[f"u{j}"]
+        ok = s["below"] <= s["ranks"][0] and s["ranks"][1] < counts[f"t{j}"]
+        (small if ok and counts[f"d{j}"] <= max_bracket_rows // 2 else large).append((j, s))
+    if small:
+        pairs = F.array(*[F.when(inside(s), F.struct(F.lit(j).alias("k"), F.col(f"c{s['i']}").alias("v")))
+                          for j, s in small])
+        local: dict[int, list] = {}
+        for r in (base.select(F.explode(pairs).alias("e")).where(F.col("e").isNotNull())
+                  .groupBy("e.k", "e.v").count().collect()):
+            local.setdefault(r["k"], []).append((r["v"], r["count"]))
+        for j, s in small:
+            vals = sorted(local.get(j, []))
+            a = _value_at(vals, s["ranks"][0] - s["below"])
+            b = _value_at(vals, s["ranks"][1] - s["below"])
+            out[(s["col"], s["q"])] = a + s["frac"] * (b - a)
+    for _, s in large:
+        vals = base.select(F.col(f"c{s['i']}").alias("v")).where(F.col("v").isNotNull())
+        out[(s["col"], s["q"])] = _exact_rank_quantile(vals, s["n"], s["q"], accuracy, max_bracket_rows)
     return out
 
 

@@ -135,7 +135,7 @@ def clean_rail(raw: DataFrame, with_report: bool = False) -> Cleaned:
         "classes": F.coalesce(F.col("classes"), F.lit("GN")),
         "passengers": to_number("passengers"),
         "distance": to_number("distance"),
-    })
+    }).persist(StorageLevel.MEMORY_AND_DISK)
     st = df.agg(F.count_if(F.col("passengers").isNull()).alias("np"),
                 F.count_if(F.col("distance").isNull()).alias("nd"),
                 F.count(F.lit(1)).alias("rows")).first().asDict()

@@ -100,26 +100,42 @@ def _prior_mean(df: DataFrame, src: DataFrame, value: str, group: list[str], chu
     the plan grows by one small aggregate per feature.
     """
     part = [*group, *chunk]
-    tot = src.groupBy(*part).agg(F.sum(value).alias("_cs"), F.count(value).alias("_cn"))
-    wc = Window.partitionBy(*group).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
-    tot = tot.select(*part, F.coalesce(F.sum("_cs").over(wc), F.lit(0.0)).alias("_os"),
-                     F.coalesce(F.sum("_cn").over(wc), F.lit(0)).alias("_on"))
-    d = join_null_safe(df, tot, part)
+    d = join_null_safe(df, _chunk_offsets(src, value, group, chunk), part)
     wi = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     s = F.col("_os") + F.coalesce(F.sum(value).over(wi), F.lit(0.0))
     n = F.col("_on") + F.coalesce(F.count(value).over(wi), F.lit(0))
     return d.withColumn(name, F.when(n > 0, s / n)).drop("_os", "_on")
 
 
-def _trailing_frames(df: DataFrame, chunk_rows: int) -> DataFrame:
-    """Lags and 7/14-trip statistics per route over position chunks with halo rows."""
-    core = df.withColumn("_halo", F.lit(False))
+def _chunk_offsets(src: DataFrame, value: str, group: list[str], chunk: list[str]) -> DataFrame:
+    """Per (group, chunk): sum and count of ``value`` over all earlier chunks of the group."""
+    part = [*group, *chunk]
+    tot = src.groupBy(*part).agg(F.sum(value).alias("_cs"), F.count(value).alias("_cn"))
+    wc = Window.partitionBy(*group).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
+    return tot.select(*part, F.coalesce(F.sum("_cs").over(wc), F.lit(0.0)).alias("_os"),
+                      F.coalesce(F.sum("_cn").over(wc), F.lit(0)).alias("_on"))
+
+
+def _trailing_frames(df: DataFrame, src: DataFrame, chunk_rows: int) -> DataFrame:
+    """Lags, 7/14-trip statistics and the route's expanding mean, in one window
+    pass over route position chunks with halo rows.
+
+    Halo rows (the previous chunk's last ``MAX_FRAME`` trips) feed the
+    trailing frames only; the expanding mean adds the chunk's running sum of
+    its own rows to the totals of all earlier chunks.
+    """
+    core = join_null_safe(df, _chunk_offsets(src, TARGET, ["route"], ["_chunk"]), ["route", "_chunk"]) \
+        .withColumn("_halo", F.lit(False))
     halo = (core.where(F.pmod(F.col("_pos") - 1, F.lit(chunk_rows)) >= chunk_rows - MAX_FRAME)
             .withColumns({"_chunk": F.col("_chunk") + 1, "_halo": F.lit(True)}))
     u = core.unionByName(halo)
     w = Window.partitionBy("route", "_chunk").orderBy("_pos")
     p = F.col(TARGET)
     w7, w14 = w.rowsBetween(-7, -1), w.rowsBetween(-14, -1)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    own = F.when(~F.col("_halo"), p)
+    s = F.col("_os") + F.coalesce(F.sum(own).over(before), F.lit(0.0))
+    n = F.col("_on") + F.coalesce(F.count(own).over(before), F.lit(0))
     out = u.withColumns({
         "lag_1": F.lag(p, 1).over(w),
         "lag_7": F.lag(p, 7).over(w),
@@ -128,8 +144,9 @@ def _trailing_frames(df: DataFrame, chunk_rows: int) -> DataFrame:
         "rolling_max_7": F.max(p).over(w7),
         "rolling_min_7": F.min(p).over(w7),
         "rolling_std_7": F.stddev_samp(p).over(w7),
+        "route_hist_mean": F.when(n > 0, s / n),
     })
-    return out.where(~F.col("_halo")).drop("_halo")
+    return out.where(~F.col("_halo")).drop("_halo", "_os", "_on")
 
 
 def encode_rank(df: DataFrame, col: str, name: str, src: DataFrame | None = None) -> DataFrame:
@@ -164,8 +181,7 @@ def trip_features(trips: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Dat
     df = positions_within(df, ["route"], "date", "trip_id", "_pos")
     base = materialize(df.withColumns({"_chunk": F.floor((F.col("_pos") - 1) / chunk_rows),
                                        "_bkt": _bucket("trip_id")}))
-    out = _trailing_frames(base, chunk_rows)
-    out = _prior_mean(out, base, TARGET, ["route"], ["_chunk"], ["_pos"], "route_hist_mean")
+    out = _trailing_frames(base, base, chunk_rows)
     out = _prior_mean(out, base, TARGET, ["route", "month_num"], ["_chunk"], ["_pos"], "route_month_mean")
     out = _prior_mean(out, base, TARGET, ["route", "mode_type"], ["_chunk"], ["_pos"], "route_modetype_mean")
     out = _prior_mean(out, base, TARGET, ["mode_type"], ["date", "_bkt"], ["trip_id"], "modetype_hist_mean")

@@ -121,7 +121,7 @@ def unify_trips(bus: DataFrame | None, rail: DataFrame | None, air: DataFrame |
     Rows without a date or passengers are dropped; remaining gaps in distance,
     fare and seats take the column's exact median over all kept rows.
     """
-    df = conform_modes(bus, rail, air).where(F.col("date").isNotNull() & F.col("passengers").isNotNull())
+    df = conform_modes(bus, rail, air).where(F.col("date").isNotNull() & F.col("passengers").isNotNull()).persist()
     fill = ["distance_km", "fare_per_passenger", "capacity"]
     med = global_quantiles(df, {c: [0.5] for c in fill})
     return df.withColumns({c: fill_with(c, med[(c, 0.5)]) for c in fill}).select(*UNIFIED_COLUMNS)

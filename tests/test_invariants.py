@@ -37,7 +37,7 @@ def _trips(spark, n=60, seed=1):
 
 
 def test_history_features_match_plain_windows(spark):
-    trips = _trips(spark, n=150)
+    trips = _trips(spark, n=300)
     got = FE.trip_features(trips, chunk_rows=FE.MAX_FRAME)
     w = Window.partitionBy("route").orderBy("date", "trip_id")
     p = F.col("passengers")
@@ -49,9 +49,15 @@ def test_history_features_match_plain_windows(spark):
         F.stddev_samp(p).over(w.rowsBetween(-7, -1)).alias("rolling_std_7"),
         F.avg(p).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("route_hist_mean"),
         F.avg(p).over(Window.partitionBy("mode_type").orderBy("date", "trip_id")
-                      .rowsBetween(Window.unboundedPreceding, -1)).alias("modetype_hist_mean"))
+                      .rowsBetween(Window.unboundedPreceding, -1)).alias("modetype_hist_mean"),
+        F.avg(p).over(Window.partitionBy("route", F.month("date")).orderBy("date", "trip_id")
+                      .rowsBetween(Window.unboundedPreceding, -1)).alias("route_month_mean"),
+        F.avg(p).over(Window.partitionBy("route", "mode_type").orderBy("date", "trip_id")
+                      .rowsBetween(Window.unboundedPreceding, -1)).alias("route_modetype_mean"),
+        F.max(p).over(w.rowsBetween(-7, -1)).alias("rolling_max_7"),
+        F.min(p).over(w.rowsBetween(-7, -1)).alias("rolling_min_7"))
     cols = ["lag_1", "lag_7", "rolling_mean_7", "rolling_mean_14", "rolling_std_7", "route_hist_mean",
-            "modetype_hist_mean"]
+            "modetype_hist_mean", "route_month_mean", "route_modetype_mean", "rolling_max_7", "rolling_min_7"]
     g = {r["trip_id"]: r for r in got.select("trip_id", *cols).collect()}
     for r in want.collect():
         for c in cols:
