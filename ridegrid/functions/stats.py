@@ -77,11 +77,15 @@ def global_quantiles(df: DataFrame, wanted: dict[str, list[float]], accuracy: in
     base = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
     st = base.agg(*[F.count(f"c{i}").alias(f"n{i}") for i in range(len(cols))],
                   *[F.min(f"c{i}").alias(f"mn{i}") for i in range(len(cols))],
-                  *[F.max(f"c{i}").alias(f"mx{i}") for i in range(len(cols))]).first()
+                  *[F.max(f"c{i}").alias(f"mx{i}") for i in range(len(cols))],
+                  *[F.approx_count_distinct(f"c{i}").alias(f"d{i}") for i in range(len(cols))]).first()
     out: dict[tuple[str, float], float | None] = {}
-    specs = []
+    specs, few = [], []
     for i, c in enumerate(cols):
         n = st[f"n{i}"]
+        if n and st[f"d{i}"] <= max_bracket_rows // 2:
+            few.append((i, c))
+            continue
         for q in wanted[c]:
             if not n:
                 out[(c, q)] = None
@@ -91,6 +95,22 @@ def global_quantiles(df: DataFrame, wanted: dict[str, list[float]], accuracy: in
             err = n // accuracy + 2
             specs.append({"col": c, "i": i, "q": q, "n": n, "frac": pos - k, "ranks": (k, min(k + 1, n - 1)),
                           "p": (max(0.0, (k - err) / n), min(1.0, (k + 1 + err + 1) / n))})
+    if few:
+        # Few distinct values: their exact counts are small enough to collect whole.
+        pairs = F.array(*[F.when(F.col(f"c{i}").isNotNull(), F.struct(F.lit(i).alias("k"), F.col(f"c{i}").alias("v")))
+                          for i, _ in few])
+        hist: dict[int, list] = {}
+        for r in (base.select(F.explode(pairs).alias("e")).where(F.col("e").isNotNull())
+                  .groupBy("e.k", "e.v").count().collect()):
+            hist.setdefault(r["k"], []).append((r["v"], r["count"]))
+        for i, c in few:
+            vals = sorted(hist.get(i, []))
+            n = st[f"n{i}"]
+            for q in wanted[c]:
+                pos = q * (n - 1)
+                k = int(math.floor(pos))
+                a, b = _value_at(vals, k), _value_at(vals, min(k + 1, n - 1))
+                out[(c, q)] = a + (pos - k) * (b - a)
     if not specs:
         return out
     approx = base.agg(*[F.percentile_approx(f"c{s['i']}", list(s["p"]), accuracy).alias(f"a{j}")

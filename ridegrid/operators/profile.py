@@ -1,8 +1,8 @@
 """Profiling and exploratory aggregates: the tables behind the usual charts.
 
 Each job is one or two aggregate passes; wide results (a statistic per column
-or per column pair) are computed in one wide row and turned into long form
-with ``stack``, so the data is scanned once however many columns there are.
+or per column pair) are computed in one wide row and turned into long form,
+so the data is scanned once however many columns there are.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def profile_table(df: DataFrame) -> DataFrame:
     quart = global_quantiles(df, {c: [0.25, 0.5, 0.75] for c in numeric}) if numeric else {}
     rows = []
     for i, f in enumerate(df.schema.fields):
-        base = (f.name, f.dataType.simpleString(), wide["__rows"], wide[f"n{i}"])
+        base = (f.name, f.dataType.simpleString().upper(), wide["__rows"], wide[f"n{i}"])
         if f.name in numeric:
             rows.append(base + (wide[f"c{i}"], wide[f"m{i}"], wide[f"s{i}"], _f(wide[f"lo{i}"]),
                                 *[_f(quart[(f.name, q)]) for q in (0.25, 0.5, 0.75)], _f(wide[f"hi{i}"])))
