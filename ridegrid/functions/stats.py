@@ -157,14 +157,28 @@ def _value_at(pairs: list[tuple[float, int]], rank: int) -> float:
     return pairs[-1][0]
 
 
+def value_at_rank(df: DataFrame, col: str, rank: int, accuracy: int = SKETCH_ACCURACY,
+                  max_rows: int = MAX_BRACKET_ROWS) -> float | None:
+    """The value of the 0-based ``rank``-th smallest non-null ``col`` (bounded memory)."""
+    vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    n = vals.count()
+    if not n:
+        return None
+    rank = max(0, min(rank, n - 1))
+    return _exact_rank_quantile(vals, n, 0.0, accuracy, max_rows, ranks=(rank, rank))
+
+
 def _exact_rank_quantile(vals: DataFrame, n: int, q: float, accuracy: int, max_rows: int,
-                         max_rounds: int = 8) -> float:
+                         max_rounds: int = 8, ranks: tuple[int, int] | None = None) -> float:
     """Order statistics k and k + 1 (k = floor(q (n - 1))) interpolated, found by
     narrowing a value bracket until its distinct values fit in ``max_rows``."""
     pos = q * (n - 1)
     k = int(math.floor(pos))
     frac = pos - k
-    ranks = (k, min(k + 1, n - 1))
+    if ranks is None:
+        ranks = (k, min(k + 1, n - 1))
+    else:
+        frac = 0.0
     below, inside, size = 0, vals, n
     for _ in range(max_rounds):
         counts = inside.groupBy("v").count()

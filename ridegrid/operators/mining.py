@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegrid.functions.stats import global_quantiles
+from ridegrid.functions.stats import global_quantiles, value_at_rank
 
 PROFILE_FEATURES = ["avg_passengers", "max_passengers", "min_passengers", "std_passengers", "trip_count",
                     "avg_occupancy", "avg_distance_km", "avg_fare"]
@@ -123,15 +123,28 @@ def anomaly_watchlist(flagged: DataFrame, share: float = CONTAMINATION, min_rows
     """Each mode's flagged trips; a mode with none gives its max(min_rows,
     floor(share n)) lowest-score trips (ties by trip_id).
 
-    The per-mode fallback ranks only the modes without a flag; the number of
-    rows each keeps is a fixed share of that mode.
+    For such a mode the score at the needed rank is found with bounded-memory
+    rank selection; every trip strictly below it is kept by a filter and only
+    the trips tied at that score are ordered by trip_id to fill the rest.
     """
     per = flagged.groupBy("transport_mode").agg(F.count(F.lit(1)).alias("_n"),
-                                                F.count_if("is_anomaly").alias("_flags"))
-    j = flagged.join(F.broadcast(per), "transport_mode")
-    flagged_rows = j.where(F.col("_flags") > 0).where("is_anomaly")
-    quiet = j.where(F.col("_flags") == 0)
-    w = Window.partitionBy("transport_mode").orderBy(F.col("anomaly_score").asc(), F.col("trip_id").asc())
-    keep = F.greatest(F.lit(min_rows), F.floor(F.col("_n") * share))
-    lowest = quiet.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep).drop("_r")
-    return flagged_rows.unionByName(lowest).drop("_n", "_flags")
+                                                F.count_if("is_anomaly").alias("_flags")).collect()
+    out = flagged.where("is_anomaly").join(
+        F.broadcast(flagged.sparkSession.createDataFrame(
+            [(r["transport_mode"],) for r in per if r["_flags"] > 0], "transport_mode string")),
+        "transport_mode") if any(r["_flags"] > 0 for r in per) else None
+    for r in per:
+        if r["_flags"] > 0:
+            continue
+        mode = flagged.where(F.col("transport_mode").eqNullSafe(F.lit(r["transport_mode"])))
+        keep = max(min_rows, int(r["_n"] * share))
+        if keep >= r["_n"]:
+            part = mode
+        else:
+            t = value_at_rank(mode, "anomaly_score", keep - 1)
+            below = mode.where(F.col("anomaly_score") < F.lit(t))
+            ties = mode.where(F.col("anomaly_score") == F.lit(t))
+            rest = keep - below.count()
+            part = below.unionByName(ties.orderBy("trip_id").limit(rest)) if rest > 0 else below
+        out = part if out is None else out.unionByName(part)
+    return out if out is not None else flagged.limit(0)

@@ -241,3 +241,17 @@ def test_kmeans_recovers_planted_clusters(spark):
     by_route = {r["route"]: r["cluster"] for r in out}
     assert len({by_route[f"r{c}-{i}"] for c in range(3) for i in range(30)}) == 3
     assert all(by_route[f"r0-{i}"] == 0 for i in range(30)) and all(by_route[f"r2-{i}"] == 2 for i in range(30))
+
+
+def test_watchlist_matches_window_ranking(spark):
+    rng = np.random.default_rng(1)
+    rows = [(f"t{i:05d}", ["Bus", "Rail", "Air"][i % 3], float(-abs(round(rng.normal(), 1))),
+             bool(i % 3 == 0 and rng.random() < 0.05)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "trip_id string, transport_mode string, anomaly_score double, is_anomaly boolean")
+    got = {r["trip_id"] for r in MI.anomaly_watchlist(df).collect()}
+    per = df.groupBy("transport_mode").agg(F.count("*").alias("n"), F.count_if("is_anomaly").alias("f"))
+    w = Window.partitionBy("transport_mode").orderBy("anomaly_score", "trip_id")
+    want = (df.join(per, "transport_mode").withColumn("r", F.row_number().over(w))
+            .where((F.col("f") > 0) & F.col("is_anomaly")
+                   | (F.col("f") == 0) & (F.col("r") <= F.greatest(F.lit(20), F.floor(F.col("n") * 0.05)))))
+    assert got == {r["trip_id"] for r in want.collect()}
