@@ -82,7 +82,10 @@ def refresh_warehouse(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_integrity(spark: SparkSession, base: str) -> DataFrame:
-    return warehouse.check_integrity(_t(spark, base).warehouse)
+    """Rebuild the star schema, then count key violations in the written tables."""
+    root = work_dir(spark, "warehouse", key=base)
+    warehouse.write_warehouse(_t(spark, base).warehouse, root)
+    return warehouse.check_integrity(warehouse.read_warehouse(spark, root))
 
 
 def build_route_dimension(spark: SparkSession, base: str) -> DataFrame:
