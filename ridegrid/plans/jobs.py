@@ -10,6 +10,8 @@ wrote there.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,20 +37,26 @@ def _t(spark: SparkSession, base: str) -> Tables:
 
 # ------------------------------------------------------------------- ingest
 
+def _write_report(spark: SparkSession, report: dict, path: str) -> None:
+    """Write a cleaning report (counts of what changed) as a one-row JSON table."""
+    spark.createDataFrame([(json.dumps(report, sort_keys=True, default=str),)], "report string") \
+        .coalesce(1).write.mode("overwrite").text(path)
+
+
 def ingest_bus_trips(spark: SparkSession, base: str) -> DataFrame:
-    """Clean the raw bus logs and replace the cleaned bus stage table."""
+    """Clean the raw bus logs, replace the cleaned bus stage table and write the
+    report of repeats removed, rows dropped and values filled, floored and capped."""
     raw = _t(spark, base).raw("bus_trips")
     res = clean.clean_bus(raw, with_report=True)
     out = write_and_reload(spark, res.table.select(*BUS_COLUMNS), work_dir(spark, "stage", "bus_trips", key=base))
-    res.table.unpersist()
-    ingest_bus_trips.last_report = res.report
+    _write_report(spark, res.report, work_dir(spark, "stage", "bus_trips_report", key=base))
     return out
 
 
 def ingest_rail_services(spark: SparkSession, base: str) -> DataFrame:
     """Clean the rail timetable and replace the cleaned rail stage table."""
     res = clean.clean_rail(_t(spark, base).raw("rail_services"), with_report=True)
-    ingest_rail_services.last_report = res.report
+    _write_report(spark, res.report, work_dir(spark, "stage", "rail_services_report", key=base))
     return write_and_reload(spark, res.table.select(*RAIL_COLUMNS),
                             work_dir(spark, "stage", "rail_services", key=base))
 
@@ -57,7 +65,7 @@ def ingest_flight_journeys(spark: SparkSession, base: str) -> DataFrame:
     """Clean the flight journeys and replace the cleaned flight stage table."""
     t = _t(spark, base)
     res = clean.clean_flights(t.raw("flight_journeys"), t.raw("carriers"), with_report=True)
-    ingest_flight_journeys.last_report = res.report
+    _write_report(spark, res.report, work_dir(spark, "stage", "flight_journeys_report", key=base))
     return write_and_reload(spark, res.table.select(*FLIGHT_COLUMNS),
                             work_dir(spark, "stage", "flight_journeys", key=base))
 
