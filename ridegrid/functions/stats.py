@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -203,3 +203,82 @@ def _exact_rank_quantile(vals: DataFrame, n: int, q: float, accuracy: int, max_r
         size = st["upto"] - st["under"]
         inside = inside.where((F.col("v") >= lo) & (F.col("v") <= hi))
     raise RuntimeError("quantile bracket did not narrow")
+
+
+QUANTILE_GRID = 200
+
+
+def group_quantile(df: DataFrame, keys: list[str], cols: list[str], q: float = 0.5,
+                   accuracy: int = SKETCH_ACCURACY, rounds: int = 3) -> DataFrame:
+    """Exact per-group quantile (linear interpolation) of several columns, in long
+    form ``(keys..., feature, value)``, without holding a whole group in a task.
+
+    Each (group, column) pair keeps a value bracket around the two order
+    statistics it needs. Per round, a quantile sketch of the pair's rows in the
+    bracket, read at a fixed grid of percentages, proposes a narrower bracket
+    around the wanted ranks (allowing for the sketch's rank error); exact counts
+    of the rows below and inside it confirm it or keep the old one. After the
+    rounds, only the distinct values left in each bracket are ordered by a
+    window, so a group holding a large share of all rows costs no more than its
+    share of the scans.
+    """
+    kk = [*keys, "feature"]
+    long = (df.select(*keys, F.explode(F.array(*[F.struct(F.lit(c).alias("feature"),
+                                                           F.col(c).cast("double").alias("v")) for c in cols]))
+                      .alias("_e"))
+            .select(*keys, "_e.feature", "_e.v").where(F.col("v").isNotNull()))
+    n = long.groupBy(*kk).agg(F.count(F.lit(1)).alias("_n"))
+    pos = F.lit(q) * (F.col("_n") - 1)
+    state = n.select(*kk, "_n", F.floor(pos).cast("long").alias("_k"), (pos - F.floor(pos)).alias("_frac"),
+                     F.lit(0).cast("long").alias("_below"), F.lit(None).cast("double").alias("_lo"),
+                     F.lit(None).cast("double").alias("_hi"))
+    grid = [i / QUANTILE_GRID for i in range(QUANTILE_GRID + 1)]
+    rows = long
+    for _ in range(rounds):
+        state = state.persist()
+        within = join_keys_null_safe(rows, state.select(*kk, "_lo", "_hi"), kk).where(
+            (F.col("_lo").isNull() | (F.col("v") >= F.col("_lo")))
+            & (F.col("_hi").isNull() | (F.col("v") <= F.col("_hi")))).select(*kk, "v").persist()
+        sk = within.groupBy(*kk).agg(F.count(F.lit(1)).alias("_m"),
+                                     F.percentile_approx("v", grid, accuracy).alias("_g"))
+        st = join_keys_null_safe(state, sk, kk)
+        m = F.col("_m").cast("double")
+        err = m / accuracy + 1
+        t0 = F.col("_k") - F.col("_below")
+        t1 = F.least(F.col("_k") + 1, F.col("_n") - 1) - F.col("_below")
+        i_lo = F.greatest(F.lit(0), F.floor((t0 - err) / m * QUANTILE_GRID).cast("int"))
+        i_hi = F.least(F.lit(QUANTILE_GRID), F.ceil((t1 + err + 1) / m * QUANTILE_GRID).cast("int"))
+        st = st.withColumns({"_nlo": F.element_at("_g", i_lo + 1), "_nhi": F.element_at("_g", i_hi + 1)})
+        cnt = join_keys_null_safe(within, st.select(*kk, "_nlo", "_nhi"), kk).groupBy(*kk).agg(
+            F.count_if(F.col("v") < F.col("_nlo")).alias("_under"),
+            F.count_if(F.col("v") <= F.col("_nhi")).alias("_upto"))
+        st = join_keys_null_safe(st, cnt, kk)
+        ok = ((F.col("_below") + F.col("_under") <= F.col("_k"))
+              & (F.least(F.col("_k") + 1, F.col("_n") - 1) < F.col("_below") + F.col("_upto")))
+        state = st.select(
+            *kk, "_n", "_k", "_frac",
+            F.when(ok, F.col("_below") + F.col("_under")).otherwise(F.col("_below")).alias("_below"),
+            F.when(ok, F.col("_nlo")).otherwise(F.col("_lo")).alias("_lo"),
+            F.when(ok, F.col("_nhi")).otherwise(F.col("_hi")).alias("_hi"))
+        rows = within
+    j = join_keys_null_safe(rows, state, kk).where(
+        (F.col("_lo").isNull() | (F.col("v") >= F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("v") <= F.col("_hi"))))
+    vc = j.groupBy(*kk, "v", "_n", "_k", "_frac", "_below").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*kk).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    vc = vc.withColumn("_cum", F.sum("_c").over(w) + F.col("_below"))
+    r0, r1 = F.col("_k"), F.least(F.col("_k") + 1, F.col("_n") - 1)
+    hit0 = (F.col("_cum") - F.col("_c") <= r0) & (r0 < F.col("_cum"))
+    hit1 = (F.col("_cum") - F.col("_c") <= r1) & (r1 < F.col("_cum"))
+    res = vc.groupBy(*kk).agg(F.max(F.when(hit0, F.col("v"))).alias("_a"),
+                              F.max(F.when(hit1, F.col("v"))).alias("_b"), F.first("_frac").alias("_frac"))
+    return res.select(*kk, (F.col("_a") + F.col("_frac") * (F.col("_b") - F.col("_a"))).alias("value"))
+
+
+def join_keys_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` with null equal to null."""
+    r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_rk_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "inner").drop(*[f"_rk_{k}" for k in keys])

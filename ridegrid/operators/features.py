@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions import calendar as cal
-from ridegrid.functions.stats import global_quantiles
+from ridegrid.functions.stats import global_quantiles, group_quantile
 from ridegrid.session import materialize
 
 FEATURES = [
@@ -244,8 +244,10 @@ def fit_fill_values(train: DataFrame, features: list[str] = FEATURES) -> dict:
 
 
 def route_medians(train: DataFrame, features: list[str] = HISTORY_FEATURES) -> DataFrame:
-    """Per-route train medians of the history features."""
-    return train.groupBy("route").agg(*[F.median(f).alias(f"_rm_{f}") for f in features])
+    """Per-route train medians of the history features (exact, bounded per route)."""
+    long = group_quantile(train, ["route"], features, 0.5)
+    return (long.groupBy("route").pivot("feature", features).agg(F.first("value"))
+            .select("route", *[F.col(f).alias(f"_rm_{f}") for f in features]))
 
 
 def impute(df: DataFrame, fills: dict, per_route: DataFrame | None, features: list[str] = FEATURES) -> DataFrame:

@@ -255,3 +255,16 @@ def test_watchlist_matches_window_ranking(spark):
             .where((F.col("f") > 0) & F.col("is_anomaly")
                    | (F.col("f") == 0) & (F.col("r") <= F.greatest(F.lit(20), F.floor(F.col("n") * 0.05)))))
     assert got == {r["trip_id"] for r in want.collect()}
+
+
+def test_route_medians_match_spark_median(spark):
+    rng = np.random.default_rng(4)
+    rows = [(["A-B", "A-B", "A-B", "C-D", None][i % 5], float(round(rng.normal(), 1)) if i % 7 else None,
+             float(rng.integers(0, 9))) for i in range(4000)]
+    df = spark.createDataFrame(rows, "route string, lag_1 double, lag_7 double")
+    got = {r["route"]: (r["_rm_lag_1"], r["_rm_lag_7"]) for r in FE.route_medians(df, ["lag_1", "lag_7"]).collect()}
+    want = {r["route"]: (r["a"], r["b"]) for r in
+            df.groupBy("route").agg(F.median("lag_1").alias("a"), F.median("lag_7").alias("b")).collect()}
+    assert set(got) == set(want)
+    for k, (a, b) in want.items():
+        assert abs(got[k][0] - a) < 1e-9 and abs(got[k][1] - b) < 1e-9
