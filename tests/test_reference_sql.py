@@ -41,13 +41,23 @@ CASES = [
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def _rows(records):
-    return sorted((tuple(_norm(v) for v in r) for r in records), key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted((tuple(_norm(v) for v in r) for r in records), key=_sort_key)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def _duck(folder):
@@ -67,4 +77,7 @@ def test_job_matches_reference_sql(spark, data_dir, job, sql, folder_name):
     want = con.execute(f"SELECT * FROM ({sql}) q").to_arrow_table().to_pylist()
     cols = got.columns
     want_rows = [tuple(r[c] for c in cols) for r in want]
-    assert _rows(got.collect()) == _rows(want_rows)
+    g, w = _rows(got.collect()), _rows(want_rows)
+    assert len(g) == len(w)
+    for x, y in zip(g, w):
+        assert len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y)), (x, y)
