@@ -101,3 +101,18 @@ def feed_exists(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(feed_path(base, name, fmt))
     return p.getFileSystem(conf).exists(p)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_first_existing(spark: SparkSession, candidates: list[str], name: str) -> DataFrame:
+    """Read feed ``name`` from the first candidate path that exists; the format
+    follows the path's extension (``.csv``, else Parquet). No candidate is an error."""
+    for path in candidates:
+        if path_exists(spark, path):
+            return read_feed(spark, path, name, "csv" if path.lower().endswith(".csv") else "parquet")
+    raise FileNotFoundError(f"none of the candidate paths for {name} exists: {candidates}")

@@ -68,3 +68,16 @@ def test_calendar(spark):
     assert rows[1]["is_holiday"] == 1 and rows[2]["is_holiday"] is None
     assert _col(spark, ["2024-02-29", "2023-02-30", "31-12-2024", "TBD", "", None, "2024-13-01"],
                 cal.parse_iso_date) == [dt.date(2024, 2, 29), None, None, None, None, None, None]
+
+
+def test_first_existing_feed(spark, small, tmp_path):
+    from ridegrid.sources.feeds import read_first_existing
+    missing = str(tmp_path / "nowhere.parquet")
+    df = read_first_existing(spark, [missing, f"{small}/carriers.parquet"], "carriers")
+    assert df.count() == 10
+    csv_path = str(tmp_path / "carriers.csv")
+    df.write.option("header", True).csv(csv_path)
+    assert read_first_existing(spark, [csv_path], "carriers").count() == 10
+    import pytest
+    with pytest.raises(FileNotFoundError):
+        read_first_existing(spark, [missing], "carriers")
