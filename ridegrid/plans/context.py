@@ -17,7 +17,7 @@ from ridegrid.operators import clean, unify
 from ridegrid.session import materialize
 from ridegrid.sources.feeds import feed_exists, read_named
 
-_CACHE: dict[tuple[int, str], "Tables"] = {}
+_CACHE: dict[tuple[str, str], "Tables"] = {}
 
 
 class Tables:
@@ -29,7 +29,7 @@ class Tables:
     @classmethod
     def of(cls, spark: SparkSession, base: str) -> "Tables":
         """The shared ``Tables`` of a folder within this session."""
-        key = (id(spark), base.rstrip("/"))
+        key = (spark.sparkContext.applicationId, base.rstrip("/"))
         if key not in _CACHE:
             _CACHE[key] = cls(spark, base)
         return _CACHE[key]

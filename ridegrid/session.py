@@ -16,6 +16,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Version of the layout of persisted tables, models and stream state; a new
+# version starts from empty folders instead of resuming incompatible state.
+LAYOUT_VERSION = "2"
 
 
 def build_session(master: str = "local[*]", app_name: str = "ridegrid",
@@ -65,7 +68,7 @@ def work_dir(spark: SparkSession, *parts: str, key: str | None = None) -> str:
     ``key`` (typically the input folder) keeps the outputs of different inputs
     apart, so a rerun on the same input replaces its own previous tables.
     """
-    base = shared_dir(spark) + "/ridegrid"
+    base = shared_dir(spark) + f"/ridegrid-{LAYOUT_VERSION}"
     if key is not None:
         base += "/" + hashlib.sha1(key.encode()).hexdigest()[:12]
     path = "/".join([base, *parts])

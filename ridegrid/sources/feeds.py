@@ -97,10 +97,7 @@ def read_named(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
 def feed_exists(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> bool:
     """Whether a feed is present, checked through Hadoop's file system so that
     shared storage works as well as a local disk."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(feed_path(base, name, fmt))
-    return p.getFileSystem(conf).exists(p)
+    return path_exists(spark, feed_path(base, name, fmt))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
