@@ -48,19 +48,20 @@ kept_bus AS (SELECT * FROM parsed_bus WHERE date IS NOT NULL),
 bus_medians AS (SELECT {', '.join(f"median({m}) AS {m}" for m in _MEASURES)} FROM kept_bus),
 filled_bus AS (
   SELECT k.bus_id, k.route, k.bus_type, k.depot, k.date,
-         {', '.join(f"coalesce(k.{m}, md.{m}) AS {m}" for m in _MEASURES if m != 'passengers')},
-         CASE WHEN coalesce(k.passengers, md.passengers) < 0 THEN 0.0
-              ELSE coalesce(k.passengers, md.passengers) END AS passengers,
+         {', '.join(f"coalesce(k.{m}, (SELECT {m} FROM bus_medians)) AS {m}" for m in _MEASURES if m != 'passengers')},
+         CASE WHEN coalesce(k.passengers, (SELECT passengers FROM bus_medians)) < 0 THEN 0.0
+              ELSE coalesce(k.passengers, (SELECT passengers FROM bus_medians)) END AS passengers,
          k.month, k.day_of_week, k.received_at
-  FROM kept_bus k CROSS JOIN bus_medians md),
+  FROM kept_bus k),
 bus_fence AS (SELECT quantile_cont(passengers, 0.75)
                      + 3 * (quantile_cont(passengers, 0.75) - quantile_cont(passengers, 0.25)) AS hi FROM filled_bus),
 clean_bus AS (
   SELECT bus_id, {_title('route')} AS route, {_title('bus_type')} AS bus_type, {_title('depot')} AS depot, date,
-         capacity, CASE WHEN passengers > f.hi THEN f.hi ELSE passengers END AS passengers,
+         capacity, CASE WHEN passengers > (SELECT hi FROM bus_fence) THEN (SELECT hi FROM bus_fence)
+                        ELSE passengers END AS passengers,
          occupancy_rate, distance_km, fare_per_passenger, revenue, fuel_consumed_liters,
          {_title('month')} AS month, {_title('day_of_week')} AS day_of_week, received_at
-  FROM filled_bus CROSS JOIN bus_fence f)
+  FROM filled_bus)
 """
 
 _WITH = "WITH " + CLEAN_BUS_CTE.strip() + "\n"
@@ -248,19 +249,21 @@ parsed_f AS (
   FROM raw_f),
 f_stats AS (SELECT median(duration_minutes) AS dur, quantile_cont(price, 0.25) AS q1,
                    quantile_cont(price, 0.75) AS q3, median(passengers) AS pax FROM parsed_f),
+f_fence AS (SELECT q1 - 3 * (q3 - q1) AS lo, q3 + 3 * (q3 - q1) AS hi FROM f_stats),
 tiers AS (SELECT {_title('airline')} AS carrier, min(tier) AS tier FROM carriers GROUP BY 1),
 clean_flights AS (
   SELECT p.airline, p.date_of_journey, p.source, p.destination, p.route, p.dep_minutes, p.arrival_minutes,
-         coalesce(p.duration_minutes, s.dur) AS duration_minutes, p.num_stops, p.additional_info,
-         CASE WHEN p.price < s.q1 - 3 * (s.q3 - s.q1) THEN s.q1 - 3 * (s.q3 - s.q1)
-              WHEN p.price > s.q3 + 3 * (s.q3 - s.q1) THEN s.q3 + 3 * (s.q3 - s.q1) ELSE p.price END AS price,
-         trunc(greatest(coalesce(p.passengers, s.pax), 0))::INT AS passengers,
+         coalesce(p.duration_minutes, (SELECT dur FROM f_stats)) AS duration_minutes, p.num_stops,
+         p.additional_info,
+         CASE WHEN p.price < (SELECT lo FROM f_fence) THEN (SELECT lo FROM f_fence)
+              WHEN p.price > (SELECT hi FROM f_fence) THEN (SELECT hi FROM f_fence) ELSE p.price END AS price,
+         trunc(greatest(coalesce(p.passengers, (SELECT pax FROM f_stats)), 0))::INT AS passengers,
          coalesce(t.tier, 2)::INT AS airline_tier, p.source || '-' || p.destination AS route_pair,
          year(p.date_of_journey) AS year, month(p.date_of_journey) AS month, day(p.date_of_journey) AS day,
          (isodow(p.date_of_journey) - 1)::INT AS day_of_week, quarter(p.date_of_journey) AS quarter,
          CASE WHEN p.date_of_journey IS NULL THEN NULL WHEN isodow(p.date_of_journey) >= 6 THEN 1 ELSE 0 END
            AS is_weekend
-  FROM parsed_f p CROSS JOIN f_stats s LEFT JOIN tiers t ON t.carrier = p.airline)
+  FROM parsed_f p LEFT JOIN tiers t ON t.carrier = p.airline)
 """
 
 _WITH_F = "WITH " + CLEAN_FLIGHTS_CTE.strip() + "\n"
@@ -289,15 +292,15 @@ p AS (SELECT *, {_num('passengers')} AS pax, {_num('distance')} AS km FROM d),
 s AS (SELECT median(pax) AS pax_med, median(km) AS km_med FROM p),
 c AS (
   SELECT train_no, {_title('train_name')} AS train_name_t, {_title('source_station')} AS source_station,
-         {_title('destination_station')} AS destination_station, coalesce(km, s.km_med) AS distance,
+         {_title('destination_station')} AS destination_station, coalesce(km, (SELECT km_med FROM s)) AS distance,
          coalesce(classes, 'GN') AS classes_t,
-         trunc(greatest(coalesce(pax, s.pax_med), 0))::INT AS passengers,
+         trunc(greatest(coalesce(pax, (SELECT pax_med FROM s)), 0))::INT AS passengers,
          {_loose_clock('departure_time')} AS dep, {_loose_clock('arrival_time')} AS arr,
          CASE WHEN intermediate_stops IS NULL OR {_strip('intermediate_stops')} = '' THEN 0
               ELSE length(intermediate_stops) - length(replace(intermediate_stops, '|', '')) END::INT
            AS num_intermediate_stops,
          {_CLASSES} AS toks, {_DAYS} AS days
-  FROM p CROSS JOIN s)
+  FROM p)
 SELECT train_no, train_name_t AS train_name, source_station, destination_station, distance, classes_t AS classes,
        passengers, CASE WHEN arr - dep < 0 THEN arr - dep + 1440 ELSE arr - dep END::INT AS duration_minutes,
        num_intermediate_stops,
