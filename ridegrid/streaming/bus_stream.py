@@ -66,6 +66,11 @@ def clean_rows(df: DataFrame) -> DataFrame:
     return out.withColumn("_ok", ok)
 
 
+def utc_midnight(d: F.Column) -> F.Column:
+    """00:00 UTC of a date as an instant, whatever the session time zone."""
+    return F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
 # ------------------------------------------------------------ versioned sink
 
 def _pointer(spark: SparkSession, root: str) -> dict | None:
@@ -131,7 +136,7 @@ def run_daily_demand(spark: SparkSession, source: str, totals_dir: str, checkpoi
         if ptr is not None and batch_id <= ptr["batch_id"]:
             return
         c = clean_rows(batch).where(F.col("date").isNotNull() & F.col("passengers").isNotNull())
-        limit = F.to_timestamp(F.date_add(F.col("date"), horizon_days))
+        limit = utc_midnight(F.date_add(F.col("date"), horizon_days))
         on_time = F.col("received_at") < limit
         agg = c.groupBy("date", "route").agg(
             F.sum(F.when(on_time, F.col("passengers"))).alias("total_passengers"),
@@ -155,7 +160,7 @@ def run_daily_demand(spark: SparkSession, source: str, totals_dir: str, checkpoi
                        F.coalesce("o.total_passengers", F.lit(0.0)) + F.coalesce("n.total_passengers", F.lit(0.0)))
                 .alias("total_passengers"))
         final = F.lit(False) if seen_s is None else (
-            F.lit(seen_s).cast("timestamp") >= F.to_timestamp(F.date_add(F.col("date"), horizon_days)))
+            F.lit(seen_s).cast("timestamp") >= utc_midnight(F.date_add(F.col("date"), horizon_days)))
         _commit(spark, totals_dir, new.select("date", "route", "total_passengers", "trips", "late_rows")
                 .withColumn("final", final), batch_id, {"seen": seen_s})
 
