@@ -327,3 +327,118 @@ SELECT train_no, train_name_t AS train_name, source_station, destination_station
               OR contains({_TRAIN_NAME}, 'PASS') THEN 'Local'
             ELSE 'Express' END AS train_type
 FROM c"""
+
+
+# The conformed trips of all modes (without trip ids): cleaned bus, rail with
+# a service date from the md5 of its number and distance-based proxies, and
+# flights with duration- and tier-based proxies.
+CONFORMED_TRIPS_CTE = (CLEAN_BUS_CTE.strip() + ",\n" + CLEAN_FLIGHTS_CTE.strip() + ",\n"
+                       + "clean_rail AS (SELECT * FROM (" + CLEANED_RAIL_SQL + ")),\n" + """
+conformed AS (
+  SELECT 'Bus' AS transport_mode, date, route, bus_type AS mode_type, depot AS operator, capacity, distance_km,
+         fare_per_passenger, passengers, occupancy_rate, revenue, fuel_consumed_liters AS fuel_liters,
+         NULL::INT AS num_classes, NULL::INT AS num_stops, NULL::DOUBLE AS duration_minutes
+  FROM clean_bus
+  UNION ALL
+  SELECT 'Rail', DATE '2019-01-01' + CAST(('0x' || substr(md5(train_no), 1, 8))::BIGINT % 2192 AS INT),
+         source_station || '-' || destination_station, train_type, substr(train_name, 1, 20),
+         CASE WHEN coalesce(distance, 500) > 1000 THEN 800.0 WHEN coalesce(distance, 500) > 400 THEN 500.0
+              ELSE 200.0 END,
+         coalesce(distance, 500), greatest(coalesce(distance, 500) * 0.5, 30.0), passengers::DOUBLE,
+         NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, num_classes, NULL::INT, duration_minutes::DOUBLE
+  FROM clean_rail
+  UNION ALL
+  SELECT 'Air', date_of_journey, route_pair, airline, airline,
+         CASE airline_tier WHEN 1 THEN 250.0 WHEN 2 THEN 160.0 WHEN 3 THEN 72.0 END,
+         coalesce(duration_minutes, 60) * 8.5, coalesce(price, 5000), passengers::DOUBLE,
+         NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::INT, num_stops, duration_minutes
+  FROM clean_flights),
+unified AS (SELECT * FROM conformed WHERE date IS NOT NULL AND passengers IS NOT NULL),
+mining AS (
+  SELECT transport_mode, route, mode_type, passengers, capacity,
+         CASE WHEN transport_mode = 'Bus' THEN occupancy_rate
+              WHEN capacity IS NULL OR capacity = 0 THEN NULL
+              ELSE least(100.0, 100.0 * passengers / capacity) END AS occupancy_rate,
+         distance_km, fare_per_passenger
+  FROM conformed WHERE passengers IS NOT NULL),
+route_profile AS (
+  SELECT route, transport_mode, coalesce(avg(passengers), 0) AS avg_passengers,
+         coalesce(max(passengers), 0) AS max_passengers, coalesce(min(passengers), 0) AS min_passengers,
+         coalesce(stddev_samp(passengers), 0) AS std_passengers, count(*)::BIGINT AS trip_count,
+         coalesce(avg(occupancy_rate), 0) AS avg_occupancy, coalesce(avg(distance_km), 0) AS avg_distance_km,
+         coalesce(avg(fare_per_passenger), 0) AS avg_fare
+  FROM mining GROUP BY ALL),
+banded AS (
+  SELECT *, CASE WHEN avg_distance_km < 200 THEN 0 WHEN avg_distance_km < 500 THEN 1
+                 WHEN avg_distance_km < 1000 THEN 2 ELSE 3 END AS cluster
+  FROM route_profile),
+cluster_names AS (
+  SELECT cluster, mean_demand, demand_rank,
+         CASE WHEN k = 1 THEN 'Single Cluster' WHEN demand_rank = 1 THEN 'Low Demand'
+              WHEN demand_rank = k THEN 'High Demand' WHEN demand_rank = 2 THEN 'Medium Demand'
+              ELSE 'Peak-Dependent' END AS cluster_name
+  FROM (SELECT cluster, mean_demand, row_number() OVER (ORDER BY mean_demand NULLS FIRST, cluster)::INT AS demand_rank,
+               count(*) OVER () AS k
+        FROM (SELECT cluster, avg(avg_passengers) AS mean_demand FROM banded GROUP BY cluster))),
+scored AS (
+  SELECT *, CASE WHEN (SELECT stddev_pop(passengers) FROM mining) = 0 THEN 0.0
+                 ELSE -abs(passengers - (SELECT avg(passengers) FROM mining))
+                      / (SELECT stddev_pop(passengers) FROM mining) END AS anomaly_score
+  FROM mining),
+flagged AS (
+  SELECT *, anomaly_score < (SELECT quantile_cont(anomaly_score, 0.05) FROM scored) AS is_anomaly FROM scored)
+""")
+
+_WITH_T = "WITH " + CONFORMED_TRIPS_CTE.strip() + "\n"
+
+ROUTE_DEMAND_BY_DAY_TYPE_SQL = _WITH_T + """
+SELECT transport_mode, route, count(*)::BIGINT AS trips, avg(passengers) AS mean_passengers,
+       avg(CASE WHEN isodow(date) <= 5 THEN passengers END) AS weekday_mean,
+       avg(CASE WHEN isodow(date) >= 6 THEN passengers END) AS weekend_mean
+FROM unified GROUP BY ALL"""
+
+DEMAND_BOX_STATS_SQL = _WITH_T + """
+, q AS (SELECT transport_mode, quantile_cont(passengers, 0.25) AS q1, quantile_cont(passengers, 0.5) AS median,
+               quantile_cont(passengers, 0.75) AS q3 FROM unified GROUP BY ALL)
+SELECT u.transport_mode, q.q1, q.median, q.q3,
+       min(CASE WHEN u.passengers >= q.q1 - 1.5 * (q.q3 - q.q1) THEN u.passengers END) AS lower_whisker,
+       max(CASE WHEN u.passengers <= q.q3 + 1.5 * (q.q3 - q.q1) THEN u.passengers END) AS upper_whisker,
+       count(*) FILTER (WHERE u.passengers < q.q1 - 1.5 * (q.q3 - q.q1)
+                          OR u.passengers > q.q3 + 1.5 * (q.q3 - q.q1))::BIGINT AS outliers
+FROM unified u JOIN q USING (transport_mode) GROUP BY u.transport_mode, q.q1, q.median, q.q3"""
+
+DEMAND_HISTOGRAM_SQL = _WITH_T + """
+, b AS (SELECT min(passengers) AS lo, max(passengers) AS hi FROM unified),
+w AS (SELECT CASE WHEN hi = lo THEN lo - 0.5 ELSE lo END AS start,
+             CASE WHEN hi = lo THEN 1.0 / 30 ELSE (hi - lo) / 30 END AS width, lo, hi FROM b),
+c AS (SELECT CASE WHEN w.hi = w.lo THEN 1
+                  ELSE least(CAST(floor((u.passengers - w.lo) / w.width) AS INT) + 1, 30) END AS bin,
+             count(*) AS n
+      FROM unified u, w GROUP BY 1)
+SELECT r.bin::INT AS bin, w.start + (r.bin - 1) * w.width AS lower, w.start + r.bin * w.width AS upper,
+       coalesce(c.n, 0)::BIGINT AS count
+FROM (SELECT range AS bin FROM range(1, 31)) r, w LEFT JOIN c ON c.bin = r.bin"""
+
+ROUTE_PROFILE_SQL = _WITH_T + "SELECT * FROM route_profile"
+
+DISTANCE_BAND_CLUSTER_NAMES_SQL = _WITH_T + "SELECT * FROM cluster_names"
+
+DISTANCE_BAND_CLUSTER_SUMMARY_SQL = _WITH_T + """
+SELECT b.cluster, b.transport_mode, n.cluster_name, count(*)::BIGINT AS routes, avg(b.avg_passengers) AS mean_demand,
+       avg(b.avg_fare) AS mean_fare, avg(b.avg_occupancy) AS mean_occupancy
+FROM banded b JOIN cluster_names n USING (cluster) GROUP BY ALL"""
+
+DISTANCE_BAND_MODE_PIVOT_SQL = _WITH_T + """
+SELECT n.cluster_name,
+       coalesce(avg(b.avg_passengers) FILTER (WHERE b.transport_mode = 'Bus'), 0) AS Bus,
+       coalesce(avg(b.avg_passengers) FILTER (WHERE b.transport_mode = 'Rail'), 0) AS Rail,
+       coalesce(avg(b.avg_passengers) FILTER (WHERE b.transport_mode = 'Air'), 0) AS Air
+FROM banded b JOIN cluster_names n USING (cluster) GROUP BY n.cluster_name"""
+
+ZSCORE_ANOMALY_RATES_SQL = _WITH_T + """
+SELECT transport_mode, count(*)::BIGINT AS trips, count(*) FILTER (WHERE is_anomaly)::BIGINT AS anomalies,
+       100.0 * count(*) FILTER (WHERE is_anomaly) / count(*) AS anomaly_pct
+FROM flagged GROUP BY ALL
+UNION ALL
+SELECT 'All', count(*)::BIGINT, count(*) FILTER (WHERE is_anomaly)::BIGINT,
+       100.0 * count(*) FILTER (WHERE is_anomaly) / count(*) FROM flagged"""

@@ -36,6 +36,14 @@ CASES = [
     (jobs.monthly_resample, R.BUS_MONTHLY_MEAN_SQL),
     (jobs.normalize_mode, R.MODE_ALIAS_SQL),
     (streams.stream_bus_trips, R.STREAMED_BUS_TRIPS_SQL),
+    (jobs.demand_by_route, R.ROUTE_DEMAND_BY_DAY_TYPE_SQL),
+    (jobs.demand_box_stats, R.DEMAND_BOX_STATS_SQL),
+    (jobs.demand_histogram, R.DEMAND_HISTOGRAM_SQL),
+    (jobs.route_profile, R.ROUTE_PROFILE_SQL),
+    (jobs.name_clusters, R.DISTANCE_BAND_CLUSTER_NAMES_SQL),
+    (jobs.cluster_summary, R.DISTANCE_BAND_CLUSTER_SUMMARY_SQL),
+    (jobs.cluster_mode_pivot, R.DISTANCE_BAND_MODE_PIVOT_SQL),
+    (jobs.anomaly_rates, R.ZSCORE_ANOMALY_RATES_SQL),
     (streams.stream_daily_bus_demand, R.STREAMED_DAILY_DEMAND_SQL),
 ]
 
