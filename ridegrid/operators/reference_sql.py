@@ -442,3 +442,53 @@ FROM flagged GROUP BY ALL
 UNION ALL
 SELECT 'All', count(*)::BIGINT, count(*) FILTER (WHERE is_anomaly)::BIGINT,
        100.0 * count(*) FILTER (WHERE is_anomaly) / count(*) FROM flagged"""
+
+TOP_ANOMALOUS_ROUTES_SQL = _WITH_T + """
+, g AS (SELECT transport_mode, route, count(*)::BIGINT AS anomalies FROM flagged WHERE is_anomaly GROUP BY ALL)
+SELECT 'all' AS scope, transport_mode, route, anomalies, rank FROM (
+  SELECT *, row_number() OVER (ORDER BY anomalies DESC, transport_mode ASC NULLS LAST,
+                                        route ASC NULLS LAST)::INT AS rank FROM g) WHERE rank <= 15
+UNION ALL
+SELECT 'mode', transport_mode, route, anomalies, rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY transport_mode ORDER BY anomalies DESC, transport_mode ASC NULLS LAST,
+                                        route ASC NULLS LAST)::INT AS rank FROM g) WHERE rank <= 10"""
+
+MODE_SUMMARY_SQL = _WITH_T + """
+SELECT 'Bus' AS mode_name, count(*)::BIGINT AS record_count, sum(passengers) AS total_passengers,
+       sum(revenue) AS total_revenue, NULL::DOUBLE AS avg_price FROM clean_bus
+UNION ALL
+SELECT 'Flight', count(*)::BIGINT, NULL::DOUBLE, NULL::DOUBLE, avg(price) FROM clean_flights
+UNION ALL
+SELECT 'Railway', count(*)::BIGINT, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE FROM clean_rail"""
+
+_CORR_COLS = ["capacity", "passengers", "occupancy_rate", "distance_km", "fare_per_passenger", "revenue",
+              "fuel_consumed_liters"]
+
+BUS_MEASURE_CORRELATIONS_SQL = _WITH + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+    f"CASE WHEN count({a} + {b}) >= 2 AND var_pop(CASE WHEN {b} IS NOT NULL THEN {a} END) > 0 "
+    f"AND var_pop(CASE WHEN {a} IS NOT NULL THEN {b} END) > 0 THEN corr({a}, {b}) END AS r FROM clean_bus"
+    for a in _CORR_COLS for b in _CORR_COLS)
+
+ROUTE_CATALOG_SQL = _WITH_T + """
+SELECT transport_mode, route, avg_passengers, avg_fare, avg_occupancy, trip_count, cluster_name FROM (
+  SELECT b.transport_mode, b.route, round_even(b.avg_passengers, 1) AS avg_passengers,
+         round_even(b.avg_fare, 1) AS avg_fare, round_even(b.avg_occupancy, 1) AS avg_occupancy, b.trip_count,
+         n.cluster_name, row_number() OVER (PARTITION BY b.transport_mode ORDER BY b.route) AS r
+  FROM banded b JOIN cluster_names n USING (cluster) WHERE b.route IS NOT NULL)
+WHERE r <= 100"""
+
+MONTHLY_ACTUAL_AND_RULE_DEMAND_SQL = _WITH_T + f"""
+, p AS (
+  SELECT date_trunc('month', date) AS m, transport_mode, passengers,
+         capacity * CASE transport_mode WHEN 'Bus' THEN 0.70 WHEN 'Rail' THEN 0.75 ELSE 0.82 END
+         + CASE WHEN isodow(date) >= 6 OR month(date) * 100 + day(date) IN {_HOLIDAY_KEYS} THEN 12.0 ELSE 0.0 END
+         - fare_per_passenger / 150.0 AS predicted
+  FROM unified),
+a AS (SELECT m, transport_mode, avg(passengers) AS mean_actual, avg(predicted) AS mean_predicted,
+             count(*) AS trips FROM p GROUP BY ALL),
+axis AS (SELECT d AS m FROM generate_series((SELECT min(m) FROM p), (SELECT max(m) FROM p), INTERVAL 1 MONTH) t(d)),
+grid AS (SELECT axis.m, modes.transport_mode FROM axis, (VALUES ('Bus'), ('Rail'), ('Air')) modes(transport_mode))
+SELECT strftime(grid.m, '%Y-%m') AS month, grid.transport_mode, a.mean_actual, a.mean_predicted,
+       coalesce(a.trips, 0)::BIGINT AS trips
+FROM grid LEFT JOIN a ON a.m = grid.m AND a.transport_mode = grid.transport_mode"""

@@ -44,6 +44,11 @@ CASES = [
     (jobs.cluster_summary, R.DISTANCE_BAND_CLUSTER_SUMMARY_SQL),
     (jobs.cluster_mode_pivot, R.DISTANCE_BAND_MODE_PIVOT_SQL),
     (jobs.anomaly_rates, R.ZSCORE_ANOMALY_RATES_SQL),
+    (jobs.top_anomalous_routes, R.TOP_ANOMALOUS_ROUTES_SQL),
+    (jobs.multimodal_summary, R.MODE_SUMMARY_SQL),
+    (jobs.correlation_matrix, R.BUS_MEASURE_CORRELATIONS_SQL),
+    (jobs.route_catalog, R.ROUTE_CATALOG_SQL),
+    (jobs.monthly_trends, R.MONTHLY_ACTUAL_AND_RULE_DEMAND_SQL),
     (streams.stream_daily_bus_demand, R.STREAMED_DAILY_DEMAND_SQL),
 ]
 
