@@ -492,3 +492,80 @@ grid AS (SELECT axis.m, modes.transport_mode FROM axis, (VALUES ('Bus'), ('Rail'
 SELECT strftime(grid.m, '%Y-%m') AS month, grid.transport_mode, a.mean_actual, a.mean_predicted,
        coalesce(a.trips, 0)::BIGINT AS trips
 FROM grid LEFT JOIN a ON a.m = grid.m AND a.transport_mode = grid.transport_mode"""
+
+_ROUTE_NAMES = """
+route_names AS (
+  SELECT DISTINCT route_name FROM (
+    SELECT route AS route_name FROM clean_bus UNION ALL SELECT route_pair FROM clean_flights
+    UNION ALL SELECT source_station || '-' || destination_station FROM clean_rail) WHERE route_name IS NOT NULL)"""
+
+ROUTE_DIMENSION_SQL = _WITH_T + "," + _ROUTE_NAMES + """
+SELECT row_number() OVER (ORDER BY route_name)::INT AS route_key, route_name,
+       CASE WHEN strpos(route_name, '-') > 0 THEN substr(route_name, 1, strpos(route_name, '-') - 1)
+            ELSE route_name END AS source_city,
+       CASE WHEN strpos(route_name, '-') > 0 THEN substr(route_name, strpos(route_name, '-') + 1) END
+         AS destination_city
+FROM route_names"""
+
+LOCATION_DIMENSION_SQL = _WITH_T + """
+, l AS (SELECT DISTINCT location_name, location_type FROM (
+    SELECT depot AS location_name, 'Depot' AS location_type FROM clean_bus
+    UNION ALL SELECT source, 'Airport' FROM clean_flights UNION ALL SELECT destination, 'Airport' FROM clean_flights
+    UNION ALL SELECT source_station, 'Station' FROM clean_rail
+    UNION ALL SELECT destination_station, 'Station' FROM clean_rail) WHERE location_name IS NOT NULL)
+SELECT row_number() OVER (ORDER BY location_type, location_name)::INT AS location_key, location_name, location_type,
+       location_name AS city, CASE WHEN location_type = 'Depot' THEN 'Home State' END AS state
+FROM l"""
+
+MODE_DIMENSION_SQL = _WITH_T + """
+, m AS (SELECT DISTINCT mode_name, sub_type, operator FROM (
+    SELECT 'Railway' AS mode_name, 'Express' AS sub_type, 'National Railways' AS operator
+    UNION ALL SELECT 'Bus', bus_type, depot FROM clean_bus
+    UNION ALL SELECT 'Flight', 'Economy', airline FROM clean_flights))
+SELECT row_number() OVER (ORDER BY mode_name NULLS FIRST, sub_type NULLS FIRST, operator NULLS FIRST)::INT
+         AS mode_key, mode_name, sub_type, operator
+FROM m"""
+
+REQUEST_FLEET_PLAN_SQL = f"""
+WITH r AS (
+  SELECT request_id, capacity, vehicle_capacity, date, is_holiday,
+         CASE WHEN isnan(fare_per_passenger) THEN NULL ELSE fare_per_passenger END AS fare,
+         CASE WHEN lower({_strip('transport_mode')}) IN ('bus', 'buses', 'coach') THEN 'Bus'
+              WHEN lower({_strip('transport_mode')}) IN ('train', 'rail', 'railway', 'railways') THEN 'Rail'
+              WHEN lower({_strip('transport_mode')}) IN ('flight', 'flights', 'air', 'airline', 'aviation',
+                                                         'domestic flights') THEN 'Air' END AS mode
+  FROM fleet_requests),
+d AS (
+  SELECT *, capacity * CASE mode WHEN 'Bus' THEN 0.70 WHEN 'Rail' THEN 0.75 ELSE 0.82 END
+            + CASE WHEN isodow(date) >= 6 OR month(date) * 100 + day(date) IN {_HOLIDAY_KEYS} OR is_holiday = 1
+                   THEN 12.0 ELSE 0.0 END - fare / 150.0 AS rule
+  FROM r WHERE mode IS NOT NULL),
+e AS (SELECT *, CASE WHEN rule IS NOT NULL THEN greatest(1.0, round_even(rule, 0)) END AS demand FROM d)
+SELECT request_id, mode, demand,
+       CASE WHEN demand IS NOT NULL THEN greatest(1, ceil(demand / CASE WHEN vehicle_capacity > 0
+            THEN vehicle_capacity ELSE 50 END)::INT) END AS vehicles,
+       CASE WHEN demand IS NOT NULL THEN least(100.0, round_even(100.0 * demand
+            / greatest(1.0, coalesce(capacity, 1)::DOUBLE), 1)) END AS occupancy_pct,
+       round_even(demand * fare, 2) AS revenue,
+       CASE mode WHEN 'Bus' THEN 'Buses' WHEN 'Rail' THEN 'Trains / Coaches' ELSE 'Aircrafts' END AS vehicle_label
+FROM e"""
+
+_PROFILE_COLS = [("trip_id", "STRING"), ("transport_mode", "STRING"), ("date", "DATE"), ("route", "STRING"),
+                 ("mode_type", "STRING"), ("operator", "STRING"), ("capacity", "DOUBLE"), ("distance_km", "DOUBLE"),
+                 ("fare_per_passenger", "DOUBLE"), ("passengers", "DOUBLE")]
+
+
+def _profile_row(col: str, typ: str) -> str:
+    nulls = "count(*)::BIGINT" if col == "trip_id" else f"count(*) FILTER (WHERE {col} IS NULL)::BIGINT"
+    if typ != "DOUBLE":
+        return (f"SELECT '{col}' AS column_name, '{typ}' AS data_type, count(*)::BIGINT AS row_count, "
+                f"{nulls if col != 'trip_id' else '0::BIGINT'} AS null_count, NULL::BIGINT AS count, "
+                "NULL::DOUBLE AS mean, NULL::DOUBLE AS std, NULL::DOUBLE AS min, NULL::DOUBLE AS p25, "
+                "NULL::DOUBLE AS p50, NULL::DOUBLE AS p75, NULL::DOUBLE AS max FROM unified")
+    return (f"SELECT '{col}', '{typ}', count(*)::BIGINT, {nulls}, count({col})::BIGINT, avg({col}), "
+            f"stddev_samp({col}), min({col}), quantile_cont({col}, 0.25), quantile_cont({col}, 0.5), "
+            f"quantile_cont({col}, 0.75), max({col}) FROM unified")
+
+
+# Unified trips profiled column by column (trip ids are never null).
+UNIFIED_TRIPS_PROFILE_SQL = _WITH_T + "\nUNION ALL\n".join(_profile_row(c, t) for c, t in _PROFILE_COLS)

@@ -49,6 +49,11 @@ CASES = [
     (jobs.correlation_matrix, R.BUS_MEASURE_CORRELATIONS_SQL),
     (jobs.route_catalog, R.ROUTE_CATALOG_SQL),
     (jobs.monthly_trends, R.MONTHLY_ACTUAL_AND_RULE_DEMAND_SQL),
+    (jobs.build_route_dimension, R.ROUTE_DIMENSION_SQL),
+    (jobs.build_location_dimension, R.LOCATION_DIMENSION_SQL),
+    (jobs.build_mode_dimension, R.MODE_DIMENSION_SQL),
+    (jobs.fleet_plan, R.REQUEST_FLEET_PLAN_SQL),
+    (jobs.profile_table, R.UNIFIED_TRIPS_PROFILE_SQL),
     (streams.stream_daily_bus_demand, R.STREAMED_DAILY_DEMAND_SQL),
 ]
 
