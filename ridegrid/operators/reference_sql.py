@@ -569,3 +569,82 @@ def _profile_row(col: str, typ: str) -> str:
 
 # Unified trips profiled column by column (trip ids are never null).
 UNIFIED_TRIPS_PROFILE_SQL = _WITH_T + "\nUNION ALL\n".join(_profile_row(c, t) for c, t in _PROFILE_COLS)
+
+_DIMS = _ROUTE_NAMES + """,
+dim_route AS (SELECT row_number() OVER (ORDER BY route_name)::INT AS route_key, route_name FROM route_names),
+dim_mode AS (
+  SELECT row_number() OVER (ORDER BY mode_name NULLS FIRST, sub_type NULLS FIRST, operator NULLS FIRST)::INT
+           AS mode_key, mode_name, sub_type, operator
+  FROM (SELECT DISTINCT mode_name, sub_type, operator FROM (
+    SELECT 'Railway' AS mode_name, 'Express' AS sub_type, 'National Railways' AS operator
+    UNION ALL SELECT 'Bus', bus_type, depot FROM clean_bus
+    UNION ALL SELECT 'Flight', 'Economy', airline FROM clean_flights))),
+dim_location AS (
+  SELECT row_number() OVER (ORDER BY location_type, location_name)::INT AS location_key, location_name,
+         location_type
+  FROM (SELECT DISTINCT location_name, location_type FROM (
+    SELECT depot AS location_name, 'Depot' AS location_type FROM clean_bus
+    UNION ALL SELECT source, 'Airport' FROM clean_flights UNION ALL SELECT destination, 'Airport' FROM clean_flights
+    UNION ALL SELECT source_station, 'Station' FROM clean_rail
+    UNION ALL SELECT destination_station, 'Station' FROM clean_rail) WHERE location_name IS NOT NULL)),
+dim_date AS (SELECT (year(d) * 10000 + month(d) * 100 + day(d))::INT AS date_key, d::DATE AS full_date
+             FROM generate_series(DATE '2019-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)),
+fact_rows AS (
+  SELECT (year(date) * 10000 + month(date) * 100 + day(date))::INT AS date_key, route AS _route, 'Bus' AS _mode,
+         bus_type AS _sub, depot AS _op, depot AS _loc, 'Depot' AS _loc_type,
+         passengers AS passenger_count, capacity, occupancy_rate, distance_km, revenue, fare_per_passenger,
+         fuel_consumed_liters AS fuel_liters, NULL::DOUBLE AS price, NULL::DOUBLE AS duration_minutes,
+         NULL::INT AS num_stops, NULL::DOUBLE AS train_distance_km, NULL::INT AS num_classes,
+         capacity - passengers AS seats_remaining, 'bus' AS source_dataset
+  FROM clean_bus
+  UNION ALL
+  SELECT coalesce((year(date_of_journey) * 10000 + month(date_of_journey) * 100 + day(date_of_journey))::INT, -1),
+         route_pair, 'Flight', 'Economy', airline, source, 'Airport', NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+         price, duration_minutes, num_stops, NULL, NULL, NULL, 'flights'
+  FROM clean_flights
+  UNION ALL
+  SELECT 20240101, source_station || '-' || destination_station, 'Railway', 'Express', 'National Railways',
+         source_station, 'Station', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, duration_minutes::DOUBLE, NULL,
+         distance, num_classes, NULL, 'railways'
+  FROM clean_rail),
+fact_transport AS (
+  SELECT f.date_key, coalesce(r.route_key, -1) AS route_key, coalesce(m.mode_key, -1) AS mode_key,
+         coalesce(l.location_key, -1) AS location_key, f.passenger_count, f.capacity, f.occupancy_rate,
+         f.distance_km, f.revenue, f.fare_per_passenger, f.fuel_liters, f.price, f.duration_minutes, f.num_stops,
+         f.train_distance_km, f.num_classes, f.seats_remaining, f.source_dataset
+  FROM fact_rows f
+  LEFT JOIN dim_route r ON r.route_name = f._route
+  LEFT JOIN dim_mode m ON m.mode_name IS NOT DISTINCT FROM f._mode AND m.sub_type IS NOT DISTINCT FROM f._sub
+                          AND m.operator IS NOT DISTINCT FROM f._op
+  LEFT JOIN dim_location l ON l.location_name = f._loc AND l.location_type = f._loc_type)"""
+
+TRIP_FACTS_SQL = _WITH_T + "," + _DIMS + "\nSELECT * FROM fact_transport"
+
+def _dup(table: str, cols: str) -> str:
+    return (f"(SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM {table} GROUP BY {cols} "
+            f"HAVING count(*) > 1))::BIGINT")
+
+
+_DIM_RULES = [("dim_date", "date_key", "full_date"), ("dim_route", "route_key", "route_name"),
+              ("dim_transport_mode", "mode_key", "mode_name, sub_type, operator"),
+              ("dim_location", "location_key", "location_name, location_type")]
+_DIM_TABLES = {"dim_date": "dim_date", "dim_route": "dim_route", "dim_transport_mode": "dim_mode",
+               "dim_location": "dim_location"}
+
+STAR_SCHEMA_VIOLATIONS_SQL = _WITH_T + "," + _DIMS + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, '{rule}' AS rule, {expr} AS violations"
+    for name, key, natural in _DIM_RULES
+    for rule, expr in (("duplicate_key", _dup(_DIM_TABLES[name], key)),
+                       ("duplicate_natural_key", _dup(_DIM_TABLES[name], natural)),
+                       ("null_key", f"(SELECT count(*) FILTER (WHERE {key} IS NULL) FROM {_DIM_TABLES[name]})::BIGINT"))
+) + """
+UNION ALL SELECT 'fact_transport', 'null_key', count(*) FILTER (WHERE date_key IS NULL OR route_key IS NULL
+  OR mode_key IS NULL OR location_key IS NULL)::BIGINT FROM fact_transport
+UNION ALL SELECT 'fact_transport', 'orphan_date_key', count(*) FROM fact_transport
+  WHERE date_key NOT IN (SELECT date_key FROM dim_date)
+UNION ALL SELECT 'fact_transport', 'orphan_route_key', count(*) FROM fact_transport
+  WHERE route_key NOT IN (SELECT route_key FROM dim_route)
+UNION ALL SELECT 'fact_transport', 'orphan_mode_key', count(*) FROM fact_transport
+  WHERE mode_key NOT IN (SELECT mode_key FROM dim_mode)
+UNION ALL SELECT 'fact_transport', 'orphan_location_key', count(*) FROM fact_transport
+  WHERE location_key NOT IN (SELECT location_key FROM dim_location)"""

@@ -54,6 +54,8 @@ CASES = [
     (jobs.build_mode_dimension, R.MODE_DIMENSION_SQL),
     (jobs.fleet_plan, R.REQUEST_FLEET_PLAN_SQL),
     (jobs.profile_table, R.UNIFIED_TRIPS_PROFILE_SQL),
+    (jobs.refresh_warehouse, R.TRIP_FACTS_SQL),
+    (jobs.check_integrity, R.STAR_SCHEMA_VIOLATIONS_SQL),
     (streams.stream_daily_bus_demand, R.STREAMED_DAILY_DEMAND_SQL),
 ]
 
