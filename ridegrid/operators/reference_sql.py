@@ -32,6 +32,18 @@ def _date(x: str) -> str:
     return f"CASE WHEN regexp_full_match({s}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_STRPTIME({s}, '%Y-%m-%d')::DATE END"
 
 
+def _row_key(cols: list[str]) -> str:
+    """The 128-bit hex content key of a raw row, as the trip ids use it."""
+    parts = ", ".join(f"coalesce(CAST({c} AS VARCHAR), chr(0))" for c in cols)
+    return f"substr(sha256(concat_ws(chr(1), {parts})), 1, 32)"
+
+
+_BUS_RAW = ["bus_id", "route", "bus_type", "depot", "date", "capacity", "passengers", "occupancy_rate", "distance_km",
+            "fare_per_passenger", "revenue", "fuel_consumed_liters", "month", "day_of_week", "received_at"]
+_BUS_CLEAN = ["bus_id", "route", "bus_type", "depot", "date", "capacity", "passengers", "occupancy_rate",
+              "distance_km", "fare_per_passenger", "revenue", "fuel_consumed_liters", "month", "day_of_week",
+              "received_at"]
+
 _MEASURES = ["capacity", "passengers", "occupancy_rate", "distance_km", "fare_per_passenger", "revenue",
              "fuel_consumed_liters"]
 
@@ -42,7 +54,7 @@ raw_bus AS (SELECT DISTINCT * FROM bus_trips),
 parsed_bus AS (
   SELECT bus_id, route, bus_type, depot, {_date('date')} AS date,
          {', '.join(f"{_num(m)} AS {m}" for m in _MEASURES)},
-         month, day_of_week, received_at
+         month, day_of_week, received_at, {_row_key(_BUS_RAW)} AS row_key
   FROM raw_bus),
 kept_bus AS (SELECT * FROM parsed_bus WHERE date IS NOT NULL),
 bus_medians AS (SELECT {', '.join(f"median({m}) AS {m}" for m in _MEASURES)} FROM kept_bus),
@@ -51,7 +63,7 @@ filled_bus AS (
          {', '.join(f"coalesce(k.{m}, (SELECT {m} FROM bus_medians)) AS {m}" for m in _MEASURES if m != 'passengers')},
          CASE WHEN coalesce(k.passengers, (SELECT passengers FROM bus_medians)) < 0 THEN 0.0
               ELSE coalesce(k.passengers, (SELECT passengers FROM bus_medians)) END AS passengers,
-         k.month, k.day_of_week, k.received_at
+         k.month, k.day_of_week, k.received_at, k.row_key
   FROM kept_bus k),
 bus_fence AS (SELECT quantile_cont(passengers, 0.75)
                      + 3 * (quantile_cont(passengers, 0.75) - quantile_cont(passengers, 0.25)) AS hi FROM filled_bus),
@@ -60,13 +72,13 @@ clean_bus AS (
          capacity, CASE WHEN passengers > (SELECT hi FROM bus_fence) THEN (SELECT hi FROM bus_fence)
                         ELSE passengers END AS passengers,
          occupancy_rate, distance_km, fare_per_passenger, revenue, fuel_consumed_liters,
-         {_title('month')} AS month, {_title('day_of_week')} AS day_of_week, received_at
+         {_title('month')} AS month, {_title('day_of_week')} AS day_of_week, received_at, row_key
   FROM filled_bus)
 """
 
 _WITH = "WITH " + CLEAN_BUS_CTE.strip() + "\n"
 
-CLEANED_BUS_TRIPS_SQL = _WITH + "SELECT * FROM clean_bus"
+CLEANED_BUS_TRIPS_SQL = _WITH + f"SELECT {', '.join(_BUS_CLEAN)} FROM clean_bus"
 
 DAILY_BUS_ROLLUP_SQL = _WITH + """
 SELECT date AS full_date, year(date) AS year, month(date) AS month, strftime(date, '%B') AS month_name,
@@ -245,7 +257,9 @@ parsed_f AS (
          {_title('source')} AS source, {_title('destination')} AS destination, route,
          {_strict_clock('dep_time')} AS dep_minutes, {_strict_clock('arrival_time')} AS arrival_minutes,
          {_duration('duration')} AS duration_minutes, {_stops('total_stops')} AS num_stops,
-         {_title('additional_info')} AS additional_info, {_num('price')} AS price, {_num('passengers')} AS passengers
+         {_title('additional_info')} AS additional_info, {_num('price')} AS price, {_num('passengers')} AS passengers,
+         {_row_key(["airline", "date_of_journey", "source", "destination", "route", "dep_time", "arrival_time",
+                    "duration", "total_stops", "additional_info", "price", "passengers"])} AS row_key
   FROM raw_f),
 f_stats AS (SELECT median(duration_minutes) AS dur, quantile_cont(price, 0.25) AS q1,
                    quantile_cont(price, 0.75) AS q3, median(passengers) AS pax FROM parsed_f),
@@ -262,13 +276,13 @@ clean_flights AS (
          year(p.date_of_journey) AS year, month(p.date_of_journey) AS month, day(p.date_of_journey) AS day,
          (isodow(p.date_of_journey) - 1)::INT AS day_of_week, quarter(p.date_of_journey) AS quarter,
          CASE WHEN p.date_of_journey IS NULL THEN NULL WHEN isodow(p.date_of_journey) >= 6 THEN 1 ELSE 0 END
-           AS is_weekend
+           AS is_weekend, p.row_key
   FROM parsed_f p LEFT JOIN tiers t ON t.carrier = p.airline)
 """
 
 _WITH_F = "WITH " + CLEAN_FLIGHTS_CTE.strip() + "\n"
 
-CLEANED_FLIGHTS_SQL = _WITH_F + "SELECT * FROM clean_flights"
+CLEANED_FLIGHTS_SQL = _WITH_F + "SELECT * EXCLUDE (row_key) FROM clean_flights"
 
 AIRLINE_PRICE_SLICE_SQL = _WITH_F + """
 SELECT airline, count(*)::BIGINT AS flight_count, avg(price) AS avg_price_inr, min(price) AS min_price_inr,
@@ -335,12 +349,12 @@ FROM c"""
 CONFORMED_TRIPS_CTE = (CLEAN_BUS_CTE.strip() + ",\n" + CLEAN_FLIGHTS_CTE.strip() + ",\n"
                        + "clean_rail AS (SELECT * FROM (" + CLEANED_RAIL_SQL + ")),\n" + """
 conformed AS (
-  SELECT 'Bus' AS transport_mode, date, route, bus_type AS mode_type, depot AS operator, capacity, distance_km,
+  SELECT 'bus-' || row_key AS trip_id, 'Bus' AS transport_mode, date, route, bus_type AS mode_type, depot AS operator, capacity, distance_km,
          fare_per_passenger, passengers, occupancy_rate, revenue, fuel_consumed_liters AS fuel_liters,
          NULL::INT AS num_classes, NULL::INT AS num_stops, NULL::DOUBLE AS duration_minutes
   FROM clean_bus
   UNION ALL
-  SELECT 'Rail', DATE '2019-01-01' + CAST(('0x' || substr(md5(train_no), 1, 8))::BIGINT % 2192 AS INT),
+  SELECT 'rail-' || train_no, 'Rail', DATE '2019-01-01' + CAST(('0x' || substr(md5(train_no), 1, 8))::BIGINT % 2192 AS INT),
          source_station || '-' || destination_station, train_type, substr(train_name, 1, 20),
          CASE WHEN coalesce(distance, 500) > 1000 THEN 800.0 WHEN coalesce(distance, 500) > 400 THEN 500.0
               ELSE 200.0 END,
@@ -348,18 +362,25 @@ conformed AS (
          NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, num_classes, NULL::INT, duration_minutes::DOUBLE
   FROM clean_rail
   UNION ALL
-  SELECT 'Air', date_of_journey, route_pair, airline, airline,
+  SELECT 'air-' || row_key, 'Air', date_of_journey, route_pair, airline, airline,
          CASE airline_tier WHEN 1 THEN 250.0 WHEN 2 THEN 160.0 WHEN 3 THEN 72.0 END,
          coalesce(duration_minutes, 60) * 8.5, coalesce(price, 5000), passengers::DOUBLE,
          NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::INT, num_stops, duration_minutes
   FROM clean_flights),
-unified AS (SELECT * FROM conformed WHERE date IS NOT NULL AND passengers IS NOT NULL),
+unified0 AS (SELECT * FROM conformed WHERE date IS NOT NULL AND passengers IS NOT NULL),
+unified AS (
+  SELECT trip_id, transport_mode, date, route, mode_type, operator,
+         coalesce(capacity, (SELECT median(capacity) FROM unified0)) AS capacity,
+         coalesce(distance_km, (SELECT median(distance_km) FROM unified0)) AS distance_km,
+         coalesce(fare_per_passenger, (SELECT median(fare_per_passenger) FROM unified0)) AS fare_per_passenger,
+         passengers
+  FROM unified0),
 mining AS (
-  SELECT transport_mode, route, mode_type, passengers, capacity,
+  SELECT trip_id, transport_mode, route, mode_type, passengers, capacity,
          CASE WHEN transport_mode = 'Bus' THEN occupancy_rate
               WHEN capacity IS NULL OR capacity = 0 THEN NULL
               ELSE least(100.0, 100.0 * passengers / capacity) END AS occupancy_rate,
-         distance_km, fare_per_passenger
+         distance_km, fare_per_passenger, revenue, fuel_liters, num_classes, num_stops, duration_minutes
   FROM conformed WHERE passengers IS NOT NULL),
 route_profile AS (
   SELECT route, transport_mode, coalesce(avg(passengers), 0) AS avg_passengers,
@@ -648,3 +669,76 @@ UNION ALL SELECT 'fact_transport', 'orphan_mode_key', count(*) FROM fact_transpo
   WHERE mode_key NOT IN (SELECT mode_key FROM dim_mode)
 UNION ALL SELECT 'fact_transport', 'orphan_location_key', count(*) FROM fact_transport
   WHERE location_key NOT IN (SELECT location_key FROM dim_location)"""
+
+_SPLIT = f"""
+, ordered AS (SELECT *, row_number() OVER (ORDER BY date, trip_id)::BIGINT AS position, count(*) OVER () AS n
+              FROM unified),
+split AS (
+  SELECT *, CASE WHEN position > n - greatest(1, floor(0.15 * n)) THEN 'test'
+                 WHEN position > n - 2 * greatest(1, floor(0.15 * n)) THEN 'validation' ELSE 'train' END AS split
+  FROM ordered),
+rule AS (
+  SELECT *, capacity * CASE transport_mode WHEN 'Bus' THEN 0.70 WHEN 'Rail' THEN 0.75 ELSE 0.82 END
+            + CASE WHEN isodow(date) >= 6 OR month(date) * 100 + day(date) IN {_HOLIDAY_KEYS} THEN 12.0 ELSE 0.0 END
+            - fare_per_passenger / 150.0 AS predicted,
+         CASE WHEN isodow(date) >= 6 OR month(date) * 100 + day(date) IN {_HOLIDAY_KEYS} THEN 1.0 ELSE 0.0 END
+           AS peak
+  FROM split)"""
+
+UNIFIED_TRIPS_SQL = _WITH_T + "SELECT * FROM unified"
+
+MINING_TRIPS_SQL = _WITH_T + "SELECT * FROM mining"
+
+RULE_BASED_DEMAND_SQL = _WITH_T + _SPLIT + "\nSELECT trip_id, transport_mode, predicted AS demand FROM rule"
+
+CHRONOLOGICAL_SPLIT_SQL = _WITH_T + _SPLIT + "\nSELECT trip_id, position, split FROM split"
+
+RULE_RESIDUALS_SQL = _WITH_T + _SPLIT + """
+SELECT trip_id, split, passengers AS actual, predicted, passengers - predicted AS residual FROM rule"""
+
+RULE_SURGE_SQL = _WITH_T + _SPLIT + """
+SELECT trip_id, predicted,
+       CASE WHEN predicted > 80 THEN 1.35 WHEN predicted < 25 THEN 0.85 ELSE 1.0 END::DOUBLE AS multiplier
+FROM rule"""
+
+RULE_DEMAND_BANDS_SQL = _WITH_T + _SPLIT + """
+, t AS (SELECT coalesce(quantile_cont(passengers, 0.33), 30.0) AS lo, coalesce(quantile_cont(passengers, 0.66), 50.0) AS hi
+        FROM split WHERE split = 'train')
+SELECT trip_id, predicted, t.lo AS low_threshold, t.hi AS high_threshold,
+       CASE WHEN predicted < t.lo THEN 'Low' WHEN predicted > t.hi THEN 'High'
+            WHEN predicted IS NOT NULL THEN 'Medium' END AS demand_category
+FROM rule, t"""
+
+RULE_REGRESSION_METRICS_SQL = _WITH_T + _SPLIT + """
+SELECT 'rule_based' AS model_name, split, round_even(avg(abs(passengers - predicted)), 4) AS MAE,
+       round_even(sqrt(avg((passengers - predicted) ^ 2)), 4) AS RMSE,
+       round_even(100.0 * avg(CASE WHEN passengers <> 0 THEN abs(passengers - predicted) / abs(passengers) END), 4)
+         AS MAPE,
+       CASE WHEN min(passengers) <> max(passengers) THEN round_even(1 - sum((passengers - predicted) ^ 2)
+            / sum((passengers - (SELECT avg(passengers) FROM split s2 WHERE s2.split = rule.split)) ^ 2), 6) END AS R2
+FROM rule GROUP BY split"""
+
+EXPANDING_FOLDS_SQL = _WITH_T + _SPLIT + """
+, tv AS (SELECT trip_id, position FROM split WHERE split IN ('train', 'validation')),
+b AS (SELECT count(*) AS n, count(*) // 4 AS b FROM tv),
+f AS (SELECT range::INT AS fold FROM range(1, 4))
+SELECT f.fold, tv.trip_id,
+       CASE WHEN tv.position <= b.n - (4 - f.fold) * b.b THEN 'train' ELSE 'test' END AS role
+FROM tv, b, f WHERE tv.position <= b.n - (3 - f.fold) * b.b"""
+
+ZSCORE_WATCHLIST_SQL = _WITH_T + """
+, per AS (SELECT transport_mode, count(*) AS n, count(*) FILTER (WHERE is_anomaly) AS flags FROM flagged GROUP BY 1),
+ranked AS (SELECT f.*, p.n, p.flags,
+                  row_number() OVER (PARTITION BY f.transport_mode ORDER BY anomaly_score, trip_id) AS r
+           FROM flagged f JOIN per p USING (transport_mode))
+SELECT trip_id, transport_mode, route, passengers, anomaly_score, is_anomaly FROM ranked
+WHERE (flags > 0 AND is_anomaly) OR (flags = 0 AND r <= greatest(20, floor(n * 0.05)))"""
+
+LINEAR_RULE_ATTRIBUTIONS_SQL = _WITH_T + _SPLIT + """
+, bg AS (SELECT avg(capacity) AS c, avg(peak) AS p, avg(fare_per_passenger) AS f FROM rule WHERE split = 'train'),
+t AS (SELECT r.*, 0.7 * bg.c + 12.0 * bg.p - bg.f / 150.0 AS base_value, bg.c AS mc, bg.p AS mp, bg.f AS mf
+      FROM rule r, bg WHERE r.split = 'test')
+SELECT trip_id, 'capacity' AS feature, capacity AS value, 0.7 * (capacity - mc) AS attribution, base_value FROM t
+UNION ALL SELECT trip_id, 'peak', peak, 12.0 * (peak - mp), base_value FROM t
+UNION ALL SELECT trip_id, 'fare_per_passenger', fare_per_passenger, -(fare_per_passenger - mf) / 150.0, base_value
+FROM t"""

@@ -47,7 +47,8 @@ CASES = [
     (jobs.top_anomalous_routes, R.TOP_ANOMALOUS_ROUTES_SQL),
     (jobs.multimodal_summary, R.MODE_SUMMARY_SQL),
     (jobs.correlation_matrix, R.BUS_MEASURE_CORRELATIONS_SQL),
-    (jobs.route_catalog, R.ROUTE_CATALOG_SQL),
+    # Rounded to one place: a mean exactly halfway may round either way in floating point.
+    (jobs.route_catalog, R.ROUTE_CATALOG_SQL, 0.1 + 1e-9),
     (jobs.monthly_trends, R.MONTHLY_ACTUAL_AND_RULE_DEMAND_SQL),
     (jobs.build_route_dimension, R.ROUTE_DIMENSION_SQL),
     (jobs.build_location_dimension, R.LOCATION_DIMENSION_SQL),
@@ -56,6 +57,17 @@ CASES = [
     (jobs.profile_table, R.UNIFIED_TRIPS_PROFILE_SQL),
     (jobs.refresh_warehouse, R.TRIP_FACTS_SQL),
     (jobs.check_integrity, R.STAR_SCHEMA_VIOLATIONS_SQL),
+    (jobs.unify_trips, R.UNIFIED_TRIPS_SQL),
+    (jobs.build_mining_trips, R.MINING_TRIPS_SQL),
+    (jobs.rule_based_demand, R.RULE_BASED_DEMAND_SQL),
+    (jobs.chronological_split, R.CHRONOLOGICAL_SPLIT_SQL),
+    (jobs.residuals, R.RULE_RESIDUALS_SQL),
+    (jobs.surge_multiplier, R.RULE_SURGE_SQL),
+    (jobs.demand_bands, R.RULE_DEMAND_BANDS_SQL),
+    (jobs.regression_metrics, R.RULE_REGRESSION_METRICS_SQL),
+    (jobs.time_series_folds, R.EXPANDING_FOLDS_SQL),
+    (jobs.anomaly_watchlist, R.ZSCORE_WATCHLIST_SQL),
+    (jobs.linear_attributions, R.LINEAR_RULE_ATTRIBUTIONS_SQL),
     (streams.stream_daily_bus_demand, R.STREAMED_DAILY_DEMAND_SQL),
 ]
 
@@ -74,9 +86,9 @@ def _rows(records):
     return sorted((tuple(_norm(v) for v in r) for r in records), key=_sort_key)
 
 
-def _same(a, b):
+def _same(a, b, tol=1e-9):
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=tol)
     return a == b
 
 
@@ -88,9 +100,12 @@ def _duck(folder):
     return con
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
+CASES = [c if len(c) == 3 else (*c, 1e-9) for c in CASES]
+
+
+@pytest.mark.parametrize("job,sql,tol", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
-def test_job_matches_reference_sql(spark, data_dir, job, sql, folder_name):
+def test_job_matches_reference_sql(spark, data_dir, job, sql, tol, folder_name):
     folder = os.path.join(data_dir, folder_name)
     got = job(spark, folder)
     con = _duck(folder)
@@ -100,4 +115,4 @@ def test_job_matches_reference_sql(spark, data_dir, job, sql, folder_name):
     g, w = _rows(got.collect()), _rows(want_rows)
     assert len(g) == len(w)
     for x, y in zip(g, w):
-        assert len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y)), (x, y)
+        assert len(x) == len(y) and all(_same(a, b, tol) for a, b in zip(x, y)), (x, y)
