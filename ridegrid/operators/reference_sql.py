@@ -742,3 +742,123 @@ SELECT trip_id, 'capacity' AS feature, capacity AS value, 0.7 * (capacity - mc)
 UNION ALL SELECT trip_id, 'peak', peak, 12.0 * (peak - mp), base_value FROM t
 UNION ALL SELECT trip_id, 'fare_per_passenger', fare_per_passenger, -(fare_per_passenger - mf) / 150.0, base_value
 FROM t"""
+
+_LINEAR = _SPLIT + """
+, bg AS (SELECT avg(capacity) AS c, avg(peak) AS p, avg(fare_per_passenger) AS f FROM rule WHERE split = 'train'),
+lin AS (
+  SELECT trip_id, 'capacity' AS feature, capacity AS value, 0.7 * (capacity - bg.c) AS attribution,
+         0.7 * bg.c + 12.0 * bg.p - bg.f / 150.0 AS base_value FROM rule, bg WHERE split = 'test'
+  UNION ALL SELECT trip_id, 'peak', peak, 12.0 * (peak - bg.p), 0.7 * bg.c + 12.0 * bg.p - bg.f / 150.0
+  FROM rule, bg WHERE split = 'test'
+  UNION ALL SELECT trip_id, 'fare_per_passenger', fare_per_passenger, -(fare_per_passenger - bg.f) / 150.0,
+         0.7 * bg.c + 12.0 * bg.p - bg.f / 150.0 FROM rule, bg WHERE split = 'test'),
+imp AS (SELECT feature, avg(abs(attribution)) AS mean_abs_attribution FROM lin GROUP BY 1),
+ranked_imp AS (SELECT *, row_number() OVER (ORDER BY mean_abs_attribution DESC, feature)::INT AS rank FROM imp)"""
+
+GLOBAL_LINEAR_IMPORTANCE_SQL = _WITH_T + _LINEAR + "\nSELECT * FROM ranked_imp WHERE rank <= 20"
+
+TOP_LINEAR_CONTRIBUTIONS_SQL = _WITH_T + _LINEAR + """
+SELECT trip_id, rank, feature, attribution, base_value, prediction FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY abs(attribution) DESC, feature)::INT AS rank,
+         base_value + sum(attribution) OVER (PARTITION BY trip_id) AS prediction FROM lin) WHERE rank <= 10"""
+
+LINEAR_IMPORTANCE_SHARES_SQL = _WITH_T + _LINEAR + """
+, g AS (SELECT feature, mean_abs_attribution,
+               CASE WHEN feature IN ('capacity', 'distance_km', 'fare_per_passenger', 'peak') THEN 'operational'
+                    WHEN feature IN ('year', 'month_num', 'day_num', 'dow', 'is_weekend', 'quarter', 'week_of_year',
+                                     'is_holiday') THEN 'calendar'
+                    WHEN feature LIKE 'lag\\_%' ESCAPE '\\' OR feature LIKE 'rolling\\_%' ESCAPE '\\'
+                         OR feature LIKE '%\\_mean' ESCAPE '\\' THEN 'history'
+                    WHEN feature LIKE '%\\_encoded' ESCAPE '\\' THEN 'encoding' ELSE 'other' END AS feature_group
+        FROM imp),
+s AS (SELECT *, CASE WHEN (SELECT sum(mean_abs_attribution) FROM g) = 0 THEN 0.0
+                     ELSE 100.0 * mean_abs_attribution / (SELECT sum(mean_abs_attribution) FROM g) END AS share_pct
+      FROM g)
+SELECT feature, feature_group, share_pct, sum(share_pct) OVER (PARTITION BY feature_group) AS group_share_pct,
+       count(*) OVER (PARTITION BY feature_group)::BIGINT AS group_features FROM s"""
+
+SCALED_LINEAR_ATTRIBUTIONS_SQL = _WITH_T + _SPLIT + """
+, raw_imp AS (SELECT 0.7 * coalesce(stddev_pop(capacity), 0) AS ic, 12.0 * coalesce(stddev_pop(peak), 0) AS ip,
+                     coalesce(stddev_pop(fare_per_passenger), 0) / 150.0 AS iff FROM rule WHERE split = 'train'),
+nimp AS (SELECT CASE WHEN ic + ip + iff = 0 THEN 1.0 / 3 ELSE ic / (ic + ip + iff) END AS ic,
+                CASE WHEN ic + ip + iff = 0 THEN 1.0 / 3 ELSE ip / (ic + ip + iff) END AS ip,
+                CASE WHEN ic + ip + iff = 0 THEN 1.0 / 3 ELSE iff / (ic + ip + iff) END AS iff FROM raw_imp),
+st AS (SELECT avg(capacity) AS mc, stddev_samp(capacity) AS sc, avg(peak) AS mp, stddev_samp(peak) AS sp,
+              avg(fare_per_passenger) AS mf, stddev_samp(fare_per_passenger) AS sf FROM rule WHERE split = 'test'),
+t AS (SELECT r.*, st.*, nimp.* FROM rule r, st, nimp WHERE r.split = 'test')
+SELECT trip_id, 'capacity' AS feature, capacity AS value,
+       CASE WHEN coalesce(sc, 0) = 0 THEN 0.0 ELSE (capacity - mc) / sc END * ic * 10 AS attribution FROM t
+UNION ALL SELECT trip_id, 'peak', peak, CASE WHEN coalesce(sp, 0) = 0 THEN 0.0 ELSE (peak - mp) / sp END * ip * 10
+FROM t
+UNION ALL SELECT trip_id, 'fare_per_passenger', fare_per_passenger,
+       CASE WHEN coalesce(sf, 0) = 0 THEN 0.0 ELSE (fare_per_passenger - mf) / sf END * iff * 10 FROM t"""
+
+_CANDIDATES = _SPLIT + """
+, tm AS (SELECT avg(passengers) AS m FROM split WHERE split = 'train'),
+rm AS (SELECT transport_mode, route, avg(passengers) AS m FROM split WHERE split = 'train' GROUP BY ALL),
+cand AS (
+  SELECT 'rule_based' AS model_name, split, passengers AS actual, predicted FROM rule
+  UNION ALL SELECT 'train_mean', split, passengers, (SELECT m FROM tm) FROM split
+  UNION ALL SELECT 'route_mean', s.split, s.passengers, coalesce(rm.m, (SELECT m FROM tm))
+  FROM split s LEFT JOIN rm ON rm.transport_mode = s.transport_mode AND rm.route = s.route),
+met AS (
+  SELECT model_name, split, avg(abs(actual - predicted)) AS MAE, sqrt(avg((actual - predicted) ^ 2)) AS RMSE,
+         100.0 * avg(CASE WHEN actual <> 0 THEN abs(actual - predicted) / abs(actual) END) AS MAPE,
+         CASE WHEN min(actual) <> max(actual) THEN 1 - sum((actual - predicted) ^ 2)
+              / (sum(actual * actual) - sum(actual) * sum(actual) / count(*)) END AS R2
+  FROM cand GROUP BY ALL)"""
+
+BEST_BASELINE_SQL = _WITH_T + _CANDIDATES + """
+SELECT model_name, MAE AS val_MAE, R2 AS val_R2 FROM met WHERE split = 'validation'
+ORDER BY MAE, R2 DESC NULLS LAST, model_name LIMIT 1"""
+
+BASELINE_LEADERBOARD_SQL = _WITH_T + _CANDIDATES + """
+SELECT row_number() OVER (ORDER BY R2 DESC NULLS LAST, MAE, model_name)::INT AS rank, model_name,
+       round_even(MAE, 4) AS MAE, round_even(RMSE, 4) AS RMSE, round_even(MAPE, 4) AS MAPE, round_even(R2, 6) AS R2
+FROM met WHERE split = 'test'"""
+
+NEWEST_PREDICTIONS_PAGE_SQL = _WITH_T + _SPLIT + """
+, t AS (SELECT coalesce(quantile_cont(passengers, 0.33), 30.0) AS lo, coalesce(quantile_cont(passengers, 0.66), 50.0) AS hi
+        FROM split WHERE split = 'train'),
+b AS (SELECT r.*, CASE WHEN predicted < t.lo THEN 'Low' WHEN predicted > t.hi THEN 'High'
+                       WHEN predicted IS NOT NULL THEN 'Medium' END AS demand_category FROM rule r, t)
+SELECT position AS prediction_id, date, route, transport_mode, passengers AS actual, predicted, demand_category,
+       (SELECT count(*) FROM b)::BIGINT AS total
+FROM b ORDER BY date DESC, position LIMIT 50"""
+
+OVERVIEW_KPIS_SQL = _WITH_T + _CANDIDATES + """
+, best AS (SELECT model_name, MAE, R2 FROM met WHERE split = 'validation'
+           ORDER BY MAE, R2 DESC NULLS LAST, model_name LIMIT 1)
+SELECT (SELECT count(*) FROM unified)::BIGINT AS total_trips,
+       (SELECT count(*) FILTER (WHERE transport_mode = 'Bus') FROM unified)::BIGINT AS bus_trips,
+       (SELECT count(*) FILTER (WHERE transport_mode = 'Rail') FROM unified)::BIGINT AS rail_trips,
+       (SELECT count(*) FILTER (WHERE transport_mode = 'Air') FROM unified)::BIGINT AS air_trips,
+       (SELECT count(DISTINCT route) FROM unified)::BIGINT AS routes,
+       (SELECT count(*) FILTER (WHERE is_anomaly) FROM flagged)::BIGINT AS anomalies,
+       (SELECT 100.0 * count(*) FILTER (WHERE is_anomaly) / count(*) FROM flagged) AS anomaly_pct,
+       (SELECT count(DISTINCT cluster) FROM banded)::BIGINT AS clusters,
+       best.model_name AS best_model, best.R2 AS best_r2, best.MAE AS best_mae
+FROM best"""
+
+ROUTE_HISTORY_SNAPSHOT_SQL = _WITH_T + """
+, r AS (SELECT *, row_number() OVER (PARTITION BY transport_mode, route ORDER BY date DESC, trip_id DESC) AS k
+        FROM unified),
+g AS (SELECT median(passengers) AS med, stddev_samp(passengers) AS sd FROM unified)
+SELECT transport_mode, route, max(passengers) FILTER (WHERE k = 1) AS last_demand,
+       CASE WHEN count(*) >= 7 THEN max(passengers) FILTER (WHERE k = 7) ELSE (SELECT med FROM g) END AS lag_7,
+       avg(passengers) FILTER (WHERE k <= 7) AS rolling_mean_7, avg(passengers) FILTER (WHERE k <= 14) AS rolling_mean_14,
+       max(passengers) FILTER (WHERE k <= 7) AS rolling_max_7, min(passengers) FILTER (WHERE k <= 7) AS rolling_min_7,
+       CASE WHEN count(*) >= 2 THEN stddev_samp(passengers) FILTER (WHERE k <= 7) ELSE (SELECT sd FROM g) END
+         AS rolling_std_7,
+       avg(passengers) AS route_hist_mean, count(*)::BIGINT AS trip_count
+FROM r GROUP BY transport_mode, route"""
+
+HUB_CORRIDORS_SQL = _WITH_T + _SPLIT + """
+, v AS (SELECT transport_mode, route, sum(ceil(greatest(predicted, 0.0) / 50))::BIGINT AS vehicles FROM rule GROUP BY ALL),
+c AS (SELECT p.transport_mode, p.route, p.avg_passengers AS metric_value FROM route_profile p
+      WHERE strpos(p.route, '-') > 0
+        AND lower(substr(p.route, 1, strpos(p.route, '-') - 1)) IN ('zorvapur', 'kelmara', 'tavindi')
+        AND lower(substr(p.route, strpos(p.route, '-') + 1)) IN ('zorvapur', 'kelmara', 'tavindi'))
+SELECT c.transport_mode, c.route, c.metric_value, coalesce(v.vehicles, 0)::BIGINT AS vehicles,
+       row_number() OVER (ORDER BY c.metric_value DESC, c.route, c.transport_mode)::INT AS rank
+FROM c LEFT JOIN v ON v.transport_mode = c.transport_mode AND v.route = c.route"""

@@ -68,6 +68,16 @@ CASES = [
     (jobs.time_series_folds, R.EXPANDING_FOLDS_SQL),
     (jobs.anomaly_watchlist, R.ZSCORE_WATCHLIST_SQL),
     (jobs.linear_attributions, R.LINEAR_RULE_ATTRIBUTIONS_SQL),
+    (jobs.global_importance, R.GLOBAL_LINEAR_IMPORTANCE_SQL),
+    (jobs.top_contributions, R.TOP_LINEAR_CONTRIBUTIONS_SQL),
+    (jobs.importance_shares, R.LINEAR_IMPORTANCE_SHARES_SQL),
+    (jobs.scaled_importance_attributions, R.SCALED_LINEAR_ATTRIBUTIONS_SQL),
+    (jobs.select_best_model, R.BEST_BASELINE_SQL),
+    (jobs.model_leaderboard, R.BASELINE_LEADERBOARD_SQL),
+    (jobs.search_predictions, R.NEWEST_PREDICTIONS_PAGE_SQL),
+    (jobs.overview_kpis, R.OVERVIEW_KPIS_SQL),
+    (jobs.route_history_snapshot, R.ROUTE_HISTORY_SNAPSHOT_SQL),
+    (jobs.corridor_leaderboard, R.HUB_CORRIDORS_SQL),
     (streams.stream_daily_bus_demand, R.STREAMED_DAILY_DEMAND_SQL),
 ]
 
