@@ -143,8 +143,8 @@ class Warehouse:
                 "fact_transport": self.fact_transport}
 
 
-def _lookup(facts: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]], key: str,
-            null_safe: bool = False) -> DataFrame:
+def lookup_key(facts: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]], key: str,
+               null_safe: bool = False) -> DataFrame:
     """Left-join a dimension's surrogate key by natural key; unmatched is -1."""
     d = dim.select(F.col(key).alias("_k"), *[F.col(dc).alias(f"_n{i}") for i, (_, dc) in enumerate(pairs)])
     cond = None
@@ -207,10 +207,10 @@ def build_warehouse(spark: SparkSession, bus: DataFrame | None, rail: DataFrame
     dm = dim_transport_mode(bus, air, spark)
     dl = dim_location(bus, rail, air, depot_state)
     f = fact_rows(bus, rail, air)
-    f = _lookup(f, dr, [("_route", "route_name")], "route_key")
-    f = _lookup(f, dm, [("_mode", "mode_name"), ("_sub", "sub_type"), ("_op", "operator")], "mode_key",
+    f = lookup_key(f, dr, [("_route", "route_name")], "route_key")
+    f = lookup_key(f, dm, [("_mode", "mode_name"), ("_sub", "sub_type"), ("_op", "operator")], "mode_key",
                 null_safe=True)
-    f = _lookup(f, dl, [("_loc", "location_name"), ("_loc_type", "location_type")], "location_key")
+    f = lookup_key(f, dl, [("_loc", "location_name"), ("_loc_type", "location_type")], "location_key")
     return Warehouse(dd, dr, dm, dl, f.select(*FACT_COLUMNS))
 
 
