@@ -268,3 +268,16 @@ def test_route_medians_match_spark_median(spark):
     assert set(got) == set(want)
     for k, (a, b) in want.items():
         assert abs(got[k][0] - a) < 1e-9 and abs(got[k][1] - b) < 1e-9
+
+
+def test_random_search_reports_each_family(spark):
+    from ridegrid.operators import tuning as TU
+    rng = np.random.default_rng(0)
+    rows = [(f"t{i:03d}", float(x), float(2 * x + rng.normal(scale=0.1)), "train" if i < 300 else "test", i + 1)
+            for i, x in enumerate(rng.normal(size=400))]
+    df = spark.createDataFrame(rows, "trip_id string, a double, passengers double, split string, position long")
+    grids = {"boosted_shallow": {**TU.GRIDS["boosted_shallow"], "rounds": [5]},
+             "random_forest": {**TU.FOREST_GRID, "trees": [5]}}
+    res = TU.tune(df, ["a"], families=("boosted_shallow", "random_forest"), n_draws=2, parallelism=2, grids=grids)
+    assert [r["model_name"] for r in res] == ["boosted_shallow", "random_forest"]
+    assert all(r["cv_mae"] > 0 and r["R2"] is not None and r["R2"] > 0.5 for r in res)
