@@ -273,7 +273,8 @@ def test_route_medians_match_spark_median(spark):
 def test_random_search_reports_each_family(spark):
     from ridegrid.operators import tuning as TU
     rng = np.random.default_rng(0)
-    rows = [(f"t{i:03d}", float(x), float(2 * x + rng.normal(scale=0.1)), "train" if i < 300 else "test", i + 1)
+    # Riders are never negative (predictions are floored at 0), so the target is shifted up.
+    rows = [(f"t{i:03d}", float(x), float(20 + 2 * x + rng.normal(scale=0.1)), "train" if i < 300 else "test", i + 1)
             for i, x in enumerate(rng.normal(size=400))]
     df = spark.createDataFrame(rows, "trip_id string, a double, passengers double, split string, position long")
     grids = {"boosted_shallow": {**TU.GRIDS["boosted_shallow"], "rounds": [5]},
