@@ -32,3 +32,21 @@ def test_route_clusters_laws(spark, data_dir):
     centres = np.stack([Z[labels == c].mean(axis=0) for c in range(k)])
     d = ((Z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
     assert np.all(d[np.arange(len(Z)), labels] <= d.min(axis=1) + 1e-9)
+
+
+def test_explanations_add_up_to_predictions(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from ridegrid.plans import modelling
+    from ridegrid.plans.context import Tables
+    folder = os.path.join(data_dir, "sf0.001")
+    att = modelling.explain_demand_model(spark, folder)
+    store = modelling.store_of(spark, folder)
+    model, meta = store.best()
+    test = modelling.imputed_for_scoring(Tables.of(spark, folder), store, meta).where(F.col("split") == "test")
+    raw = model.transform(test).select("trip_id", "prediction")
+    sums = att.groupBy("trip_id").agg(F.sum("attribution").alias("s"), F.first("base_value").alias("b"),
+                                      F.count(F.lit(1)).alias("n"))
+    j = sums.join(raw, "trip_id").collect()
+    assert len(j) == test.count() and all(r["n"] == len(meta["features"]) for r in j)
+    assert all(abs(r["b"] + r["s"] - r["prediction"]) <= 1e-6 * max(1.0, abs(r["prediction"])) for r in j)
