@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.llm import chat, mixing, neighbours, packing, quality, sharding
+from ridegrid.llm import chat, language, mixing, neighbours, packing, quality, sharding
 from ridegrid.llm.pages import extract_main_text
 from ridegrid.sources.feeds import feed_path
 
@@ -93,3 +93,12 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score of every document by a model that learned from four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scored = language.score_documents(docs, trains=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
