@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.llm import chat, language, mixing, neighbours, packing, quality, sharding
+from ridegrid.llm import chat, language, mixing, neardup, neighbours, packing, quality, sharding
 from ridegrid.llm.pages import extract_main_text
 from ridegrid.sources.feeds import feed_path
 
@@ -102,3 +102,9 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = language.score_documents(docs, trains=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near copies of every document, by shingles of four words."""
+    groups = neardup.near_duplicates(_table(spark, folder, "documents"), words_each=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
