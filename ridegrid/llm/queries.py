@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.llm import chat, language, mixing, neardup, neighbours, packing, quality, sharding
+from ridegrid.llm import chat, language, mixing, neardup, neighbours, packing, quality, repeats, sharding
 from ridegrid.llm.pages import extract_main_text
 from ridegrid.sources.feeds import feed_path
 
@@ -108,3 +108,10 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near copies of every document, by shingles of four words."""
     groups = neardup.near_duplicates(_table(spark, folder, "documents"), words_each=4)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur twice."""
+    cut = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
+                      F.sha2(F.col("repeats.kept"), 256).alias("kept_sha256"))
