@@ -88,11 +88,14 @@ def source_targets(sizes: DataFrame, schedules: tuple[tuple[float, ...], ...], b
 
 def _nearest_reading(plan: DataFrame, max_repeats: int) -> DataFrame:
     """Per source, the one document whose reading added or dropped best closes the gap to the target."""
-    gaps = plan.groupBy("_source").agg((F.first("target") - F.sum(F.col("size") * F.col("readings"))).alias("gap"))
-    # one row per source; the join partner of the documents stays small
+    # by source and cell, so that joining it deals a large source to many tasks
+    cells = plan.groupBy("_source", "_cell").agg(
+        F.sum(F.col("size") * F.col("readings")).alias("taken"), F.first("target").alias("target"))
+    whole = Window.partitionBy("_source")
+    gaps = cells.select("_source", "_cell", (F.col("target") - F.sum("taken").over(whole)).alias("gap"))
     usable = F.when(F.col("gap") > 0, F.col("readings") < max_repeats).otherwise(F.col("readings") > 0)
     miss = F.abs(F.abs(F.col("gap")) - F.col("size"))
-    best = plan.join(gaps, "_source").where(usable & (miss < F.abs(F.col("gap")))).groupBy("_source").agg(
+    best = plan.join(gaps, ["_source", "_cell"]).where(usable & (miss < F.abs(F.col("gap")))).groupBy("_source").agg(
         F.min(F.struct(miss.alias("miss"), F.col("_order"), F.col("_id"))).alias("best"),
         F.first("gap").alias("gap"))
     return best.select("_source", F.col("best._id").alias("_id"), F.signum("gap").cast("int").alias("change"))
