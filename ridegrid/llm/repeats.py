@@ -28,6 +28,8 @@ from ridegrid.session import ship_package
 ANCHOR_BYTES = 40
 POSITION_BITS = 28
 SLICE_BYTES = 8_000_000
+# Distinct stretches around one anchor that a single task compares.
+GROUP_ROWS = 4096
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -115,25 +117,39 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
         run, f"id {kind}, name long, stretch long, first int, starts int")
 
 
-def _single_positions(texts: DataFrame, length: int) -> DataFrame:
-    """(id, at, name, weight) for each starting position in ``runs`` of ``texts`` (id, text, runs)."""
+def _position_names(rows: pa.Table | pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, offset in the run, and name of every starting position of ``rows`` with the bytes of runs."""
+    pieces = rows["bytes"].to_pylist()
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    count = sizes - length + 1
+    row = np.repeat(np.arange(len(pieces)), count)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    place = np.repeat(np.cumsum(sizes) - sizes, count) + at
+    return row, at, RollingHash(np.frombuffer(b"".join(pieces), np.uint8))(place, place + length)
+
+
+def _open_bytes(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """(id, first, weight, name, large, bytes): what each run of ``runs`` covers in its document."""
+    kind = docs.schema["id"].dataType.simpleString()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, data, starts, _ in _slices(batch):
-                runs = batch.column(2).slice(a, b - a)
-                owner = np.repeat(np.arange(b - a), pc.list_value_length(runs).to_numpy())
-                flat = runs.flatten()
-                first, count, weight = (flat.field(i).to_numpy().astype(np.int64) for i in range(3))
-                each = np.repeat(np.arange(len(first)), count)
-                at = first[each] + np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
-                place = starts[owner[each]] + at
+            texts = batch.column(1)
+            for a in range(0, batch.num_rows, 500):
+                found = batch.column(2).slice(a, 500)
+                owner = a + np.repeat(np.arange(len(found)), pc.list_value_length(found).to_numpy())
+                flat = found.flatten()
+                whole = {i: texts[int(i)].as_py().encode() for i in np.unique(owner)}
+                first, starts = flat.field(0).to_numpy(), flat.field(1).to_numpy()
+                cut = [whole[i][f:f + n - 1 + length] for i, f, n in zip(owner, first, starts)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(a + owner[each])), pa.array(at.astype(np.int32)),
-                     pa.array(RollingHash(data)(place, place + length).view(np.int64)),
-                     pa.array(weight[each].astype(np.int32))], ["id", "at", "name", "weight"])
+                    [batch.column(0).take(pa.array(owner)), *[flat.field(i) for i in (0, 2, 3, 4)],
+                     pa.array(cut, pa.binary())], ["id", "first", "weight", "name", "large", "bytes"])
 
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.select("id", "text", "runs").mapInArrow(run, f"id {kind}, at int, name long, weight int")
+    per_text = runs.groupBy("id").agg(
+        F.collect_list(F.struct("first", "starts", "weight", "name", "large")).alias("runs"))
+    return docs.join(per_text, "id").select("id", "text", "runs").mapInArrow(
+        run, f"id {kind}, first int, weight int, name long, large boolean, bytes binary")
 
 
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
@@ -142,22 +158,54 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     ``runs`` lists (first, starts), the first position and how many follow on.
     Documents without repeated strings are absent.
     """
-    anchors = stage(_anchors(docs, length), "anchors")
+    kind = docs.schema["id"].dataType.simpleString()
+    anchors = _anchors(docs, length)
+    # most anchors are unique; they leave before anything else is shuffled or
+    # written, which is worth computing them twice
+    names = anchors.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name")
+    alive = stage(anchors.join(names, "name", "left_semi"), "anchors")
     # one row per distinct stretch; a repeated one starts repeated strings throughout
-    stretches = stage(anchors.groupBy("name", "stretch").agg(
+    stretches = stage(alive.groupBy("name", "stretch").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first", "starts")).alias("one")), "stretches")
-    shared = stretches.groupBy("name").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    whole = anchors.join(stretches.where("n > 1").select("name", "stretch"), ["name", "stretch"]) \
+    whole = alive.join(stretches.where("n > 1").select("name", "stretch"), ["name", "stretch"]) \
         .select("id", "first", "starts")
 
-    # stretches that share an anchor but differ: compare their positions one by one
-    open_runs = stretches.join(shared, "name", "left_semi").select("one.*", F.least("n", F.lit(2)).alias("weight")) \
-        .groupBy("id").agg(F.collect_list(F.struct("first", "starts", "weight")).alias("runs"))
-    single = stage(_single_positions(docs.join(open_runs, "id"), length), "positions")
+    # stretches that share an anchor but differ: compare their positions one by one,
+    # inside one task unless very many stretches share the anchor
+    shared = stretches.groupBy("name").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1") \
+        .select("name", (F.col("kinds") > GROUP_ROWS).alias("large"))
+    runs = stretches.join(shared, "name").select("one.*", F.least("n", F.lit(2)).cast("int").alias("weight"), "name", "large")
+    covered = _open_bytes(docs, runs, length)
+
+    def within(group: pa.Table) -> pa.Table:
+        row, at, name = _position_names(group, length)
+        weight = group["weight"].to_numpy()[row]
+        _, same = np.unique(name, return_inverse=True)
+        hit = np.flatnonzero((weight == 1) & (np.bincount(same, weights=weight)[same] > 1))
+        new = np.ones(len(hit), bool)  # hits that follow on make one run
+        new[1:] = (hit[1:] != hit[:-1] + 1) | (at[hit[1:]] == 0)
+        head = hit[new]
+        starts = np.diff(np.append(np.flatnonzero(new), len(hit)))
+        return pa.table({"id": group["id"].take(pa.array(row[head])),
+                         "first": pa.array((group["first"].to_numpy()[row[head]] + at[head]).astype(np.int32)),
+                         "starts": pa.array(starts.astype(np.int32))})
+
+    def singly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, at, name = _position_names(batch, length)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(row)), pa.array((batch.column("first").to_numpy()[row] + at).astype(np.int32)),
+                 pa.array(name.view(np.int64)), batch.column("weight").take(pa.array(row))], ["id", "first", "name", "weight"])
+
+    covered = stage(covered, "stretch-bytes")
+    small = covered.where("not large").groupBy("name").applyInArrow(
+        within, f"id {kind}, first int, starts int")
+    single = covered.where("large").mapInArrow(singly, f"id {kind}, first int, name long, weight int")
     twice = single.groupBy("name").agg(F.sum("weight").alias("n")).where("n > 1").select("name")
-    found = single.where("weight = 1").join(twice, "name", "left_semi").select(
-        "id", F.col("at").alias("first"), F.lit(1).alias("starts"))
-    return whole.unionByName(found).groupBy("id").agg(F.collect_list(F.struct("first", "starts")).alias("runs"))
+    found = small.unionByName(single.where("weight = 1").join(twice, "name", "left_semi")
+                              .select("id", "first", F.lit(1).alias("starts")))
+    return whole.unionByName(found).groupBy("id").agg(
+        F.collect_list(F.struct("first", "starts")).alias("runs"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
