@@ -27,7 +27,8 @@ from ridegrid.session import ship_package
 
 ANCHOR_BYTES = 40
 POSITION_BITS = 28
-SLICE_BYTES = 8_000_000
+# Small slices keep the dozen working arrays of a task in tens of megabytes.
+SLICE_BYTES = 1_000_000
 # Distinct stretches around one anchor that a single task compares.
 GROUP_ROWS = 4096
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -44,16 +45,22 @@ class RollingHash:
 
     letters = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 
+    powers = back = np.ones(1, np.uint64)
+
+    @classmethod
+    def _grow(cls, n: int) -> None:
+        """Powers of the base and of its inverse, kept between calls."""
+        for name, base in (("powers", _BASE), ("back", pow(_BASE, -1, 1 << 64))):
+            table = np.full(n, np.uint64(base))
+            table[0] = 1
+            setattr(cls, name, np.cumprod(table))
+
     def __init__(self, data: np.ndarray):
         n = len(data) + 1
-        powers = np.full(n, np.uint64(_BASE))
-        powers[0] = 1
-        back = np.full(n, np.uint64(pow(_BASE, -1, 1 << 64)))
-        back[0] = 1
-        np.cumprod(powers, out=powers)
-        self.back = np.cumprod(back)
+        if len(self.powers) < n:
+            self._grow(n)
         self.sums = np.zeros(n, np.uint64)
-        np.cumsum(self.letters[data] * powers[:-1], out=self.sums[1:])
+        np.cumsum(self.letters[data] * self.powers[:n - 1], out=self.sums[1:])
 
     def __call__(self, first: np.ndarray | slice, last: np.ndarray | slice) -> np.ndarray:
         return _mix((self.sums[last] - self.sums[first]) * self.back[first])
