@@ -35,10 +35,14 @@ def title_case(c: Column | str) -> Column:
     return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
 
 
+# Decimal notation only; a cast alone would also take 12d or 0x1p3 for numbers.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def to_number(c: Column | str) -> Column:
     """Trimmed text to double; unparsable text and NaN become null."""
-    d = strip_ws(c).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    text = strip_ws(c)
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -43,6 +43,12 @@ class Cleaned:
 
     table: DataFrame
     report: dict = field(default_factory=dict)
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Free the parsed rows behind the table, so that a later run reads its input anew."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def _normalize_headers(df: DataFrame, dash_to_underscore: bool = False) -> DataFrame:
@@ -107,7 +113,7 @@ def clean_bus(raw: DataFrame, with_report: bool = False, keep_row_key: bool = Fa
             "passenger_fence": fence,
         }
         report["repeats_removed"] = report["raw_rows"] - stats["deduped_rows"]
-    return Cleaned(out, report)
+    return Cleaned(out, report, parsed)
 
 
 # -------------------------------------------------------------------------- rail
@@ -136,6 +142,7 @@ def clean_rail(raw: DataFrame, with_report: bool = False) -> Cleaned:
         "passengers": to_number("passengers"),
         "distance": to_number("distance"),
     }).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = df
     st = df.agg(F.count_if(F.col("passengers").isNull()).alias("np"),
                 F.count_if(F.col("distance").isNull()).alias("nd"),
                 F.count(F.lit(1)).alias("rows")).first().asDict()
@@ -164,7 +171,7 @@ def clean_rail(raw: DataFrame, with_report: bool = False) -> Cleaned:
     if with_report:
         report = {"rows": st["rows"], "filled": {"passengers": st["np"], "distance": st["nd"]},
                   "medians": {"passengers": st["p"], "distance": st["d"]}}
-    return Cleaned(df.select(*RAIL_COLUMNS), report)
+    return Cleaned(df.select(*RAIL_COLUMNS), report, parsed)
 
 
 # ----------------------------------------------------------------------- flights
@@ -209,7 +216,7 @@ def clean_flights(raw: DataFrame, carriers: DataFrame, with_report: bool = False
     (a fixed ten-row table, broadcast), default 2.
     """
     df = parse_flights(raw, keep_row_key)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = df = df.persist(StorageLevel.MEMORY_AND_DISK)
     st = df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("duration_minutes").isNull()).alias("n_dur"),
@@ -243,7 +250,7 @@ def clean_flights(raw: DataFrame, carriers: DataFrame, with_report: bool = False
     if with_report:
         report = {"rows": st["rows"], "filled": {"duration_minutes": st["n_dur"], "passengers": st["n_pax"]},
                   "price_fences": (lo, hi)}
-    return Cleaned(df.select(*FLIGHT_COLUMNS, *(["_row_key"] if keep_row_key else [])), report)
+    return Cleaned(df.select(*FLIGHT_COLUMNS, *(["_row_key"] if keep_row_key else [])), report, parsed)
 
 
 __all__ = ["Cleaned", "clean_bus", "clean_rail", "clean_flights", "parse_flights", "strip_ws"]

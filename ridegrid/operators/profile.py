@@ -72,7 +72,11 @@ def demand_histogram(df: DataFrame, spark: SparkSession, col: str = "passengers"
         b = F.lit(1)
     else:
         start, width = lo, (hi - lo) / bins
-        b = F.least(F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+        # division may round an edge value into the bin below, so the edge itself decides
+        b = F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("int")
+        b = b + F.when(F.col(col) >= F.lit(lo) + (b + 1) * F.lit(width), 1) \
+            .when(F.col(col) < F.lit(lo) + b * F.lit(width), -1).otherwise(0)
+        b = F.least(b + 1, F.lit(bins))
     counts = df.where(F.col(col).isNotNull()).groupBy(b.alias("bin")).count()
     return (spine.join(counts, "bin", "left")
             .select("bin", (F.lit(start) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),

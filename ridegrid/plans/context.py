@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.operators import clean, unify
 from ridegrid.session import materialize
-from ridegrid.sources.feeds import feed_exists, read_named
+from ridegrid.sources.feeds import feed_exists, listing, read_named
 
 _CACHE: dict[tuple[str, str], "Tables"] = {}
 
@@ -25,13 +25,18 @@ class Tables:
         self.spark = spark
         self.base = base.rstrip("/")
         self.fmt = fmt
+        self.files: tuple = ()
 
     @classmethod
     def of(cls, spark: SparkSession, base: str) -> "Tables":
-        """The shared ``Tables`` of a folder within this session."""
+        """The shared ``Tables`` of a folder within this session, as long as its files stay the same."""
         key = (spark.sparkContext.applicationId, base.rstrip("/"))
+        files = listing(spark, base)
+        if key in _CACHE and _CACHE[key].files != files:
+            _CACHE.pop(key).release()
         if key not in _CACHE:
             _CACHE[key] = cls(spark, base)
+            _CACHE[key].files = files
         return _CACHE[key]
 
     @staticmethod
@@ -46,7 +51,7 @@ class Tables:
             if isinstance(value, DataFrame):
                 value.unpersist()
             elif isinstance(value, clean.Cleaned):
-                value.table.unpersist()
+                value.release()
 
     # ------------------------------------------------------------------ raw
     def raw(self, name: str) -> DataFrame | None:
@@ -54,6 +59,12 @@ class Tables:
             return None
         return read_named(self.spark, self.base, name, self.fmt)
 
+    @property
+    def carriers(self) -> DataFrame:
+        """The carrier list; an absent one is empty."""
+        found = self.raw("carriers")
+        return self.spark.createDataFrame([], "airline string, tier int, carrier_type string") if found is None else found
+
     # -------------------------------------------------------------- cleaned
     @cached_property
     def bus_cleaned(self) -> clean.Cleaned | None:
@@ -70,10 +81,7 @@ class Tables:
         raw = self.raw("flight_journeys")
         if raw is None:
             return None
-        carriers = self.raw("carriers")
-        if carriers is None:
-            carriers = self.spark.createDataFrame([], "airline string, tier int, carrier_type string")
-        return clean.clean_flights(raw, carriers, keep_row_key=True)
+        return clean.clean_flights(raw, self.carriers, keep_row_key=True)
 
     @property
     def bus(self) -> DataFrame | None:

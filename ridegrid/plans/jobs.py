@@ -49,6 +49,7 @@ def ingest_bus_trips(spark: SparkSession, base: str) -> DataFrame:
     raw = _t(spark, base).raw("bus_trips")
     res = clean.clean_bus(raw, with_report=True)
     out = write_and_reload(spark, res.table.select(*BUS_COLUMNS), work_dir(spark, "stage", "bus_trips", key=base))
+    res.release()
     _write_report(spark, res.report, work_dir(spark, "stage", "bus_trips_report", key=base))
     return out
 
@@ -57,17 +58,20 @@ def ingest_rail_services(spark: SparkSession, base: str) -> DataFrame:
     """Clean the rail timetable and replace the cleaned rail stage table."""
     res = clean.clean_rail(_t(spark, base).raw("rail_services"), with_report=True)
     _write_report(spark, res.report, work_dir(spark, "stage", "rail_services_report", key=base))
-    return write_and_reload(spark, res.table.select(*RAIL_COLUMNS),
-                            work_dir(spark, "stage", "rail_services", key=base))
+    out = write_and_reload(spark, res.table.select(*RAIL_COLUMNS), work_dir(spark, "stage", "rail_services", key=base))
+    res.release()
+    return out
 
 
 def ingest_flight_journeys(spark: SparkSession, base: str) -> DataFrame:
     """Clean the flight journeys and replace the cleaned flight stage table."""
     t = _t(spark, base)
-    res = clean.clean_flights(t.raw("flight_journeys"), t.raw("carriers"), with_report=True)
+    res = clean.clean_flights(t.raw("flight_journeys"), t.carriers, with_report=True)
     _write_report(spark, res.report, work_dir(spark, "stage", "flight_journeys_report", key=base))
-    return write_and_reload(spark, res.table.select(*FLIGHT_COLUMNS),
-                            work_dir(spark, "stage", "flight_journeys", key=base))
+    out = write_and_reload(spark, res.table.select(*FLIGHT_COLUMNS),
+                           work_dir(spark, "stage", "flight_journeys", key=base))
+    res.release()
+    return out
 
 
 # ----------------------------------------------------------------- conform

@@ -18,19 +18,20 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Version of the layout of persisted tables, models and stream state; a new
 # version starts from empty folders instead of resuming incompatible state.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
 
 def build_session(master: str = "local[*]", app_name: str = "ridegrid",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs expect.
 
     Adaptive execution stays on so that shuffles coalesce, skewed joins split
     and small join sides turn into broadcasts at run time from measured sizes.
+    Without ``shuffle_partitions`` a local session takes 8; a cluster keeps its
+    own setting.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -39,6 +40,10 @@ def build_session(master: str = "local[*]", app_name: str = "ridegrid",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     extra = dict(extra or {})
     extra.setdefault("spark.driver.memory", "8g")
     for key, value in extra.items():

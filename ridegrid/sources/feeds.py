@@ -106,6 +106,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def listing(spark: SparkSession, base: str) -> tuple:
+    """(path, size, change time) of every feed file in a folder, one level of sub-folders included."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for pattern in (f"{base.rstrip('/')}/*", f"{base.rstrip('/')}/*/*"):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+        found += [(f.getPath().toString(), f.getLen(), f.getModificationTime())
+                  for f in path.getFileSystem(conf).globStatus(path) or [] if f.isFile()]
+    return tuple(sorted(found))
+
+
 def read_first_existing(spark: SparkSession, candidates: list[str], name: str) -> DataFrame:
     """Read feed ``name`` from the first candidate path that exists; the format
     follows the path's extension (``.csv``, else Parquet). No candidate is an error."""

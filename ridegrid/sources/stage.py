@@ -11,6 +11,8 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegrid.sources.commits import newest, publish
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> None:
@@ -31,17 +33,9 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.parquet(path)
 
 
-def _current(spark: SparkSession, root: str) -> str | None:
-    try:
-        rows = spark.read.text(f"{root}/CURRENT").collect()
-    except Exception:
-        return None
-    return rows[0][0].strip() if rows else None
-
-
 def read_versioned(spark: SparkSession, root: str) -> DataFrame | None:
     """The current version of a table kept by ``merge_by_keys`` (None if none yet)."""
-    v = _current(spark, root)
+    v = newest(spark, root)
     return None if v is None else spark.read.parquet(f"{root}/{v}")
 
 
@@ -49,8 +43,8 @@ def merge_by_keys(spark: SparkSession, root: str, batch: DataFrame, keys: list[s
     """Upsert ``batch`` into the table at ``root``: rows of the current version
     whose keys occur in the batch are replaced, the rest kept.
 
-    The result is written as a new version folder and only then named in
-    ``CURRENT``, so readers see either the old or the new table, and merging
+    The result is written as a new version folder and only then committed, so
+    readers see either the old or the new table, and merging
     the same batch again leaves one row per key.
     """
     batch = batch.dropDuplicates(keys)
@@ -58,5 +52,5 @@ def merge_by_keys(spark: SparkSession, root: str, batch: DataFrame, keys: list[s
     merged = batch if old is None else old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
     version = f"v{int(time.time() * 1000)}"
     merged.write.mode("overwrite").parquet(f"{root}/{version}")
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(f"{root}/CURRENT")
+    publish(spark, root, version)
     return spark.read.parquet(f"{root}/{version}")

@@ -1,8 +1,9 @@
 """Continuous ingestion of the bus landing feed with Structured Streaming.
 
 Rows are read as a file stream with the declared landing schema. Whole-row
-repeats are dropped by ``dropDuplicates`` under a watermark on ``received_at``
-(repeats carry the same arrival time, so the dedup state stays small). Each
+repeats are dropped by ``dropDuplicates`` against all rows seen, whatever order
+the files land in; its state grows with the feed, so long-running streams should
+keep it on disk with Spark's RocksDB state store. Each
 micro-batch is then committed by ``foreachBatch`` in a way that a replay of
 the same batch id after a restart changes nothing:
 
@@ -26,11 +27,11 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions import calendar as cal
 from ridegrid.functions.text import title_case, to_number
+from ridegrid.sources.commits import newest, publish
 from ridegrid.sources.feeds import BUS_SCHEMA, BUS_TEXT_COLUMNS
 
 STREAM_COLUMNS = ["bus_id", "route", "bus_type", "depot", "date", "capacity", "passengers", "fare_per_passenger",
                   "distance_km", "revenue", "received_at"]
-DEDUP_DELAY = "1 day"
 LATE_HORIZON_DAYS = 31
 
 
@@ -49,7 +50,7 @@ def read_landing(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 
 def deduplicated(stream: DataFrame) -> DataFrame:
-    return stream.withWatermark("received_at", DEDUP_DELAY).dropDuplicates([*BUS_TEXT_COLUMNS, "received_at"])
+    return stream.dropDuplicates([*BUS_TEXT_COLUMNS, "received_at"])
 
 
 def clean_rows(df: DataFrame) -> DataFrame:
@@ -74,19 +75,15 @@ def utc_midnight(d: F.Column) -> F.Column:
 # ------------------------------------------------------------ versioned sink
 
 def _pointer(spark: SparkSession, root: str) -> dict | None:
-    try:
-        rows = spark.read.text(f"{root}/CURRENT").collect()
-    except Exception:
-        return None
-    return json.loads(rows[0][0]) if rows else None
+    text = newest(spark, root)
+    return None if text is None else json.loads(text)
 
 
 def _commit(spark: SparkSession, root: str, df: DataFrame, batch_id: int, extra: dict | None = None) -> None:
     version = f"v{batch_id}-{int(time.time() * 1000)}"
     df.write.mode("overwrite").parquet(f"{root}/{version}")
     ptr = {"version": version, "batch_id": batch_id, **(extra or {})}
-    spark.createDataFrame([(json.dumps(ptr),)], "value string").coalesce(1).write.mode("overwrite") \
-        .text(f"{root}/CURRENT")
+    publish(spark, root, json.dumps(ptr))
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
