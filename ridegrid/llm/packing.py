@@ -9,6 +9,7 @@ by range of that key, and each range is cut into full sequences in order.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ DIMENSIONS = 3
 KEY_BITS = 12  # per dimension
 # Texts are tokenized in slices of about this many bytes.
 SLICE_BYTES = 8_000_000
+# Words of lower-case letters that no normalization changes, and how many are encoded as one text.
+PLAIN_WORD = r"^[a-zß-öø-ÿа-я]+$"
+WORDS_JOINED = 2000
 
 
 class WordTokenizer:
@@ -40,6 +44,9 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.end_id = end_id
         self.max_words = max_words
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -47,21 +54,36 @@ class WordTokenizer:
         self.ids = np.zeros(1 << 20, np.uint32)
         self.bounds = np.zeros(1 << 18, np.int64)
 
-    def _learn(self, new: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+    def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and the number of ids of each word."""
+        encoded = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
         lists = [e.ids for e in encoded]
-        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-        known = len(self.places)
-        used = self.bounds[known]
-        total = known + len(new)
-        end = used + int(lengths.sum())
-        if total + 1 > len(self.bounds):
-            self.bounds = np.resize(self.bounds, 2 * total + 2)
-        if end > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * end)
-        self.bounds[known + 1:total + 1] = used + np.cumsum(lengths)
-        self.ids[used:end] = np.fromiter((i for x in lists for i in x), np.uint32, end - used)
-        self.places.update(zip(new, range(known, total)))
+        return (np.fromiter(chain.from_iterable(lists), np.uint32),
+                np.fromiter(map(len, lists), np.int64, len(lists)))
+
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode``, for words of which only the last id ends a word: many make one text."""
+        listed = words.to_pylist()
+        texts = [" ".join(listed[i:i + WORDS_JOINED]) for i in range(0, len(listed), WORDS_JOINED)]
+        ids, _ = self._encode(pa.array(texts, pa.string()))
+        return ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+
+    def _learn(self, new: pa.Array) -> None:
+        plain = pc.match_substring_regex(new, PLAIN_WORD) if self.ends_word.any() else pa.array([False] * len(new))
+        for words, encode in ((new.filter(plain), self._encode_plain), (new.filter(pc.invert(plain)), self._encode)):
+            if not len(words):
+                continue
+            ids, lengths = encode(words)
+            known = len(self.places)
+            used = self.bounds[known]
+            total, end = known + len(words), used + len(ids)
+            if total + 1 > len(self.bounds):
+                self.bounds = np.resize(self.bounds, 2 * total + 2)
+            if end > len(self.ids):
+                self.ids = np.resize(self.ids, 2 * end)
+            self.bounds[known + 1:total + 1] = used + np.cumsum(lengths)
+            self.ids[used:end] = ids
+            self.places.update(zip(words.to_pylist(), range(known, total)))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text, ends included."""
@@ -72,7 +94,7 @@ class WordTokenizer:
         distinct = flat.dictionary.to_pylist()
         if len(self.places) + len(distinct) > self.max_words:
             self._forget()
-        self._learn([w for w in distinct if w not in self.places])
+        self._learn(pa.array([w for w in distinct if w not in self.places], pa.string()))
         place = np.fromiter((self.places[w] for w in distinct), np.int64, len(distinct))
 
         token = place[flat.indices.to_numpy(zero_copy_only=False)] if len(flat) else np.zeros(0, np.int64)
