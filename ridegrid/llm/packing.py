@@ -8,6 +8,7 @@ by range of that key, and each range is cut into full sequences in order.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 
@@ -37,7 +38,7 @@ class WordTokenizer:
     word cache of a worker is dropped when it reaches ``max_words``.
     """
 
-    def __init__(self, definition: str, end_id: int, max_words: int = 1_500_000):
+    def __init__(self, definition: str, end_id: int, max_words: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -87,8 +88,8 @@ class WordTokenizer:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text, ends included."""
-        # words apart from a full stop or comma after a letter, so that fewer are distinct
-        plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])", r"\1 \2")
+        # words apart from the punctuation after a letter, so that fewer are distinct
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-zß-öø-ÿ])([!-&(-/:-@])", r"\1 \2")
         words = pc.ascii_split_whitespace(plain)
         flat = words.flatten().dictionary_encode()
         distinct = flat.dictionary.to_pylist()
@@ -155,6 +156,8 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str, tex
     small = "<u2" if max(end_id, _vocabulary(tokenizer_json)) < 1 << 16 else "<u4"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark fills the cores already; threads of the tokenizer's own would cost time and memory
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         which = hash((tokenizer_json, end_id))
         if which not in _TOKENIZERS:
             _TOKENIZERS[which] = WordTokenizer(tokenizer_json, end_id)
