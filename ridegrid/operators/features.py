@@ -235,37 +235,34 @@ def time_series_folds(split_df: DataFrame, n_splits: int = 3) -> DataFrame:
 # ------------------------------------------------------------ imputation
 
 def fit_fill_values(train: DataFrame, features: list[str] = FEATURES) -> dict:
-    """Fill values learned from train rows: global medians and the std of rolling_std_7."""
-    present = [f for f in features if f != STD_FEATURE]
-    med = global_quantiles(train, {f: [0.5] for f in present})
-    fills = {f: med[(f, 0.5)] for f in present}
-    fills[STD_FEATURE] = train.agg(F.stddev_samp(STD_FEATURE)).first()[0]
+    """Fill values learned from train rows: median riders for history features, the
+    deviation of riders for ``rolling_std_7``, their own median for all others."""
+    own = [f for f in features if f not in HISTORY_FEATURES and f != STD_FEATURE]
+    med = global_quantiles(train, {f: [0.5] for f in [TARGET, *own]})
+    fills = {f: med[(f if f in own else TARGET, 0.5)] for f in features}
+    if STD_FEATURE in features:
+        fills[STD_FEATURE] = train.agg(F.stddev_samp(TARGET)).first()[0]
     return fills
 
 
-def route_medians(train: DataFrame, features: list[str] = HISTORY_FEATURES) -> DataFrame:
-    """Per-route train medians of the history features (exact, bounded per route)."""
+def route_medians(train: DataFrame, features: list[str] = [TARGET]) -> DataFrame:
+    """Per-route train medians (exact, bounded per route), as ``_rm_<feature>``."""
     long = group_quantile(train, ["route"], features, 0.5)
     return (long.groupBy("route").pivot("feature", features).agg(F.first("value"))
             .select("route", *[F.col(f).alias(f"_rm_{f}") for f in features]))
 
 
-def impute(df: DataFrame, fills: dict, per_route: DataFrame | None, features: list[str] = FEATURES) -> DataFrame:
-    """Fill nulls: history features by route median, then global median, then 0;
-    ``rolling_std_7`` by the train std, then 0; others by the global median, then 0."""
-    out = df
-    hist = [f for f in HISTORY_FEATURES if f in features]
-    if per_route is not None and hist:
-        out = join_null_safe(out, per_route, ["route"])
-    repl = {}
-    for f in features:
-        base = F.lit(float(fills[f])) if fills.get(f) is not None else F.lit(0.0)
-        if f in hist and per_route is not None:
-            repl[f] = F.coalesce(F.col(f).cast("double"), F.col(f"_rm_{f}"), base)
-        else:
-            repl[f] = F.coalesce(F.col(f).cast("double"), base)
-    out = out.withColumns(repl)
-    return out.drop(*[f"_rm_{f}" for f in hist]) if per_route is not None else out
+def impute(df: DataFrame, fills: dict, per_route: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """Fill nulls: history features by the route's median riders where the route is
+    known, everything else by its fill value, then 0."""
+    median = f"_rm_{TARGET}"
+    out = df.join(per_route.where(F.col("route").isNotNull()), "route", "left")
+
+    def filled(f: str) -> Column:
+        known = [F.col(f).cast("double"), *([F.col(median)] if f in HISTORY_FEATURES else [])]
+        return F.coalesce(*known, F.lit(float(fills.get(f) or 0.0)))
+
+    return out.withColumns({f: filled(f) for f in features}).drop(median)
 
 
 def usable_features(train: DataFrame, features: list[str] = FEATURES) -> list[str]:

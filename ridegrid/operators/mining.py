@@ -9,7 +9,7 @@ clusters and a z-score of riders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions.stats import global_quantiles, value_at_rank
@@ -75,6 +75,18 @@ def cluster_mode_pivot(clustered: DataFrame, modes=("Bus", "Rail", "Air")) -> Da
             .fillna(0.0, subset=list(modes)).orderBy("cluster_name"))
 
 
+def cluster_overview(clustered: DataFrame) -> DataFrame:
+    """One row per cluster: routes, plain means over all modes, and routes per mode."""
+    def routes_of(mode: str) -> Column:
+        return F.count_if(F.col("transport_mode") == mode).alias(f"{mode.lower()}_routes")
+
+    return (with_cluster_names(clustered).groupBy("cluster", "cluster_name")
+            .agg(F.count(F.lit(1)).alias("total_routes"),
+                 *[F.bround(F.avg(c), 1).alias(c) for c in ("avg_passengers", "avg_occupancy", "avg_fare")],
+                 *[routes_of(mode) for mode in ("Bus", "Rail", "Air")])
+            .orderBy("cluster"))
+
+
 # -------------------------------------------------------------- anomalies
 
 def zscore_scores(mining: DataFrame) -> DataFrame:
@@ -119,6 +131,15 @@ def top_anomalous_routes(flagged: DataFrame, k_all: int = 15, k_mode: int = 10)
     return all_.select(*cols).unionByName(per.select(*cols)).orderBy("scope", "transport_mode", "rank")
 
 
+def anomaly_hotspots(listed: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` routes with most listed trips whatever their mode, ties by route;
+    trips without a route are left out."""
+    top = (listed.where(F.col("route").isNotNull()).groupBy("route").agg(F.count(F.lit(1)).alias("anomalies"))
+           .orderBy(F.desc("anomalies"), "route").limit(k))
+    rank = F.row_number().over(Window.orderBy(F.desc("anomalies"), "route")).cast("int")
+    return top.select(rank.alias("rank"), "route", "anomalies")
+
+
 def anomaly_watchlist(flagged: DataFrame, share: float = CONTAMINATION, min_rows: int = 20) -> DataFrame:
     """Each mode's flagged trips; a mode with none gives its max(min_rows,
     floor(share n)) lowest-score trips (ties by trip_id).

@@ -236,9 +236,7 @@ def chronological_split(spark, base):
 def impute_from_train(spark, base):
     t = _t(spark, base)
     df = t.features.join(t.split.select("trip_id", "split"), "trip_id")
-    out = imputation(df)
-    return out.select("trip_id", "split", "lag_1", "lag_7", "rolling_mean_7", "rolling_std_7", "route_hist_mean",
-                      "capacity", "fare_per_passenger")
+    return imputation(df).select("trip_id", "split", *[F.col(f).cast(df.schema[f].dataType) for f in FE.FEATURES])
 
 
 def imputation(df: DataFrame) -> DataFrame:
@@ -366,6 +364,10 @@ def cluster_mode_pivot(spark, base):
     return MI.cluster_mode_pivot(_standin_clusters(_t(spark, base)))
 
 
+def cluster_overview(spark, base):
+    return MI.cluster_overview(_standin_clusters(_t(spark, base)))
+
+
 def anomaly_rates(spark, base):
     return MI.anomaly_rates(_t(spark, base).standin_flags)
 
@@ -383,6 +385,10 @@ def anomaly_watchlist(spark, base):
                                               "is_anomaly")
 
 
+def anomaly_hotspots(spark, base):
+    return MI.anomaly_hotspots(_watchlist(_t(spark, base)))
+
+
 def anomaly_feed(spark, base):
     return RP.anomaly_feed(_watchlist(_t(spark, base)))
 
