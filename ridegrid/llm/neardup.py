@@ -117,11 +117,34 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
         a = b
 
 
+def _spanning(table: np.ndarray, sizes: np.ndarray, side: np.ndarray | None, least: float) -> tuple[list[int], list[int]]:
+    """Index pairs that connect what pairs of estimate ``least`` or more connect.
+
+    With ``side``, only rows of different sides are compared. A row that is
+    reached once is not compared again, so a group of near copies takes one pass.
+    """
+    one, two = [], []
+    rest = np.arange(len(table))
+    while len(rest):
+        reached, rest = [int(rest[0])], rest[1:]
+        while reached and len(rest):
+            at = reached.pop()
+            near = estimate(table[rest], table[at], sizes[rest], sizes[at]) >= least
+            if side is not None:
+                near &= side[rest] != side[at]
+            found = rest[near].tolist()
+            one += [at] * len(found)
+            two += found
+            reached += found
+            rest = rest[~near]
+    return one, two
+
+
 def _candidates(signed: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) that share a band and whose estimate comes near the threshold.
+    """Pairs (a, b) that connect all documents whose estimate comes near the threshold.
 
-    Every member of a band's group is paired with the group's first and last
-    member only, which keeps large groups linear.
+    All members of a band's group are compared with each other, large groups in
+    blocks of ``BLOCK``. Bands that group the same documents are compared once.
     """
     kind = signed.schema["id"].dataType.simpleString()
 
@@ -135,22 +158,57 @@ def _candidates(signed: DataFrame, threshold: float) -> DataFrame:
                 ["id", "band", "key"])
 
     dealt = signed.select("id", "registers").mapInArrow(bands, f"id {kind}, band int, key long")
-    ends = dealt.groupBy("band", "key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
-    pairs = dealt.join(ends, ["band", "key"]).select("id", F.explode(F.array("low", "high")).alias("other")) \
-        .where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    groups = dealt.groupBy("band", "key").agg(
+        F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("id")).alias("ids_a"),
+        F.bit_xor(F.xxhash64("id", F.lit(1))).alias("ids_b")).where("size > 1") \
+        .groupBy("size", "ids_a", "ids_b").agg(F.min(F.struct("band", "key")).alias("at")) \
+        .select("at.band", "at.key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    spread = dealt.join(groups, ["band", "key"]).join(signed.select("id", "n", "registers"), "id") \
+        .withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("id", "n", "registers", "band", "key", "block", F.least("block", "with").alias("i"),
+                F.greatest("block", "with").alias("j"))
+
+    at = ["band", "key", "i", "j"]
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "<u2").reshape(-1, BUCKETS) for i in (2, 3))
-            likely = estimate(a, b, batch.column(4).to_numpy(), batch.column(5).to_numpy())
-            yield batch.select([0, 1]).filter(pa.array(likely >= threshold - MARGIN))
-
-    one = signed.select(F.col("id").alias("a"), F.col("registers").alias("ra"), F.col("n").alias("na"))
-    two = signed.select(F.col("id").alias("b"), F.col("registers").alias("rb"), F.col("n").alias("nb"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "ra", "rb", "na", "nb") \
-        .mapInArrow(near, f"a {kind}, b {kind}")
+        for rows in _whole_groups(batches, at):
+            table = np.frombuffer(b"".join(rows["registers"].to_pylist()), "<u2").reshape(-1, BUCKETS)
+            sizes, block, i, j = (rows[c].to_numpy() for c in ("n", "block", "i", "j"))
+            one, two = [], []
+            starts = _starts(rows, at)
+            for a, b in zip(starts, [*starts[1:], len(table)]):
+                pairs = _spanning(table[a:b], sizes[a:b], None if i[a] == j[a] else block[a:b], threshold - MARGIN)
+                one += [a + x for x in pairs[0]]
+                two += [a + x for x in pairs[1]]
+            yield pa.RecordBatch.from_arrays(
+                [rows["id"].combine_chunks().take(pa.array(x, pa.int64())) for x in (one, two)], ["a", "b"])
+
+    # one call for many groups, as most are small
+    return spread.repartition(*at).sortWithinPartitions(*at).mapInArrow(near, f"a {kind}, b {kind}").distinct()
+
+
+def _starts(rows: pa.Table, at: list[str]) -> list[int]:
+    """First rows of the runs of equal values in the columns ``at``."""
+    new = np.ones(len(rows), bool)
+    new[1:] = np.any([np.diff(rows[c].to_numpy()) != 0 for c in at], axis=0)
+    return np.flatnonzero(new).tolist()
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], at: list[str]) -> Iterator[pa.Table]:
+    """Sorted batches, cut anew so that no group of equal ``at`` is divided."""
+    left = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([left, rows]) if left else rows
+        end = _starts(rows, at)[-1]
+        if end:
+            yield rows.slice(0, end)
+        left = rows.slice(end)
+    if left:
+        yield left
 
 
 def _links(first: list[np.ndarray], second: list[np.ndarray] | None, percent: int) -> tuple[np.ndarray, np.ndarray]:

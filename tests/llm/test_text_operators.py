@@ -143,6 +143,22 @@ def test_near_duplicates_and_copies_form_groups(docs, empty):
     assert neardup.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_are_found_among_documents_from_one_pool(spark):
+    pick = np.random.default_rng(7)
+    holds = np.zeros((1000, 1000), np.int64)
+    for row in holds:
+        row[pick.choice(1000, 400, replace=False)] = 1
+    holds[500], holds[501] = 1, 1
+    holds[501, :20] = 0
+    both = holds @ holds.T
+    size = np.diag(both)
+    linked = 5 * both >= 4 * (size[:, None] + size[None, :] - both)
+    assert np.argwhere(np.triu(linked, 1)).tolist() == [[500, 501]]
+    texts = [(i, " ".join(f"w{k}" for k in np.flatnonzero(row))) for i, row in enumerate(holds)]
+    found = neardup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), words_each=1)
+    assert [(r.doc_id, r.component_id) for r in found.where("doc_id <> component_id").collect()] == [(501, 500)]
+
+
 def test_repeated_bytes_go_and_the_rest_stays(docs, rows, empty):
     data = {r[0]: (r[1] or "").encode() for r in rows}
     starts = Counter(d[i:i + 200] for d in data.values() for i in range(len(d) - 199))
