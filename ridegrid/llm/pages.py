@@ -25,7 +25,7 @@ _TAG = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+|[^>]*)>", re.S)
 
 # Elements whose content is never text of the page.
-_SILENT = {"script", "style", "noscript", "template", "head", "title", "textarea", "select", "svg", "iframe",
+_SILENT = {"script", "style", "noscript", "template", "title", "textarea", "select", "svg", "iframe",
            "object", "button", "math", "canvas", "datalist"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _BLOCK = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog",
@@ -43,6 +43,9 @@ _APART_NAMES = set(
     "subscription signup login search share sharing social related recommended pagination pager copyright".split())
 # These name the page's head, but inside an article also its title.
 _HEAD_NAMES = {"header", "masthead", "topbar"}
+# Words that only say which piece of such a part is meant, as in "share-buttons".
+_PIECES = set("area bar block box button buttons container group inner item items left link links list right row "
+              "section site text top bottom wrap wrapper".split())
 
 _STOP = frozenset(w for listed in STOP_WORDS.values() for w in listed.split())
 
@@ -64,18 +67,30 @@ class _Block:
     links: float
     inside: bool
     apart: bool
+    doubtful: frozenset[int]
     heading: bool
 
 
-def _names(attributes: str) -> set[str]:
+def _names(attributes: str) -> list[set[str]]:
+    """The words of each class, id and role."""
     found = re.findall(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", attributes, re.I)
-    return {w for value in found for w in re.split(r"[^a-z0-9]+", value.lower())}
+    return [set(re.findall(r"[a-z]+", name)) for value in found for name in value.lower().split()]
+
+
+def _says(names: list[set[str]], listed: set[str]) -> bool:
+    """Whether a name means one of the ``listed`` parts and nothing else."""
+    return any(words & listed and words <= listed | _PIECES for words in names)
 
 
 def _blocks(page: str) -> list[_Block]:
-    """Blocks of text in page order, with what surrounds them."""
+    """Blocks of text in page order, with what surrounds them.
+
+    ``doubtful`` numbers the elements around a block whose names contain a word
+    for a part beside the article but may mean something else ("no-sidebar").
+    """
     out: list[_Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # element, apart from the article, inside an article
+    # element, apart from the article, inside an article, doubtful elements
+    stack: list[tuple[str, bool, bool, frozenset[int]]] = []
     text: list[str] = []
     linked: list[str] = []
     heading = False
@@ -85,8 +100,8 @@ def _blocks(page: str) -> list[_Block]:
         words = " ".join(html.unescape("".join(text)).split())
         if words:
             anchors = " ".join(html.unescape("".join(linked)).split())
-            apart, inside = (stack[-1][1], stack[-1][2]) if stack else (False, False)
-            out.append(_Block(words, len(anchors) / len(words), inside, apart, heading))
+            apart, inside, doubtful = stack[-1][1:] if stack else (False, False, frozenset())
+            out.append(_Block(words, len(anchors) / len(words), inside, apart, doubtful, heading))
         text.clear()
         linked.clear()
         heading = False
@@ -131,14 +146,17 @@ def _blocks(page: str) -> list[_Block]:
                 continue
             if name in {"p", "li"} and stack and stack[-1][0] == name:
                 stack.pop()  # an open paragraph or item ends where the next begins
-            apart, inside = (stack[-1][1], stack[-1][2]) if stack else (False, False)
-            names = _names(tag[3]) if tag[3] else set()
+            apart, inside, doubtful = stack[-1][1:] if stack else (False, False, frozenset())
+            names = _names(tag[3]) if tag[3] else []
             hidden = bool(re.search(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", tag[3], re.I))
-            head = name == "header" or bool(names & _HEAD_NAMES)
             landmark = name in {"body", "html"} | _CONTENT
-            apart = apart or hidden or name in _APART or (head and not inside) or (
-                bool(names & _APART_NAMES) and not (landmark and not names & {"comment", "comments"}))
-            stack.append((name, apart, inside or name in _CONTENT))
+            listed = {"comment", "comments"} if landmark else _APART_NAMES
+            if not inside:
+                listed = listed | _HEAD_NAMES
+            apart = apart or hidden or name in _APART or (name == "header" and not inside) or _says(names, listed)
+            if not landmark and any(words & listed for words in names):
+                doubtful = doubtful | {at}
+            stack.append((name, apart, inside or name in _CONTENT, doubtful))
             heading = name in {"h1", "h2", "h3", "h4", "h5", "h6"}
     close()
     return out
@@ -147,15 +165,10 @@ def _blocks(page: str) -> list[_Block]:
 def main_text(page: str | None, rules: BlockRules = BlockRules()) -> str:
     """The article of one page, blocks joined by an empty line; empty if there is none."""
     blocks = _blocks(page or "")
-    has_article = any(b.inside and not b.apart for b in blocks)
 
-    def first_pass(b: _Block) -> bool | None:
-        if b.apart or (has_article and not b.inside):
-            return False
+    def by_text(b: _Block) -> bool | None:
         if b.links > rules.links_high and not b.heading:
             return False
-        if b.inside:
-            return True
         if b.heading or len(b.text) < rules.short:
             return None
         words = b.text.lower().split()
@@ -166,6 +179,19 @@ def main_text(page: str | None, rules: BlockRules = BlockRules()) -> str:
             return True if len(b.text) >= rules.long else None
         return False
 
+    # an element of doubtful name counts as part of the article if it holds such text
+    cleared = frozenset().union(*(b.doubtful for b in blocks if b.doubtful and not b.apart and by_text(b)))
+    for b in blocks:
+        b.apart = b.apart or not b.doubtful <= cleared
+    has_article = any(b.inside and not b.apart for b in blocks)
+
+    def first_pass(b: _Block) -> bool | None:
+        if b.apart or (has_article and not b.inside):
+            return False
+        if b.inside:
+            return b.heading or b.links <= rules.links_high
+        return by_text(b)
+
     labels = [first_pass(b) for b in blocks]
     decided = [(i, x) for i, x in enumerate(labels) if x is not None]
     kept = []

@@ -119,6 +119,15 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert pages.main_text(plain).startswith("Title\n\nThe cat") and pages.main_text(plain).endswith("Short.")
 
 
+def test_main_text_survives_an_open_head_and_names_that_only_contain_a_part():
+    # made-up pages
+    said = "The cat and the dog went to the house in the wood, and it was good for all of them."
+    assert pages.main_text(f"<html><head><title>T</title><meta charset=utf-8><body><p>{said}</p>") == said
+    assert pages.main_text(f'<div class="content no-sidebar"><article><p>{said}</p><p>Short.</p></article></div>') \
+        == said + "\n\nShort."
+    assert pages.main_text(f'<div id="share-prices"><p>{said}</p></div><div class="share-buttons"><p>{said}</p></div>') == said
+
+
 def test_packed_pieces_hold_every_id_once(docs, rows):
     from tokenizers import Tokenizer
 
