@@ -28,10 +28,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return judge_quality(docs).where("quality.kept").select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of the whole row in ``_row``, as ids may be null or repeat."""
+    return docs.withColumn("_row", F.xxhash64(*docs.columns))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near copies: the one with the smallest id, a null id last."""
+    keyed = _keyed(docs)
+    groups = near_duplicates(keyed, id_col="_row").select("_row", "component_id").distinct()
+    rows = keyed.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("times"))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row", "times")).alias("best")
+    chosen = groups.join(rows, "_row").groupBy("component_id").agg(best).select("best._row", "best.times")
+    kept = keyed.join(chosen, "_row")
+    # only rows that occur more than once have to be brought together
+    return kept.where("times = 1").unionByName(kept.where("times > 1").dropDuplicates(["_row"])).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +51,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A character of which a byte is removed goes as a whole. ``n_chars`` follows
     the new text. Documents with no word left are dropped.
     """
-    cut = remove_repeats(docs)
+    cut = remove_repeats(_keyed(docs), id_col="_row")
     left = F.replace(F.make_valid_utf8(F.col("repeats.kept").cast("string")), F.lit("�"), F.lit(""))
     changed = F.col("repeats.n_removed") > 0
     text = F.when(changed, left).otherwise(F.col("text"))
@@ -51,7 +62,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, repeated or left out so that sources meet their weights."""
-    return mix_sources(docs)
+    return mix_sources(_keyed(docs), id_col="_row").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ridegrid.llm import chat, language, mixing, neardup, neighbours, packing, pages, quality, repeats, sharding
+from ridegrid.llm.storage import stage
 
 SCHEMA = "doc_id long, text string, lang string, source string, quality string, placement string"
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -179,6 +181,17 @@ def test_repeated_bytes_go_and_the_rest_stays(docs, rows, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_pipeline_keeps_one_of_repeated_rows_and_rows_without_id(spark):
+    texts = [(1, words(31, 150)), (1, words(31, 150)), (None, words(32, 150)), (None, words(33, 150)), (2, words(34, 150))]
+    left = spark.createDataFrame([(i, t, len(t), "s") for i, t in texts],
+                                 "doc_id long, text string, n_chars long, source string")
+    for name, function in corpus_pipeline.STAGES[1:4]:
+        left = stage(function(spark, left, ""), name.replace(" ", "-"))
+        if name != "source mix":
+            assert left.count() == 4
+        assert {(r.doc_id, r.text) for r in left.collect()} == set(texts)
+
+
 def test_exact_neighbours(spark):
     made = np.random.default_rng(3).standard_normal((300, 8))
     made[7] = made[8]
