@@ -59,6 +59,10 @@ def test_quality_counts_match_a_plain_count(docs, rows, empty):
     assert quality.judge_quality(empty).count() == 0
 
 
+def test_no_document_is_too_long():
+    assert [r.high for r in quality.RULES if r.measure == "n_words"] == [None]
+
+
 def test_mix_meets_targets_and_repeats_at_most_three_times(docs, empty):
     plan = mixing.plan_mix(docs).collect()
     assert len(plan) == docs.count()
