@@ -288,6 +288,29 @@ def test_route_medians_match_spark_median(spark):
         assert abs(got[k][0] - a) < 1e-9 and abs(got[k][1] - b) < 1e-9
 
 
+def test_tuning_searches_the_grids_as_they_are(monkeypatch):
+    from unittest.mock import MagicMock
+
+    from ridegrid.operators import tuning as TU
+    from ridegrid.plans import modelling
+
+    class Searched(Exception):
+        pass
+
+    def tune(data, features, grids=None):
+        raise Searched(grids or TU.GRIDS)
+
+    store = MagicMock()
+    store.best.return_value = None, {"features": []}
+    monkeypatch.setattr(modelling, "_t", MagicMock())
+    monkeypatch.setattr(modelling, "ensure_model", lambda *_: store)
+    monkeypatch.setattr(modelling, "imputed_for_scoring", MagicMock())
+    monkeypatch.setattr(TU, "tune", tune)
+    with pytest.raises(Searched) as found:
+        modelling.tune_demand_models(None, "")
+    assert found.value.args[0] == TU.GRIDS
+
+
 def test_random_search_reports_each_family(spark):
     from ridegrid.operators import tuning as TU
     rng = np.random.default_rng(0)
