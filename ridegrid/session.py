@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Version of the layout of persisted tables, models and stream state; a new
 # version starts from empty folders instead of resuming incompatible state.
-LAYOUT_VERSION = "4"
+LAYOUT_VERSION = "5"
 
 
 def build_session(master: str = "local[*]", app_name: str = "ridegrid",

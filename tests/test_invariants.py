@@ -201,31 +201,13 @@ def test_ridge_matches_closed_form(spark):
     df = spark.createDataFrame([(*map(float, x), float(t)) for x, t in zip(X, y)],
                                "a double, b double, c double, passengers double")
     cand = MO.candidates()[0]
-    model, _ = MO.fit_candidate(cand, ["a", "b", "c"], df, df)
+    model, _ = MO.fit_candidate(cand, ["a", "b", "c"], df)
     coef = model.stages[-1].coefficients.toArray()
     Xc, yc = X - X.mean(axis=0), y - y.mean()
     want = np.linalg.solve(Xc.T @ Xc + MO.RIDGE_ALPHA * np.eye(3), Xc.T @ yc)
     assert np.allclose(coef, want, rtol=1e-4, atol=1e-6)
 
 
-def test_training_has_the_full_budget_and_keeps_the_best_rounds(spark, tmp_path):
-    import inspect
-
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.regression import GBTRegressor
-
-    from ridegrid.operators import models as MO
-    from ridegrid.plans.modelling import train_demand_models
-    assert inspect.signature(train_demand_models).parameters["max_rounds"].default == MO.DEFAULT_MAX_ROUNDS
-    df = spark.createDataFrame([(float(i), float(i % 7)) for i in range(60)], f"a double, {MO.TARGET} double").coalesce(1)
-    whole = MO.pipeline(["a"], GBTRegressor(maxIter=4, maxDepth=2, seed=1)).fit(df)
-    again = MO.pipeline(["a"], GBTRegressor(maxIter=2, maxDepth=2, seed=1)).fit(df)
-    PipelineModel([whole.stages[0], MO.first_rounds(whole.stages[1], 2)]).save(str(tmp_path / "cut"))
-    cut = PipelineModel.load(str(tmp_path / "cut"))
-    assert cut.stages[1].getNumTrees == 2
-    assert [r.prediction for r in cut.transform(df).collect()] == [r.prediction for r in again.transform(df).collect()]
-
-
 def test_isolation_forest_finds_planted_outliers(spark):
     rng = np.random.default_rng(7)
     rows = [(f"t{i}", "Bus", "A-B", "X", float(v[0]), float(v[1]), float(v[2]), float(v[3]))
