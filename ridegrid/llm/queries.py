@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.llm import chat, language, mixing, neardup, neighbours, packing, quality, repeats, sharding
+from ridegrid.llm import chat, language, mixing, neardup, neighbours, packing, quality, repeats, sharding, warc
 from ridegrid.llm.pages import extract_main_text
+from ridegrid.llm.storage import new_folder
 from ridegrid.sources.feeds import feed_path
 
 
@@ -115,3 +116,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
                       F.sha2(F.col("repeats.kept"), 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, digest and record type of every web page, read back from web archives written of them."""
+    path = new_folder(spark, "page-archives")
+    warc.write_archive(_table(spark, folder, "pages"), path)
+    records = warc.read_archive(spark, path)
+    whole = F.col("record_type") == "response"
+    return records.select(
+        F.regexp_extract("record_id", r"<urn:page:(\d+)>", 1).try_cast("long").alias("page_id"),
+        F.when(whole, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(whole, F.sha1(F.col("payload").cast("binary"))).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", F.col("refers_to").try_cast("long").alias("refers_to"))

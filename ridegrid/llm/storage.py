@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ridegrid.session import shared_dir
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder below the shared checkpoint folder that does not exist yet."""
+    return f"{shared_dir(spark)}/text-stages/{uuid.uuid4().hex}-{name}"
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
@@ -17,6 +22,6 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     new folder, ``<spark.checkpoint.dir>/text-stages/<id>-<name>``, which can be
     expired once the job that made it has ended.
     """
-    path = f"{shared_dir(df.sparkSession)}/text-stages/{uuid.uuid4().hex}-{name}"
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
