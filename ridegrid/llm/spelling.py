@@ -9,8 +9,11 @@ near pair among them by pivotal grams:
 * Two bigrams of the prefix that do not overlap are its pivots, chosen for least
   total frequency by dynamic programming. One edit can break one of them only.
 * So of two near words, the one whose prefix ends with the rarer bigram keeps a
-  pivot that the other has in its prefix, at most one place further. Pairs that
-  share such a bigram are compared in full.
+  pivot that the other has in its prefix: the first pivot if the edit is behind it,
+  else the second.
+* The place of the edit tells what else both words share (``_parts``): all up to the
+  first pivot and the last two letters, say, or all but the last two letters. Pairs
+  that share such a part, with lengths at most one apart, are compared in full.
 """
 
 from __future__ import annotations
@@ -54,49 +57,51 @@ def pivots(prefix: list[tuple[int, int]]) -> list[int]:
     return best[2][1]
 
 
+def _parts(word: str, first: list[int], second: list[int]) -> set[str]:
+    """What an edit leaves of ``word`` if it is behind a bigram at one of the places
+    ``first``, but not among the last two letters, or in front of one at ``second``, but
+    not among the first two."""
+    return {f"{word[:i + 2]}>{word[-2:]}" for i in first} | {f"{word[:2]}<{word[i:]}" for i in second}
+
+
 def _grams(words: DataFrame) -> DataFrame:
-    """Every word with its prefix and pivots, as arrays of (gram, place)."""
+    """Every word with the parts it looks for (``asked``) and those it is found by (``known``), each with a length."""
     grams = F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, 2))
     # two letters out of 90: 8,100 bigrams at most, whatever the corpus
     counts = words.select(F.explode(grams).alias("gram")).groupBy("gram").count()
     frequency = {r["gram"]: r["count"] for r in counts.collect()}
     shared = words.sparkSession.sparkContext.broadcast(frequency)
 
-    def choose(word: str) -> tuple:
-        placed = sorted((shared.value[word[i:i + 2]], word[i:i + 2], i) for i in range(len(word) - 1))
-        last = placed[PREFIX - 1][:2]
-        prefix = [p for p in placed if p[:2] <= last]
-        chosen = pivots([(i, f) for f, _, i in prefix])
-        return word, [{"gram": g, "place": i} for _, g, i in prefix], [{"gram": word[i:i + 2], "place": i} for i in chosen]
+    def choose(word: str, n: int) -> tuple:
+        size, often = len(word), shared.value
+        placed = sorted((often[word[i:i + 2]], word[i:i + 2], i) for i in range(size - 1))
+        prefix = [p for p in placed if p[:2] <= placed[PREFIX - 1][:2]]
+        places = [i for _, _, i in prefix]
+        first, second = pivots([(i, f) for f, _, i in prefix])
+        asked = [(p, size + d) for p in _parts(word, [first], [second]) for d in (-1, 0, 1)]
+        # an edit among the last or first two letters; a longer word has one more there
+        asked += [(part, size + d) for part in (word[:-2] + ">", "<" + word[2:]) for d in (0, 1)]
+        known = [*_parts(word, places, places), word[:-2] + ">", word[:-3] + ">", "<" + word[2:], "<" + word[3:]]
+        return word, n, [{"part": p, "size": d} for p, d in asked], [{"part": p, "size": size} for p in known]
 
     def run(batches):
         for pdf in batches:
-            yield pd.DataFrame([(*choose(w), n) for w, n in zip(pdf["word"], pdf["n"])],
-                               columns=["word", "prefix", "pivots", "n"])
+            yield pd.DataFrame(map(choose, pdf["word"], pdf["n"]), columns=["word", "n", "asked", "known"])
 
-    gram = "array<struct<gram string, place int>>"
-    return words.mapInPandas(run, f"word string, prefix {gram}, pivots {gram}, n long")
+    part = "array<struct<part string, size int>>"
+    return words.mapInPandas(run, f"word string, n long, asked {part}, known {part}")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n) for every ordered pair of near words of ``words`` (word, n).
 
-    Words need at least four letters, as two bigrams have to fit side by side.
+    Words need at least five letters, so that two bigrams fit side by side and the ends stay apart.
     """
     ship_package(words.sparkSession)
-    chosen = stage(_grams(words), "word-grams")
-    size = F.length("word")
-    # where a pivot is after the edit: a replaced letter moves nothing, an inserted
-    # or deleted one changes the length and may move what comes behind it
-    moved = F.array(*[F.struct(F.lit(more).alias("more"), F.lit(by).alias("by"))
-                      for more, by in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))])
-    index = chosen.select("word", "n", size.alias("size"), F.inline("prefix")).withColumnsRenamed(
-        {"word": "near", "n": "near_n"})
-    asked = (chosen.select("word", "n", size.alias("length"), F.inline("pivots"))
-             .select("word", "n", "gram", "length", F.col("place").alias("at"), F.inline(moved))
-             .select("word", "n", "gram", (F.col("length") + F.col("more")).alias("size"),
-                     (F.col("at") + F.col("by")).alias("place")))
-    met = asked.join(index, ["gram", "size", "place"]).where(F.levenshtein("word", "near", 1) == 1)
+    chosen = stage(_grams(words), "word-parts")
+    known = chosen.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.inline("known"))
+    asked = chosen.select("word", "n", F.inline("asked"))
+    met = asked.join(known, ["part", "size"]).where(F.levenshtein("word", "near", 1) == 1)
     pairs = met.select("word", "n", "near", "near_n")
     back = pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"),
                         F.col("n").alias("near_n"))

@@ -56,6 +56,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
                          F.sha1(body.cast("binary")).alias("digest"))
     copies = (plain.where(F.col("bytes") >= least_revisit_bytes).groupBy("digest")
               .agg(F.max("id").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times"))
+    copies = stage(copies, "copied-payloads")  # its size is known now, so a small one is sent to the pages
     again = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     http = F.concat(_lines(F.lit("HTTP/1.1 200 OK"), F.lit("Content-Type: text/html; charset=utf-8"),
                            _field("Content-Length", F.col("bytes"))), F.lit(END))
@@ -76,7 +77,10 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
 
 
 def _chunks(spark: SparkSession, path: str) -> DataFrame:
-    """(file, at, value): what lies between separators, and the byte offset where it starts."""
+    """(file, at, value): what lies between separators, and the byte offset where it starts.
+
+    Tasks add up lengths within their split; small totals tell where each split starts.
+    """
     read = spark.read.option("lineSep", END).text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"))
     size = (F.octet_length("value") + len(END)).cast("long")
@@ -94,8 +98,8 @@ def _chunks(spark: SparkSession, path: str) -> DataFrame:
 
     placed = read.withColumn("size", size).mapInPandas(place, "value string, file string, split long, within long")
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = read.groupBy("file", "split").agg(F.sum(size).alias("total")).select(
-        "file", "split", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    splits = stage(read.groupBy("file", "split").agg(F.sum(size).alias("total")).select(
+        "file", "split", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before")), "archive-splits")
     return placed.join(splits, ["file", "split"]).select("file", (F.col("before") + F.col("within")).alias("at"), "value")
 
 
@@ -105,16 +109,19 @@ def reached(links: DataFrame) -> DataFrame:
     After k rounds, the first 2**k links of every chain are known and ``jumps``
     leads 2**k links ahead.
     """
-    jumps = stage(links.select("file", "start", "next"), "jumps")
-    found = stage(jumps.where("start = 0").select("file", "start"), "reached")
-    while True:
-        further = found.join(jumps, ["file", "start"]).select("file", F.col("next").alias("start"))
-        new = stage(further.join(links.select("file", "start"), ["file", "start"], "left_semi"), "reached-next")
-        if new.isEmpty():
-            return links.join(found, ["file", "start"], "left_semi")
-        found = stage(found.unionByName(new), "reached")
+    jumps = links.select("file", "start", "next")
+    new = links.where("start = 0").select("file", "start")
+    found = [new]
+    while not new.isEmpty():
+        known = found[0]
+        for part in found[1:]:
+            known = known.unionByName(part)
+        further = known.join(jumps, ["file", "start"]).select("file", F.col("next").alias("start"))
+        new = stage(further.join(links, ["file", "start"], "left_semi"), "reached")
+        found.append(new)
         second = jumps.select("file", F.col("start").alias("next"), F.col("next").alias("after"))
         jumps = stage(jumps.join(second, ["file", "next"]).select("file", "start", F.col("after").alias("next")), "jumps")
+    return links.join(known.unionByName(new) if len(found) > 1 else new, ["file", "start"], "left_semi")
 
 
 def _value(head: Column, name: str) -> Column:
@@ -129,25 +136,23 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     the payload it stands for. ``start`` is the record's offset in its file. What
     looks like a record inside a payload is part of that payload.
     """
-    chunks = stage(_chunks(spark, path), "archive-chunks")
+    chunks = _chunks(spark, path)
     # a payload that ends with a line end leaves it in front of the next record
     skipped = F.when(F.startswith("value", F.lit("\r\n")), 2).otherwise(0)
-    heads = chunks.where(F.col("value").rlike(r"^(\r\n)?WARC/1\.")).withColumn("head", F.expr(
-        "substring(value, CASE WHEN startswith(value, '\r\n') THEN 3 ELSE 1 END)"))
-    length = _value(F.col("head"), "Content-Length").try_cast("long")
-    links = heads.withColumn("length", length).where("length >= 0").select(
-        "file", (F.col("at") + skipped).alias("start"), F.col("at").alias("chunk"), "head", "length",
-        (F.col("at") + F.octet_length("value") + len(END) + F.col("length") + len(END)).alias("next"))
-    links = stage(links, "record-links")
-    records = reached(links).select("file", "start", F.col("chunk").alias("at"), "head", "length")
+    links = stage(chunks.where(F.col("value").rlike(r"^(\r\n)?WARC/1\.")).select(
+        "file", "at", (F.col("at") + skipped).alias("start"),
+        _value(F.col("value"), "Content-Length").try_cast("long").alias("length"),
+        (F.col("at") + F.octet_length("value") + len(END)).alias("block")).where("length >= 0").select(
+        "file", "at", "start", "length", (F.col("block") + F.col("length") + len(END)).alias("next")), "record-links")
+    records = stage(reached(links).select("file", "at", "start", "length"), "records")
     in_order = Window.partitionBy("file").orderBy("at")
     owned = chunks.join(records, ["file", "at"], "left").select(
-        "file", "at", F.last("start", True).over(in_order).alias("start"), "head", "length",
-        F.when(F.col("head").isNull(), F.col("value")).alias("value"))
+        "file", "at", F.last("start", True).over(in_order).alias("start"), "length", "value")
     parts = owned.groupBy("file", "start").agg(
-        F.first("head", True).alias("head"), F.first("length", True).alias("length"),
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.when(F.col("value").isNotNull(), F.struct("at", "value")))),
-                                 lambda c: c["value"]), END).alias("rest"))
+        F.first("length", True).alias("length"),
+        F.sort_array(F.collect_list(F.struct("at", "value"))).alias("chunks")).select(
+        "file", "start", "length", F.col("chunks")[0]["value"].alias("head"), F.array_join(F.transform(
+            F.slice("chunks", 2, F.size("chunks")), lambda c: c["value"]), END).alias("rest"))
     # line ends that went with a separator or the next record are put back before the block is cut to its length
     block = F.expr(f"substring(CAST(concat(rest, '{END}\r\n') AS BINARY), 1, CAST(length AS INT))").cast("string")
     http_end = F.instr("block", END)
