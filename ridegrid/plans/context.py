@@ -8,14 +8,16 @@ feeds are skipped, as the pipeline tolerates a missing source.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.operators import clean, unify
-from ridegrid.session import materialize
-from ridegrid.sources.feeds import feed_exists, listing, read_named
+from ridegrid.session import materialize, work_dir
+from ridegrid.sources.feeds import feed_exists, listing, path_exists, read_named
+from ridegrid.sources.stage import write_and_reload, write_table
 
 _CACHE: dict[tuple[str, str], "Tables"] = {}
 
@@ -50,8 +52,6 @@ class Tables:
         for name, value in list(self.__dict__.items()):
             if isinstance(value, DataFrame):
                 value.unpersist()
-            elif isinstance(value, clean.Cleaned):
-                value.release()
 
     # ------------------------------------------------------------------ raw
     def raw(self, name: str) -> DataFrame | None:
@@ -66,36 +66,35 @@ class Tables:
         return self.spark.createDataFrame([], "airline string, tier int, carrier_type string") if found is None else found
 
     # -------------------------------------------------------------- cleaned
-    @cached_property
-    def bus_cleaned(self) -> clean.Cleaned | None:
-        raw = self.raw("bus_trips")
-        return None if raw is None else clean.clean_bus(raw, keep_row_key=True)
-
-    @cached_property
-    def rail_cleaned(self) -> clean.Cleaned | None:
-        raw = self.raw("rail_services")
-        return None if raw is None else clean.clean_rail(raw)
+    def _cleaned(self, name: str, clean_feed) -> DataFrame | None:
+        """A cleaned feed (bus and air with the internal ``_row_key``), None if the feed is absent.
 
-    @cached_property
-    def air_cleaned(self) -> clean.Cleaned | None:
-        raw = self.raw("flight_journeys")
+        It is written below the shared folder when these input files are first
+        met; later jobs only read the columns they need.
+        """
+        raw = self.raw(name)
         if raw is None:
             return None
-        return clean.clean_flights(raw, self.carriers, keep_row_key=True)
+        version = hashlib.sha1(repr(self.files or listing(self.spark, self.base)).encode()).hexdigest()[:12]
+        path = work_dir(self.spark, "cleaned", version, name, key=self.base)
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            result = clean_feed(raw)
+            write_table(result.table, path)
+            result.release()
+        return self.spark.read.parquet(path)
 
-    @property
+    @cached_property
     def bus(self) -> DataFrame | None:
-        """Cleaned bus trips (with the internal ``_row_key``)."""
-        return None if self.bus_cleaned is None else self.bus_cleaned.table
+        return self._cleaned("bus_trips", lambda raw: clean.clean_bus(raw, keep_row_key=True))
 
-    @property
+    @cached_property
     def rail(self) -> DataFrame | None:
-        return None if self.rail_cleaned is None else self.rail_cleaned.table
+        return self._cleaned("rail_services", clean.clean_rail)
 
-    @property
+    @cached_property
     def air(self) -> DataFrame | None:
-        """Cleaned flights (with the internal ``_row_key``)."""
-        return None if self.air_cleaned is None else self.air_cleaned.table
+        return self._cleaned("flight_journeys",
+                             lambda raw: clean.clean_flights(raw, self.carriers, keep_row_key=True))
 
     @cached_property
     def requests(self) -> DataFrame | None:
@@ -122,11 +121,18 @@ class Tables:
     def features(self) -> DataFrame:
         """The feature table, written below the shared folder and read back."""
         from ridegrid.operators.features import trip_features
-        from ridegrid.session import work_dir
-        from ridegrid.sources.stage import write_and_reload
         path = work_dir(self.spark, "features", key=self.base)
         return write_and_reload(self.spark, trip_features(self.trips), path)
 
+    @cached_property
+    def request_features(self) -> DataFrame:
+        """Mode, route and model features of every request; the history behind them is saved."""
+        from ridegrid.operators import request_features as RF
+        folder = work_dir(self.spark, "request_history", key=self.base)
+        recent = write_and_reload(self.spark, RF.recent_demand(self.trips), f"{folder}/recent_demand")
+        means = write_and_reload(self.spark, RF.history_means(self.trips), f"{folder}/history_means")
+        return RF.request_features(self.requests, self.trips, recent, means)
+
     @cached_property
     def split(self) -> DataFrame:
         """trip_id, position and split of every unified trip (dates and ids

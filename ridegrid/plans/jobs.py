@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.functions.text import title_case
-from ridegrid.operators import clean, olap, profile, warehouse
+from ridegrid.operators import clean, cube, drift, forecast, olap, profile, retraining, warehouse
 from ridegrid.operators import demand as DM
 from ridegrid.operators import evaluation as EV
 from ridegrid.operators import explain as EX
@@ -27,7 +27,7 @@ from ridegrid.operators import price as PF
 from ridegrid.operators import reports as RP
 from ridegrid.operators.clean import BUS_COLUMNS, FLIGHT_COLUMNS, RAIL_COLUMNS
 from ridegrid.plans.context import Tables
-from ridegrid.session import work_dir
+from ridegrid.session import ship_package, work_dir
 from ridegrid.sources.stage import write_and_reload
 
 
@@ -251,7 +251,7 @@ def time_series_folds(spark, base):
 
 
 def route_history_snapshot(spark, base):
-    return HI.route_history_snapshot(_t(spark, base).features)
+    return HI.route_history_snapshot(_t(spark, base).trips)
 
 
 # --------------------------------------------------- stand-in predictions
@@ -335,7 +335,7 @@ def fleet_plan(spark, base):
 def _requests_with_route_stats(t: Tables) -> DataFrame:
     req = DM.normalize_mode(t.requests).where(F.col("mode").isNotNull()) \
         .withColumn("route_key", title_case("route"))
-    return HI.attach_route_statistics(req, HI.route_statistics(t.features), HI.global_statistics(t.features))
+    return HI.attach_route_statistics(req, HI.route_statistics(t.trips), HI.global_statistics(t.trips))
 
 
 def rule_based_drivers(spark, base):
@@ -447,3 +447,37 @@ def importance_shares(spark, base):
 def approx_price_fences(spark, base):
     t = _t(spark, base)
     return PF.approx_price_fences(clean.parse_flights(t.raw("flight_journeys")))
+
+
+# ------------------------------------------------------------------ outlook
+
+def build_request_features(spark: SparkSession, base: str) -> DataFrame:
+    """The model's features of every forecast request, from the saved history of past trips."""
+    return _t(spark, base).request_features.drop("mode", "route")
+
+
+def check_demand_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each mode's last 90 days differ from earlier trips, feature by feature."""
+    return drift.demand_drift(_t(spark, base).trips)
+
+
+def forecast_bus_routes(spark: SparkSession, base: str) -> DataFrame:
+    """Every bus route's daily passengers for the next 30 days, checked on the last 30."""
+    return forecast.forecast_routes(_t(spark, base).bus)
+
+
+def build_bus_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Replace the stored cube of bus totals per period and route."""
+    return write_and_reload(spark, cube.bus_cube(_t(spark, base).bus), work_dir(spark, "cube", "bus", key=base))
+
+
+def retrain_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast every month after the train split from the trips before it; keep the
+    month's models and the accuracy history."""
+    t = _t(spark, base)
+    last = t.features.join(t.split.where("split = 'train'").select("trip_id"), "trip_id").agg(F.max("date")).first()[0]
+    ship_package(spark)
+    accuracy, models = retraining.replay(t.features, last)
+    kept = spark.createDataFrame(models, "month date, trained_through date, coefficients array<double>")
+    write_and_reload(spark, kept, work_dir(spark, "retraining", "models", key=base))
+    return write_and_reload(spark, accuracy, work_dir(spark, "retraining", "accuracy", key=base))
