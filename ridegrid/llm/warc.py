@@ -109,15 +109,15 @@ def reached(links: DataFrame) -> DataFrame:
     After k rounds, the first 2**k links of every chain are known and ``jumps``
     leads 2**k links ahead.
     """
-    jumps = links.select("file", "start", "next")
+    starts = links.select("file", F.col("start").alias("next"))
+    jumps = stage(links.select("file", "start", "next").join(starts, ["file", "next"], "left_semi"), "jumps")
     new = links.where("start = 0").select("file", "start")
     found = [new]
     while not new.isEmpty():
         known = found[0]
         for part in found[1:]:
             known = known.unionByName(part)
-        further = known.join(jumps, ["file", "start"]).select("file", F.col("next").alias("start"))
-        new = stage(further.join(links, ["file", "start"], "left_semi"), "reached")
+        new = stage(known.join(jumps, ["file", "start"]).select("file", F.col("next").alias("start")), "reached")
         found.append(new)
         second = jumps.select("file", F.col("start").alias("next"), F.col("next").alias("after"))
         jumps = stage(jumps.join(second, ["file", "next"]).select("file", "start", F.col("after").alias("next")), "jumps")
@@ -144,12 +144,14 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         _value(F.col("value"), "Content-Length").try_cast("long").alias("length"),
         (F.col("at") + F.octet_length("value") + len(END)).alias("block")).where("length >= 0").select(
         "file", "at", "start", "length", (F.col("block") + F.col("length") + len(END)).alias("next")), "record-links")
-    records = stage(reached(links).select("file", "at", "start", "length"), "records")
-    in_order = Window.partitionBy("file").orderBy("at")
-    owned = chunks.join(records, ["file", "at"], "left").select(
-        "file", "at", F.last("start", True).over(in_order).alias("start"), "length", "value")
-    parts = owned.groupBy("file", "start").agg(
-        F.first("length", True).alias("length"),
+    # records are put in line with the chunks, each in front of its own, so texts are dealt out once
+    records = reached(links).select("file", "at", "start", "length", F.lit(None).cast("string").alias("value"))
+    nothing = F.lit(None).cast("long")
+    both = records.unionByName(chunks.withColumn("start", nothing).withColumn("length", nothing))
+    in_order = Window.partitionBy("file").orderBy("at", F.col("value").isNotNull())
+    owned = both.select("file", "at", "value", *[F.last(c, True).over(in_order).alias(c) for c in ("start", "length")])
+    parts = owned.where("value IS NOT NULL").groupBy("file", "start").agg(
+        F.first("length").alias("length"),
         F.sort_array(F.collect_list(F.struct("at", "value"))).alias("chunks")).select(
         "file", "start", "length", F.col("chunks")[0]["value"].alias("head"), F.array_join(F.transform(
             F.slice("chunks", 2, F.size("chunks")), lambda c: c["value"]), END).alias("rest"))
