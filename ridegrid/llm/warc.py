@@ -41,13 +41,14 @@ def _field(name: str, value: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                  least_revisit_bytes: int = LEAST_REVISIT_BYTES) -> None:
+                  least_revisit_bytes: int = LEAST_REVISIT_BYTES, compression: str = "gzip") -> None:
     """Write every row of ``pages`` as a record below the new folder ``path``.
 
     The payload is the UTF-8 text of ``html_col``, empty if null. Of rows with
     equal payloads of at least ``least_revisit_bytes`` bytes, the one with the
     largest id is a response and the others refer to it; rows that share this id
-    are all responses. A null id is written as an empty one and never referred
+    are all responses. A file holds ``RECORDS_PER_FILE`` records at most; compressed
+    (``none`` leaves that out) it is read by one task. A null id is written as an empty one and never referred
     to. Other columns are not written; an empty table gives an empty archive.
     """
     body = F.coalesce(F.col(html_col), F.lit(""))
@@ -73,7 +74,8 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
         F.lit("Content-Type: application/http; msgtype=response"), _field("Content-Length", F.octet_length("block")))
     records = (plain.join(copies, "digest", "left").withColumn("again", again).withColumn("http", http)
                .withColumn("block", block).select(F.concat(head, F.lit(END), "block")))
-    records.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(
+        path, compression=compression)
 
 
 def _chunks(spark: SparkSession, path: str) -> DataFrame:

@@ -84,12 +84,13 @@ def test_archives_hold_every_page(spark, tmp_path):
     pages = [(i, None if i == 2 else f"http://a.example/{i}\r\nX: y", b) for i, b in enumerate(bodies)]
     pages += [(None, "http://no.id/", "text"), (3, "http://a.example/3", "short")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("digest", F.lit("old"))
-    warc.write_archive(df.repartition(3), str(tmp_path / "a"))
+    warc.write_archive(df.repartition(3), str(tmp_path / "a"), compression="none")
+    warc.write_archive(df.repartition(3), str(tmp_path / "b"))
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
-        for split in ("1000", before):  # records that span many splits, or files in one split
+        for split, name in (("1000", "a"), (before, "b")):  # records that span many splits, and compressed files
             spark.conf.set("spark.sql.files.maxPartitionBytes", split)
-            got = warc.read_archive(spark, str(tmp_path / "a")).collect()
+            got = warc.read_archive(spark, str(tmp_path / name)).collect()
             want = Counter()
             for page_id, _, body in pages:
                 again = page_id in (0, 1)
