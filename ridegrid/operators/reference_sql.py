@@ -200,6 +200,19 @@ SELECT bus_id, route, bus_type, depot, date, capacity,
        fare_per_passenger, distance_km, revenue, received_at
 FROM p WHERE date IS NOT NULL AND passengers IS NOT NULL AND capacity IS NOT NULL"""
 
+# Bus facts by quarter of arrival. A member's number follows the quarter in which it first arrives, then its name.
+GROWING_BUS_FACTS_SQL = f"""
+WITH t AS (SELECT *, date_trunc('quarter', received_at)::DATE AS batch FROM ({STREAMED_BUS_TRIPS_SQL}) s),
+r AS (SELECT route, row_number() OVER (ORDER BY min(batch), route) AS k FROM t WHERE route IS NOT NULL GROUP BY route),
+l AS (SELECT depot, row_number() OVER (ORDER BY min(batch), depot) AS k FROM t WHERE depot IS NOT NULL GROUP BY depot),
+m AS (SELECT bus_type, depot, row_number() OVER (ORDER BY min(batch), bus_type NULLS FIRST, depot NULLS FIRST) AS k
+      FROM t GROUP BY bus_type, depot)
+SELECT t.batch, strftime(t.date, '%Y%m%d')::INT AS date_key, coalesce(r.k, -1)::INT AS route_key,
+       m.k::INT AS mode_key, coalesce(l.k, -1)::INT AS location_key, t.passengers AS passenger_count, t.capacity,
+       t.fare_per_passenger, t.distance_km, t.revenue
+FROM t LEFT JOIN r ON t.route = r.route LEFT JOIN l ON t.depot = l.depot
+JOIN m ON t.bus_type IS NOT DISTINCT FROM m.bus_type AND t.depot IS NOT DISTINCT FROM m.depot"""
+
 # Daily route totals of rows that arrived before 00:00 of date + 31 days.
 STREAMED_DAILY_DEMAND_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM bus_trips),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegrid.operators import growing_warehouse as GW
 from ridegrid.session import work_dir
 from ridegrid.streaming import bus_stream as BS
 
@@ -30,3 +31,10 @@ def stream_daily_bus_demand(spark: SparkSession, base: str) -> DataFrame:
     q = BS.run_daily_demand(spark, _source(base), f"{root}/totals", f"{root}/checkpoint")
     q.awaitTermination()
     return BS.read_daily_demand(spark, f"{root}/totals")
+
+
+def extend_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """Add newly landed bus trips to a warehouse of their own, quarter by quarter; return its facts."""
+    root = work_dir(spark, "growing_warehouse", key=base)
+    GW.extend_warehouse(stream_bus_trips(spark, base), root)
+    return GW.read_facts(spark, root)

@@ -79,6 +79,7 @@ CASES = [
     (jobs.route_history_snapshot, R.ROUTE_HISTORY_SNAPSHOT_SQL),
     (jobs.corridor_leaderboard, R.HUB_CORRIDORS_SQL),
     (streams.stream_daily_bus_demand, R.STREAMED_DAILY_DEMAND_SQL),
+    (streams.extend_warehouse, R.GROWING_BUS_FACTS_SQL),
 ]
 
 
