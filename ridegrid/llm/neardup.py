@@ -29,8 +29,10 @@ MANTISSA_BITS = 10
 # Four two-byte registers make a band: 32 bands find a pair of similarity 0.8
 # but for 5 in 10**8.
 BAND = 4
-# Estimates this far below the threshold still count: five standard deviations.
-MARGIN = 0.18
+# Estimates this far below the threshold still count: six standard deviations.
+# Registers of very small sets repeat few shingles, so their estimates vary more.
+MARGIN = 0.22
+SMALL_SET, SMALL_MARGIN = 8, 0.4
 # Documents of a cluster that one task compares with as many others.
 BLOCK = 1024
 SLICE_BYTES = 8_000_000
@@ -117,8 +119,9 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
         a = b
 
 
-def _spanning(table: np.ndarray, sizes: np.ndarray, side: np.ndarray | None, least: float) -> tuple[list[int], list[int]]:
-    """Index pairs that connect what pairs of estimate ``least`` or more connect.
+def _spanning(table: np.ndarray, sizes: np.ndarray, side: np.ndarray | None,
+              threshold: float) -> tuple[list[int], list[int]]:
+    """Index pairs that connect what pairs with an estimate near ``threshold`` or above it connect.
 
     With ``side``, only rows of different sides are compared. A row that is
     reached once is not compared again, so a group of near copies takes one pass.
@@ -129,7 +132,8 @@ def _spanning(table: np.ndarray, sizes: np.ndarray, side: np.ndarray | None, lea
         reached, rest = [int(rest[0])], rest[1:]
         while reached and len(rest):
             at = reached.pop()
-            near = estimate(table[rest], table[at], sizes[rest], sizes[at]) >= least
+            margin = np.where(np.minimum(sizes[rest], sizes[at]) < SMALL_SET, SMALL_MARGIN, MARGIN)
+            near = estimate(table[rest], table[at], sizes[rest], sizes[at]) >= threshold - margin
             if side is not None:
                 near &= side[rest] != side[at]
             found = rest[near].tolist()
@@ -178,7 +182,7 @@ def _candidates(signed: DataFrame, threshold: float) -> DataFrame:
             one, two = [], []
             starts = _starts(rows, at)
             for a, b in zip(starts, [*starts[1:], len(table)]):
-                pairs = _spanning(table[a:b], sizes[a:b], None if i[a] == j[a] else block[a:b], threshold - MARGIN)
+                pairs = _spanning(table[a:b], sizes[a:b], None if i[a] == j[a] else block[a:b], threshold)
                 one += [a + x for x in pairs[0]]
                 two += [a + x for x in pairs[1]]
             yield pa.RecordBatch.from_arrays(

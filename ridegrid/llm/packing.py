@@ -9,6 +9,7 @@ by range of that key, and each range is cut into full sequences in order.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.llm.storage import stage
+from ridegrid.llm.storage import frugal, stage
 from ridegrid.session import ship_package
 
 DIMENSIONS = 3
@@ -35,25 +36,27 @@ class WordTokenizer:
     """Token ids of many texts, encoding each distinct word once.
 
     For tokenizers that treat white-space separated words independently. The
-    word cache of a worker is dropped when it reaches ``max_words``.
+    word cache of a worker is dropped when it reaches ``max_words``. Texts that may
+    hold a control string of the tokenizer are encoded as a whole.
     """
 
     def __init__(self, definition: str, end_id: int, max_words: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        control = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.control = "|".join(control)
         self.end_id = end_id
         self.max_words = max_words
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.places: dict[str, int] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.bounds = np.zeros(1 << 18, np.int64)
+        self.ids = np.zeros(1, np.uint32)
+        self.bounds = np.zeros(1, np.int64)
 
     def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and the number of ids of each word."""
@@ -88,13 +91,25 @@ class WordTokenizer:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text, ends included."""
+        if self.control:
+            found = pc.match_substring_regex(texts, self.control, ignore_case=True)
+            whole = np.flatnonzero(found.to_numpy(zero_copy_only=False))
+            if len(whole):
+                ids, counts = self._by_words(pc.if_else(found, "", texts))
+                more, lengths = self._encode(texts.take(pa.array(whole)))
+                starts = (np.cumsum(counts) - counts)[whole]
+                counts[whole] += lengths
+                return np.insert(ids, np.repeat(starts, lengths), more), counts
+        return self._by_words(texts)
+
+    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # words apart from the punctuation after a letter, so that fewer are distinct
         plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-zß-öø-ÿ])([!-&(-/:-@])", r"\1 \2")
         words = pc.ascii_split_whitespace(plain)
         flat = words.flatten().dictionary_encode()
         distinct = flat.dictionary.to_pylist()
         if len(self.places) + len(distinct) > self.max_words:
-            self._forget()
+            self.forget()
         self._learn(pa.array([w for w in distinct if w not in self.places], pa.string()))
         place = np.fromiter((self.places[w] for w in distinct), np.int64, len(distinct))
 
@@ -151,6 +166,11 @@ def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
 _TOKENIZERS: dict[int, WordTokenizer] = {}
 
 
+def _forget_words() -> None:
+    for tokenizer in _TOKENIZERS.values():
+        tokenizer.forget()
+
+
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """(id, key, ids) per document; ``ids`` are little-endian integers of 2 or 4 bytes."""
     small = "<u2" if max(end_id, _vocabulary(tokenizer_json)) < 1 << 16 else "<u4"
@@ -176,7 +196,8 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str, tex
                      .cast(pa.binary())], ["id", "key", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, key long, ids binary").withColumn(
+    return docs.select(id_col, text_col).mapInArrow(
+        frugal(run, _forget_words), f"id {kind}, key long, ids binary").withColumn(
         "width", F.lit(int(small[2])))
 
 
@@ -230,5 +251,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, length
                 at += int(doc_ends[-1])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return ordered.mapInArrow(cut, f"id {kind}, start long, length long, doc_tokens long, sequence_id long, "
+    return ordered.mapInArrow(frugal(cut), f"id {kind}, start long, length long, doc_tokens long, sequence_id long, "
                                    "offset long, ids binary").withColumnRenamed("id", id_col)

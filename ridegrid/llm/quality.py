@@ -23,6 +23,8 @@ STOP_WORDS = {
 }
 
 SYMBOLS = r"[#*$%&|<>]"
+# Up to this many words, a window's hash and its position share one number.
+PACKED_WORDS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,7 @@ def _repeated_words(w: Column) -> Column:
     many low bits as the text needs. Sorting these numbers puts equal windows
     side by side, and each repeated one covers three positions. In a text of
     500 words, two different windows are confused about once in 10**11 texts.
+    Longer texts than ``PACKED_WORDS`` sort whole hashes with their positions.
     """
     def shift(how: str, x: Column, bits: Column) -> Column:
         return F.call_function(how, x, bits)
@@ -73,7 +76,16 @@ def _repeated_words(w: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(
             F.transform(repeated, lambda i: F.array(i, i + 1, i + 2)))))
 
-    return let(F.transform(w, lambda x: F.xxhash64(x)), covered)
+    def covered_long(v: Column) -> Column:
+        tagged = F.transform(F.slice(v, F.lit(1), F.size(v) - 2), lambda x, i: F.struct(
+            F.xxhash64(x, F.get(v, i + 1), F.get(v, i + 2)).alias("h"), i.alias("i")))
+        twice = let(F.sort_array(tagged), lambda s: F.filter(s, lambda x, j: F.coalesce(
+            x["h"] == F.get(s, j + 1)["h"], F.lit(False)) | F.coalesce(x["h"] == F.get(s, j - 1)["h"], F.lit(False))))
+        return F.size(F.array_distinct(F.flatten(
+            F.transform(twice, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))))
+
+    return let(F.transform(w, lambda x: F.xxhash64(x)), lambda v: F.when(
+        F.size(v) <= PACKED_WORDS, covered(v)).otherwise(covered_long(v)))
 
 
 def _ratio(part: Column, whole: Column) -> Column:
@@ -96,7 +108,8 @@ def _measures(text: Column, parts: Column) -> Column:
         F.size(F.filter(w, lambda x: x.isin(stop))).cast("long").alias("n_stop_words")))
 
 
-def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
+def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text",
+                  lang_col: str | None = None) -> DataFrame:
     """Add a struct column ``quality`` with all measures and the verdict.
 
     Fields: the counts ``n_words``, ``word_chars`` (characters in words),
@@ -107,7 +120,11 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: st
 
     A null text counts as an empty one: no words, so the length rule rejects it.
     Ratios of an empty whole are 0. Repeated rows get equal verdicts. A column
-    named ``quality`` in the input is replaced, all others are passed through.
+    named ``quality`` in the input is replaced, all others are passed through. Texts
+    of any length are read as a whole; an empty table gives an empty one.
+
+    ``lang_col`` names a column of language codes. Where it holds a language without
+    a list in ``STOP_WORDS``, the stop-word ratio is not judged.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     counts = let(F.split(text, SPACE), lambda parts: _measures(text, parts))
@@ -126,11 +143,14 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: st
         for rule in rules:
             m = known[rule.measure]
             outside = F.lit(False)
+            judged = F.lit(True)
+            if lang_col and rule.measure == "stop_word_ratio":
+                judged = F.coalesce(F.col(lang_col).isin(list(STOP_WORDS)), F.lit(True))
             if rule.low is not None:
                 outside = outside | (m < rule.low)
             if rule.high is not None:
                 outside = outside | (m > rule.high)
-            broken.append(F.when(outside, F.lit(rule.name)))
+            broken.append(F.when(judged & outside, F.lit(rule.name)))
         plain = [c[x].alias(x) for x in ("n_words", "word_chars", "n_symbols", "n_repeat_words", "n_stop_words")]
         failed = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
         return let(failed, lambda f: F.struct(

@@ -24,7 +24,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document, the base rule on length and repetition, and the verdict."""
-    judged = quality.judge_quality(_table(spark, folder, "documents"))
+    judged = quality.judge_quality(_table(spark, folder, "documents"), lang_col="lang")
     base_failed = (F.col("quality.n_words") < 50) | (
         100 * F.col("quality.n_repeat_words") > 50 * F.col("quality.n_words"))
     return judged.select(

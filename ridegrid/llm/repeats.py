@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.llm.storage import stage
+from ridegrid.llm.storage import frugal, stage
 from ridegrid.session import ship_package
 
 ANCHOR_BYTES = 40
@@ -55,6 +55,10 @@ class RollingHash:
             table[0] = 1
             setattr(cls, name, np.cumprod(table))
 
+    @classmethod
+    def forget(cls) -> None:
+        cls.powers = cls.back = np.ones(1, np.uint64)
+
     def __init__(self, data: np.ndarray):
         n = len(data) + 1
         if len(self.powers) < n:
@@ -121,7 +125,7 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.select("id", "text").mapInArrow(
-        run, f"id {kind}, name long, stretch long, first int, starts int")
+        frugal(run, RollingHash.forget), f"id {kind}, name long, stretch long, first int, starts int")
 
 
 def _position_names(rows: pa.Table | pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,7 +160,7 @@ def _open_bytes(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     per_text = runs.groupBy("id").agg(
         F.collect_list(F.struct("first", "starts", "weight", "name", "large")).alias("runs"))
     return docs.join(per_text, "id").select("id", "text", "runs").mapInArrow(
-        run, f"id {kind}, first int, weight int, name long, large boolean, bytes binary")
+        frugal(run), f"id {kind}, first int, weight int, name long, large boolean, bytes binary")
 
 
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
@@ -207,7 +211,8 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     covered = stage(covered, "stretch-bytes")
     small = covered.where("not large").groupBy("name").applyInArrow(
         within, f"id {kind}, first int, starts int")
-    single = covered.where("large").mapInArrow(singly, f"id {kind}, first int, name long, weight int")
+    single = covered.where("large").mapInArrow(
+        frugal(singly, RollingHash.forget), f"id {kind}, first int, name long, weight int")
     twice = single.groupBy("name").agg(F.sum("weight").alias("n")).where("n > 1").select("name")
     found = small.unionByName(single.where("weight = 1").join(twice, "name", "left_semi")
                               .select("id", "first", F.lit(1).alias("starts")))
@@ -219,28 +224,36 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     """Add a struct column ``repeats``: what is left of each document, and what went.
 
     Fields: ``n_bytes`` of the text in UTF-8, ``n_removed``, ``n_spans`` (separate
-    runs of removed bytes) and ``kept``, the remaining bytes in order. Every
+    runs of removed bytes), ``kept``, the remaining bytes in order, and ``text``, the
+    remaining words: a word that lost a byte is left out as a whole. Every
     occurrence of a repeated string is removed, the first one too, and strings
     are judged on the input, not on what is left. Strings never span documents.
 
     Null texts count as empty; texts shorter than ``length`` stay whole. Repeated
-    rows remove each other, provided they differ in id. An input column named
-    ``repeats`` is replaced, all others pass through.
+    rows remove each other, provided they differ in id; rows without an id stay
+    whole. An empty table gives an empty one. An input column named ``repeats`` is
+    replaced, all others pass through.
     """
     ship_package(docs.sparkSession)
     runs = repeated_starts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), length)
-    kind = "struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>"
+    kind = "struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary, text: string>"
 
-    def cut(text: str | None, where: np.ndarray | None) -> tuple[int, int, int, bytes]:
+    def cut(text: str | None, where: np.ndarray | None) -> tuple[int, int, int, bytes, str | None]:
         data = (text or "").encode()
         if where is None:
-            return len(data), 0, 0, data
+            return len(data), 0, 0, data, text
         edge = np.zeros(len(data) + 1, np.int64)
         np.add.at(edge, where[:, 0], 1)
         np.add.at(edge, where[:, 0] + where[:, 1] - 1 + length, -1)
         gone = np.cumsum(edge)[:-1] > 0
         spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-        return len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()
+        letters = np.frombuffer(data, np.uint8)
+        space = (letters == 0x20) | ((letters >= 0x09) & (letters <= 0x0D))
+        word = np.cumsum(space)
+        hurt = np.zeros(int(word[-1]) + 1, bool)
+        hurt[word[gone & ~space]] = True
+        left = letters[~gone & (space | ~hurt[word])].tobytes().decode()
+        return len(data), int(gone.sum()), spans, letters[~gone].tobytes(), left
 
     @F.arrow_udf(kind)
     def apply(text: pa.Array, found: pa.Array) -> pa.Array:
@@ -251,10 +264,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
         for i, value in enumerate(text):
             a, b = (bounds[i], bounds[i + 1]) if valid[i] else (0, 0)
             rows.append(cut(value.as_py(), np.stack([first[a:b], starts[a:b]], axis=1).astype(np.int64) if b > a else None))
-        columns = list(zip(*rows)) if rows else [[]] * 4
+        columns = list(zip(*rows)) if rows else [[]] * 5
         return pa.StructArray.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-            ["n_bytes", "n_removed", "n_spans", "kept"])
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()))],
+            ["n_bytes", "n_removed", "n_spans", "kept", "text"])
 
-    joined = docs.drop("repeats").join(runs.select(F.col("id").alias(id_col), F.col("runs").alias("_runs")), id_col, "left")
-    return joined.withColumn("repeats", apply(F.col(text_col), F.col("_runs"))).drop("_runs")
+    # the positions wait in the column that they turn into, so no other name is taken
+    joined = docs.drop("repeats").join(runs.select(F.col("id").alias(id_col), F.col("runs").alias("repeats")), id_col, "left")
+    return joined.withColumn("repeats", apply(F.col(text_col), F.col("repeats")))

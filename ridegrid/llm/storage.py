@@ -1,9 +1,11 @@
-"""Intermediate tables in the shared folder."""
+"""Intermediate tables in the shared folder, and memory of tasks."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegrid.session import shared_dir
@@ -25,3 +27,20 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def frugal(run: Callable[[Iterator], Iterator], forget: Callable[[], None] | None = None) -> Callable[[Iterator], Iterator]:
+    """``run`` for ``mapInArrow``, giving memory back to the system when a task ends.
+
+    Spark keeps Python workers for later tasks. What an idle one holds is missing
+    elsewhere, so ``forget`` drops what ``run`` keeps between batches.
+    """
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            if forget:
+                forget()
+            pa.default_memory_pool().release_unused()
+
+    return tidy

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -218,3 +219,53 @@ def test_language_scores(spark, docs, rows):
     # text like the training text is likelier than the same letters at random
     assert scored[1].score > 2 * scored[1].base_score
     assert language.score_documents(docs, F.lit(False)).count() == len(rows)
+
+
+def test_control_strings_are_single_ids():
+    """The texts are made up."""
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    texts = ["plain words", "one<|endoftext|>two <|ENDOFTEXT|>", "", "<|startoftext|>", "Last, one."]
+    ids, counts = packing.WordTokenizer(definition, 1)(pa.array(texts))
+    plain = Tokenizer.from_str(definition)
+    want = [[*plain.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == want
+
+
+def test_repeated_words_of_very_long_texts(spark):
+    n = 300_000
+    texts = [(1, " ".join(map(str, range(n)))), (2, " ".join(map(str, [*range(n), 5, 6, 7, 8])))]
+    got = quality.judge_quality(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert dict(got.select("doc_id", "quality.n_repeat_words").collect()) == {1: 0, 2: 8}
+
+
+def test_languages_without_a_stop_word_list_are_judged_by_the_other_rules(spark):
+    text = words(9, 80)  # no word of it is in any list
+    rows = [(1, text, "xx"), (2, text, "en"), (3, text, None), (4, "xx", "xx")]
+    got = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), lang_col="lang")
+    assert dict(got.select("doc_id", "quality.kept").collect()) == {1: True, 2: False, 3: False, 4: False}
+
+
+def test_small_sets_keep_their_links():
+    """Pairs of four and five shingles, four of them common: a similarity of 0.8."""
+    pairs = 20_000
+    own = np.random.default_rng(3).integers(0, 1 << 52, (pairs, 5), dtype=np.uint64)
+
+    def signed(sets):
+        return neardup.registers(np.repeat(np.arange(pairs), sets.shape[1]), np.sort(sets, axis=1).ravel(), pairs)
+
+    lost = 0
+    for a, b in zip(signed(own[:, :4]), signed(own)):
+        lost += not neardup._spanning(np.stack([a, b]), np.array([4, 5]), None, 0.8)[0]
+    assert lost == 0
+
+
+def test_words_are_cut_as_a_whole(spark):
+    shared = " ".join(f"common{i}" for i in range(40))
+    rows = [(1, f"alpha � one x{shared}y last", "s"), (2, f"beta {shared}", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _runs string")
+    got = {r.doc_id: r.repeats for r in repeats.remove_repeats(docs).collect()}
+    assert got[1].text.split() == ["alpha", "�", "one", "last"] and got[2].text.split() == ["beta"]
+    assert got[1].kept.decode() == "alpha � one xy last"
