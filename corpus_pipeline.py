@@ -25,7 +25,7 @@ from ridegrid.sources.feeds import feed_path
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass all quality rules."""
-    return judge_quality(docs).where("quality.kept").select(*docs.columns)
+    return judge_quality(docs, lang_col="lang").where("quality.kept").select(*docs.columns)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -48,13 +48,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occur elsewhere too.
 
-    A character of which a byte is removed goes as a whole. ``n_chars`` follows
+    A word of which a byte is removed goes as a whole. ``n_chars`` follows
     the new text. Documents with no word left are dropped.
     """
     cut = remove_repeats(_keyed(docs), id_col="_row")
-    left = F.replace(F.make_valid_utf8(F.col("repeats.kept").cast("string")), F.lit("�"), F.lit(""))
     changed = F.col("repeats.n_removed") > 0
-    text = F.when(changed, left).otherwise(F.col("text"))
+    text = F.when(changed, F.col("repeats.text")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn(
         "n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     ).where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
