@@ -88,6 +88,10 @@ def fit_forest(data: DataFrame, key: str = "trip_id", cols: list[str] = FEATURES
     pre = data.select(key, *zc).where(u < keep)
     per_tree = pre.select(key, *zc, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
     per_tree = per_tree.withColumn("_h", F.xxhash64(F.col(key), F.col("tree"), F.lit(seed)))
+    # The smallest hashes are wanted: about four times as many rows as a tree needs are sorted.
+    share = 4.0 * sample_size / max(n * keep, 1.0)
+    if share < 1:
+        per_tree = per_tree.where(F.col("_h") < F.lit(int(share * 2**64) - 2**63))
     w = Window.partitionBy("tree").orderBy("_h", key)
     chosen = per_tree.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= sample_size)
     height = int(math.ceil(math.log2(max(sample_size, 2))))
@@ -100,10 +104,11 @@ def fit_forest(data: DataFrame, key: str = "trip_id", cols: list[str] = FEATURES
 
 
 def _pack(nodes: pd.DataFrame) -> list[tuple]:
+    """Node arrays per tree, with the path length that a leaf's size stands for."""
     out = []
     for _, g in nodes.sort_values(["tree", "node"]).groupby("tree"):
         out.append((g["feature"].to_numpy(), g["threshold"].to_numpy(), g["left"].to_numpy(),
-                    g["right"].to_numpy(), g["size"].to_numpy()))
+                    g["right"].to_numpy(), g["size"].map(average_path).to_numpy(dtype=float)))
     return out
 
 
@@ -113,7 +118,6 @@ def score(data: DataFrame, nodes: pd.DataFrame, cols: list[str] = FEATURES,
     zc = [f"z_{c}" for c in cols]
     packed = data.sparkSession.sparkContext.broadcast(_pack(nodes))
     c_norm = average_path(sample_size)
-    leaf_adj = np.vectorize(average_path)
 
     def run(batches):
         forest = packed.value
@@ -121,7 +125,7 @@ def score(data: DataFrame, nodes: pd.DataFrame, cols: list[str] = FEATURES,
             X = pdf[zc].to_numpy(dtype=float)
             total = np.zeros(len(X))
             rows = np.arange(len(X))
-            for feat, thr, left, right, size in forest:
+            for feat, thr, left, right, below in forest:
                 cur = np.zeros(len(X), dtype=np.int64)
                 depth = np.zeros(len(X))
                 while True:
@@ -133,7 +137,7 @@ def score(data: DataFrame, nodes: pd.DataFrame, cols: list[str] = FEATURES,
                     nxt = np.where(go_left, left[cur], right[cur])
                     cur = np.where(inner, nxt, cur)
                     depth = depth + inner
-                total += depth + leaf_adj(size[cur].astype(float))
+                total += depth + below[cur]
             mean = total / len(forest)
             out = pdf.drop(columns=zc)
             out["anomaly_score"] = -np.power(2.0, -mean / c_norm)
