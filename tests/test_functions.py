@@ -81,3 +81,13 @@ def test_first_existing_feed(spark, small, tmp_path):
     import pytest
     with pytest.raises(FileNotFoundError):
         read_first_existing(spark, [missing], "carriers")
+
+
+def test_strip_and_title_case_of_every_kind_of_white_space(spark):
+    """Names are made up; plain ones take the short way, others the general one."""
+    names = {"\u00a0kurnool-HYDERABAD\u2009": "Kurnool-Hyderabad", "a- b": "A- B", "o'neil st.jo\u00e9": "O'Neil St.Jo\u00e9",
+             "\u3000 \x1c": "", "-": "-"}
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    assert {r[0]: r[1] for r in df.select("name", title_case("name")).collect()} == names
+    plan = df.select(strip_ws("name"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan  # stripping runs on every text field of every row
