@@ -60,7 +60,7 @@ def solve(products: np.ndarray) -> np.ndarray:
 
 def replay(features: DataFrame, last_train_date) -> tuple[DataFrame, list]:
     """Accuracy per month and mode after ``last_train_date``, and the models as (month, trained up to, coefficients)."""
-    trips = features.withColumn("month", F.trunc("date", "month")).persist()
+    trips = features.withColumn("month", F.trunc("date", "month"))
     products = monthly_products(trips)
     months = [m for m in sorted(products) if m > last_train_date]
     before = {m: sum(p for k, p in products.items() if k < m) for m in months}

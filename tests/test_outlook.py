@@ -8,9 +8,11 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ridegrid.functions.calendar import MODE_CODES
 from ridegrid.operators import drift, forecast, retraining
+from ridegrid.operators import features as FE
 from ridegrid.plans import jobs
 from ridegrid.plans.context import Tables
 
@@ -139,3 +141,10 @@ def test_cube_levels_add_up(spark, small):
 def test_reports_read_only_their_columns(spark, small):
     plan = jobs.rollup_monthly(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "cleaned" in plan and "fuel_consumed_liters" not in plan and "bus_type" not in plan
+
+
+def test_retraining_keeps_no_copy_of_the_features(spark, small):
+    features = FE.trip_features(Tables.of(spark, small).trips)
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    retraining.replay(features, features.agg(F.max("date") - F.expr("interval 400 days")).first()[0])[0].collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
