@@ -18,6 +18,13 @@ def test_features_shuffle_trips_twice(spark, small):
     assert shuffles(FE.trip_features(Tables.of(spark, small).trips)) <= 2
 
 
+def test_predictions_and_facts_need_no_shuffle(spark, small):
+    t = Tables(spark, small)
+    assert shuffles(t.standin_predictions) == 0
+    assert "ExistingRDD" not in t.standin_predictions._jdf.queryExecution().executedPlan().toString()
+    assert shuffles(t.warehouse.fact_transport) == 0
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 40])
 @pytest.mark.parametrize("day_rows", [1, 100_000])
 def test_split_label_equals_chronological_split(spark, monkeypatch, n, day_rows):
