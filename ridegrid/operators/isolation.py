@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.operators.mining import flag_anomalies
-from ridegrid.session import ship_package
+from ridegrid.session import materialize, ship_package
 
 TREES = 200
 SAMPLE_SIZE = 256
 SEED = 42
 FEATURES = ["passengers", "occupancy_rate", "distance_km", "fare_per_passenger"]
 EULER = 0.5772156649015329
+BLOCK_ROWS = 4096
 
 
 def average_path(n: float) -> float:
@@ -104,14 +105,43 @@ def fit_forest(data: DataFrame, key: str = "trip_id", cols: list[str] = FEATURES
 
 
 def _pack(nodes: pd.DataFrame) -> list[tuple]:
-    """Node arrays per tree, with the path length that a leaf's size stands for."""
+    """Every tree as a complete one: features and thresholds level by level, and path lengths per last node.
+
+    In its level, the children of place i are 2 i and 2 i + 1. Below a leaf every way leads to
+    nodes that hold the leaf's own path length.
+    """
     out = []
     for _, g in nodes.sort_values(["tree", "node"]).groupby("tree"):
-        out.append((g["feature"].to_numpy(), g["threshold"].to_numpy(), g["left"].to_numpy(),
-                    g["right"].to_numpy(), g["size"].map(average_path).to_numpy(dtype=float)))
+        feature, threshold, left, right = (g[c].to_numpy() for c in ("feature", "threshold", "left", "right"))
+        below = g["size"].map(average_path).to_numpy(dtype=float)
+        at, depth = np.zeros(1, np.int64), np.zeros(1)  # the tree's node in each place of a level, and its depth
+        features, thresholds = [], []
+        while (feature[at] >= 0).any():
+            inner = feature[at] >= 0
+            features.append(np.where(inner, feature[at], 0))
+            thresholds.append(threshold[at])
+            at = np.stack([np.where(inner, left[at], at), np.where(inner, right[at], at)], axis=1).ravel()
+            depth = np.repeat(depth + inner, 2)
+        out.append((features, thresholds, depth + below[at]))
     return out
 
 
+def _path_lengths(forest: list[tuple], X: np.ndarray) -> np.ndarray:
+    """Sum of every row's path lengths; blocks of rows small enough for the processor's cache go through all trees."""
+    total = np.zeros(len(X))
+    for a in range(0, len(X), BLOCK_ROWS):
+        block = np.ascontiguousarray(X[a:a + BLOCK_ROWS]).ravel()
+        first = np.arange(0, len(block), X.shape[1])
+        for features, thresholds, lengths in forest:
+            place = np.zeros(len(first), np.int64)
+            for feature, threshold in zip(features, thresholds):
+                right = block.take(first + feature.take(place)) >= threshold.take(place)
+                place += place
+                place += right
+            total[a:a + BLOCK_ROWS] += lengths.take(place)
+    return total
+
+
 def score(data: DataFrame, nodes: pd.DataFrame, cols: list[str] = FEATURES,
           sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """Add ``anomaly_score`` = -2^(-mean path length / c(sample_size)) to every row."""
@@ -122,23 +152,7 @@ def score(data: DataFrame, nodes: pd.DataFrame, cols: list[str] = FEATURES,
     def run(batches):
         forest = packed.value
         for pdf in batches:
-            X = pdf[zc].to_numpy(dtype=float)
-            total = np.zeros(len(X))
-            rows = np.arange(len(X))
-            for feat, thr, left, right, below in forest:
-                cur = np.zeros(len(X), dtype=np.int64)
-                depth = np.zeros(len(X))
-                while True:
-                    f = feat[cur]
-                    inner = f >= 0
-                    if not inner.any():
-                        break
-                    go_left = X[rows, np.where(inner, f, 0)] < thr[cur]
-                    nxt = np.where(go_left, left[cur], right[cur])
-                    cur = np.where(inner, nxt, cur)
-                    depth = depth + inner
-                total += depth + below[cur]
-            mean = total / len(forest)
+            mean = _path_lengths(forest, pdf[zc].to_numpy(dtype=float)) / len(forest)
             out = pdf.drop(columns=zc)
             out["anomaly_score"] = -np.power(2.0, -mean / c_norm)
             yield out
@@ -153,5 +167,5 @@ def detect_anomalies(mining: DataFrame, contamination: float = 0.05, trees: int
     """Score every trip and flag scores strictly below the ``contamination`` quantile."""
     z = standardise(mining.select("trip_id", "transport_mode", "route", "mode_type", *FEATURES))
     nodes = fit_forest(z, trees=trees, sample_size=sample_size, seed=seed)
-    scored = score(z, nodes, sample_size=sample_size)
+    scored = materialize(score(z, nodes, sample_size=sample_size))
     return flag_anomalies(scored, contamination)

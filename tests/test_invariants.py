@@ -305,3 +305,17 @@ def test_random_search_reports_each_family(spark):
     res = TU.tune(df, ["a"], families=("boosted_shallow", "random_forest"), n_draws=2, parallelism=2, grids=grids)
     assert [r["model_name"] for r in res] == ["boosted_shallow", "random_forest"]
     assert all(r["cv_mae"] > 0 and r["R2"] is not None and r["R2"] > 0.5 for r in res)
+
+
+def test_path_lengths_follow_the_tree():
+    rng = np.random.default_rng(3)
+    nodes = IF._grow(0, rng.normal(size=(50, 4)), 6, 1)
+    X = rng.normal(size=(300, 4))
+
+    def walk(x) -> float:
+        at, depth = nodes.iloc[0], 0
+        while at.feature >= 0:
+            at, depth = nodes.iloc[int(at.left if x[int(at.feature)] < at.threshold else at.right)], depth + 1
+        return depth + IF.average_path(at["size"])
+
+    assert IF._path_lengths(IF._pack(nodes), X).tolist() == [walk(x) for x in X]
