@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -42,5 +43,9 @@ def frugal(run: Callable[[Iterator], Iterator], forget: Callable[[], None] | Non
             if forget:
                 forget()
             pa.default_memory_pool().release_unused()
+            # what Python and NumPy have freed stays with the process until the C library is asked for it
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
 
     return tidy
