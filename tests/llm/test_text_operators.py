@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -221,6 +222,35 @@ def test_language_scores(spark, docs, rows):
     assert language.score_documents(docs, F.lit(False)).count() == len(rows)
 
 
+@pytest.mark.parametrize("held", [0, 40, 131_072])
+def test_rare_contexts_count_wherever_they_are_looked_up(spark, docs, rows, held):
+    from pyspark.sql import functions as F
+
+    def line(text):
+        return b"\n" * 5 + " ".join(WORD.findall(text or "")).encode().lower() + b"\n"
+
+    follows = defaultdict(Counter)
+    for i, text, *_ in rows:
+        if i % 4:
+            said = line(text)
+            for at in range(5, len(said)):
+                for k in range(6):
+                    follows[said[at - k:at]][said[at]] += 1
+
+    def chance(context, byte):
+        lower = chance(context[1:], byte) if context else 1 / 256
+        seen = follows.get(context)
+        if not seen:
+            return lower
+        kept = max(seen[byte] - language.DISCOUNT, 0)
+        return (kept + language.DISCOUNT * len(seen) * lower) / sum(seen.values())
+
+    got = language.score_documents(docs, F.col("doc_id") % 4 != 0, held=held).select("doc_id", "score").collect()
+    want = {i: sum(math.log10(chance(said[at - 5:at], said[at])) for at in range(5, len(said)))
+            for i, said in ((i, line(text)) for i, text, *_ in rows)}
+    assert dict(got) == pytest.approx(want, rel=1e-5)
+
+
 def test_control_strings_are_single_ids():
     """The texts are made up."""
     from tokenizers import Tokenizer
