@@ -91,3 +91,9 @@ def test_strip_and_title_case_of_every_kind_of_white_space(spark):
     assert {r[0]: r[1] for r in df.select("name", title_case("name")).collect()} == names
     plan = df.select(strip_ws("name"))._jdf.queryExecution().optimizedPlan().toString()
     assert "regexp_replace" not in plan  # stripping runs on every text field of every row
+
+
+def test_clean_and_padded_values_read_the_same(spark):
+    values = ["ab-cd ef", " ab-cd ef", "ab-cd ef\n", "ab-cd ef ", " AB-CD EF"]
+    assert set(_col(spark, values, title_case)) == {"Ab-Cd Ef"}
+    assert set(_col(spark, ["12.5", " 12.5", "12.5\n", "12.5 ", "+1.25e1"], to_number)) == {12.5}
