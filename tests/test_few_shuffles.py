@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from ridegrid.operators import features as FE
 from ridegrid.plans.context import Tables
+from ridegrid.session import shared_dir
 
 
 def shuffles(df) -> int:
@@ -33,3 +36,15 @@ def test_split_label_equals_chronological_split(spark, monkeypatch, n, day_rows)
     trips = spark.createDataFrame(rows, "trip_id string, date date")
     want = {r["trip_id"]: r["split"] for r in FE.chronological_split(trips).collect()}
     assert {r["trip_id"]: r["s"] for r in trips.withColumn("s", FE.split_label(trips)).collect()} == want
+
+
+def test_cleaning_writes_a_feed_once(spark, small, tmp_path):
+    """Parsed rows are the only copy of a feed: no intermediate table is left beside them."""
+    feed = Tables(spark, small).raw("flight_journeys")
+    feed.write.parquet(str(tmp_path / "flight_journeys.parquet"))
+    tables = Path(urlparse(shared_dir(spark)).path, "tables")
+    before = set(tables.glob("*"))
+    first = Tables(spark, str(tmp_path)).air
+    assert set(tables.glob("*")) == before
+    again = Tables(spark, str(tmp_path)).air
+    assert first.count() and first.exceptAll(again).isEmpty() and first.inputFiles() == again.inputFiles()
